@@ -1,0 +1,97 @@
+"""The best targets of a batch of long queries, by scanning shards of the index.
+
+A long text shares common words with nearly every document, so a join would shuffle one row per query and
+document. Here the index is cut into shards of whole targets and the queries into blocks. A task scores one
+block against one shard in memory and passes on only each query's best rows.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from affinity.functions.numeric import SCORE_DECIMALS, score_key
+from affinity.operators.ranking import top_k
+from affinity.plans.parallel import group_into_tasks, ship_with_tasks
+
+ROWS_PER_SHARD = 2_000_000
+ROWS_PER_BLOCK = 200_000
+
+ship_with_tasks(__name__)
+
+
+def best_matches(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(query, target, score, rank)`` for each query's ``k`` best targets; ties go to the smaller target.
+
+    Both tables must be staged, with one row per term and target and per query and term.
+    """
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(queries.count() / ROWS_PER_BLOCK), 1)
+    shards = max(math.ceil(index.count() / ROWS_PER_SHARD), math.ceil(cores / blocks))
+    tasks = shards * blocks
+
+    first_task = F.pmod(F.xxhash64("target"), F.lit(shards)) * blocks
+    block = F.pmod(F.xxhash64("query"), F.lit(blocks))
+    sharded = group_into_tasks(index, F.explode(F.sequence(first_task, first_task + blocks - 1)), tasks)
+    blocked = group_into_tasks(queries, F.explode(F.sequence(block, F.lit(tasks - 1), F.lit(blocks))), tasks)
+
+    schema = (
+        StructType()
+        .add("query", queries.schema["query"].dataType)
+        .add("target", index.schema["target"].dataType)
+        .add("score", DoubleType())
+    )
+    leaders = sharded.cogroup(blocked).applyInArrow(lambda shard, terms: _search(shard, terms, k), schema)
+    return top_k(leaders, [score_key("score").desc(), "target"], k, per=["query"])
+
+
+def _search(shard: pa.Table, terms: pa.Table, k: int) -> pa.Table:
+    """Score one block of queries against one shard. A target's slot is its place in ascending order."""
+    vocabulary, queries = pc.unique(terms["term"]), pc.unique(terms["query"])
+    shard = shard.filter(pc.is_in(shard["term"], vocabulary))
+    targets = pc.unique(shard["target"]).sort()
+    postings = _lists(shard["term"], vocabulary, _codes(shard["target"], targets), shard["score"].to_numpy())
+    asked = _lists(terms["query"], queries, _codes(terms["term"], vocabulary), terms["weight"].to_numpy())
+
+    found_queries, found_slots, found_scores = [], [], []
+    for query, (query_terms, weights) in enumerate(asked):
+        totals, matched = np.zeros(len(targets)), np.zeros(len(targets), dtype=bool)
+        for term, weight in zip(query_terms, weights, strict=True):
+            slots, scores = postings[term]
+            np.add.at(totals, slots, weight * scores)
+            matched[slots] = True
+        best = _best_slots(np.flatnonzero(matched), totals, k)
+        found_queries += [query] * len(best)
+        found_slots += best.tolist()
+        found_scores += totals[best].tolist()
+    return pa.table(
+        {
+            "query": queries.take(pa.array(found_queries, pa.int64())),
+            "target": targets.take(pa.array(found_slots, pa.int64())),
+            "score": pa.array(found_scores, pa.float64()),
+        }
+    )
+
+
+def _codes(values: pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    return pc.index_in(values, distinct).to_numpy().astype(np.intp)
+
+
+def _lists(keys: pa.ChunkedArray, distinct: pa.Array, *columns: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For each distinct key, the parts of the columns that belong to it."""
+    codes = _codes(keys, distinct)
+    order, ends = np.argsort(codes), np.cumsum(np.bincount(codes, minlength=len(distinct)))
+    return list(zip(*(np.split(column[order], ends)[:-1] for column in columns), strict=True))
+
+
+def _best_slots(slots: np.ndarray, totals: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` slots in the order of ``score_key``."""
+    if len(slots) <= k:
+        return slots
+    keys = -np.floor(totals[slots] * 10.0**SCORE_DECIMALS + 0.5)
+    leading = keys <= np.partition(keys, k - 1)[k - 1]
+    return slots[leading][np.argsort(keys[leading], kind="stable")[:k]]
