@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.catalog.relevance import tag_tokens
-from affinity.files import exists
+from affinity.files import exists, full_uri
 from affinity.functions.csv_fields import as_id, as_number
 from affinity.plans.parallel import run_together, spread
 from affinity.plans.staging import stage
@@ -77,6 +77,7 @@ def load_catalog(
     a table of lines, bad lines go to ``catalog_quarantine`` with their file name and line number.
     """
     if fmt == "parquet":
+        _keep_apart(spark, source, output_dir)
         parsed, catalog = None, read_catalog(spark, source)
     elif fmt == "csv":
         parsed = stage(parse_catalog_lines(spread(read_lines(spark, source))))
@@ -92,6 +93,11 @@ def load_catalog(
     return LoadedCatalog(Catalog(movies, ratings, tags), tokens, parsed)
 
 
+def _keep_apart(spark: SparkSession, source: str, target: str) -> None:
+    if full_uri(spark, source) == full_uri(spark, target):
+        raise ValueError(f"the job would replace its own input in {source}")
+
+
 def _records(parsed: DataFrame, kind: str) -> DataFrame:
     return good_lines(parsed).where(F.col("kind") == kind).select(*(field.name for field in LAYOUTS[kind]))
 
@@ -101,6 +107,7 @@ def export_catalog(spark: SparkSession, source: str, output_dir: str) -> Catalog
 
     Returns the CSV tables as they read back.
     """
+    _keep_apart(spark, source, f"{output_dir}/parquet")
     tables = read_catalog(spark, source)._asdict().items()
     as_csv = [partial(write_csv, rows, f"{output_dir}/csv/{kind}") for kind, rows in tables]
     as_parquet = [partial(write_parquet, rows, table_path(f"{output_dir}/parquet", kind)) for kind, rows in tables]

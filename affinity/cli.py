@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             if parameter.kind is parameter.POSITIONAL_OR_KEYWORD:
                 _add_parameter(command, parameter)
-        command.add_argument("--save-to", help="write the result to this folder instead of showing its first rows")
+        command.add_argument("--save-to", metavar="DIR", help=f"write the result to DIR/{name} instead of showing it")
         command.add_argument("--save-as", choices=WRITERS, default="parquet")
     return parser
 
@@ -86,9 +86,8 @@ def _number_or_all(text: str) -> int | None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and save or show what it returns."""
     arguments = vars(build_parser().parse_args(argv))
-    function = (JOBS | QUERIES)[arguments.pop("command")]
-    folder, write = arguments.pop("save_to"), WRITERS[arguments.pop("save_as")]
-    _deliver(function(build_session(), **arguments), folder, write)
+    name, folder, write = arguments.pop("command"), arguments.pop("save_to"), WRITERS[arguments.pop("save_as")]
+    _deliver((JOBS | QUERIES)[name](build_session(), **arguments), folder and f"{folder}/{name}", write)
 
 
 def _deliver(result: Any, folder: str | None, write: Callable[[DataFrame, str], DataFrame]) -> None:

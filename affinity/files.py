@@ -56,7 +56,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, spelled as ``DataFrame.inputFiles`` spells it."""
+    """The path with its scheme and authority, so that two spellings of it can be compared."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 

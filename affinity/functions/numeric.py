@@ -1,8 +1,6 @@
 """Arithmetic that stays defined on nulls, NaN, infinities and overflow."""
 
-import json
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,8 +43,3 @@ def stable_fraction(*columns: Column | str, seed: int) -> Column:
     Unlike ``rand`` it gives a row the same draw after a task retry, a rerun or a change of partitioning.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2.0**53
-
-
-def constant_array(values: Iterable, element_type: str) -> Column:
-    """A literal array, handed to Spark in one piece instead of one expression per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

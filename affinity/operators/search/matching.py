@@ -1,27 +1,26 @@
 """Weighted query terms, and the score of every target that matches one."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.functions.numeric import constant_array
+from affinity.functions.arrays import constant_table
 from affinity.functions.text import split_words
 from affinity.plans.joins import skew_join
 
 
 def query_terms(texts: DataFrame, query: str, text: str) -> DataFrame:
     """Cut query texts at single spaces. A term weighs as much as it is repeated."""
-    return _weigh(texts.select(F.col(query).alias("query"), F.explode(split_words(F.col(text))).alias("term")))
+    terms = texts.select(F.col(query).alias("query"), F.explode(split_words(F.col(text))).alias("term"))
+    return terms.groupBy("query", "term").agg(F.count("*").alias("weight"))
 
 
 def term_list(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
     """A list of terms as the single query 0. A term weighs as much as it is repeated."""
-    return _weigh(spark.range(1).toDF("query").withColumn("term", F.explode(constant_array(terms, "string"))))
-
-
-def _weigh(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("query", "term").agg(F.count("*").alias("weight"))
+    rows = ({"query": 0, "term": term, "weight": weight} for term, weight in Counter(terms).items())
+    return constant_table(spark, rows, "query bigint, term string, weight bigint")
 
 
 def summed_score() -> Column:

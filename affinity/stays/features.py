@@ -1,71 +1,80 @@
 """The features of a stay: the first value of every item, and whether caregivers charted all of it.
 
 One extraction serves training and prediction. It gives sparse *records* ``(hadm_id, los, cgid_flag,
-measured)``, where ``measured`` maps items to their first value. :func:`with_values` makes them dense for a
-given list of items.
+features)``, where ``features`` lists the stay's items with their first ``valuenum``, just as a score request
+does. :func:`feature_values` makes a record dense for a given list of items.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from affinity.charts.windows import WINDOW_HOURS, each_once, earliest_reading, first_window
-from affinity.functions.numeric import constant_array, finite
+from affinity.functions.arrays import constant_array, let
+from affinity.functions.numeric import finite
 from affinity.functions.times import hours_between
 from affinity.plans.staging import stage
 
 LABEL = "los"
 CAREGIVER_FLAG = "cgid_flag"
 
-MAX_ITEMS = 50_000
-"""The widest feature record. The list of items is part of a model, so it is held in memory."""
+MAX_FEATURES = 50_000
+"""The widest feature record. The list of features is part of a model, so it is held in memory."""
 
 
-def collect_items(per_item: DataFrame) -> list[Row]:
+def collect_features(per_feature: DataFrame) -> list[Row]:
     """Fetch a table with one row per ``itemid``, in text order, after checking that it is small."""
-    rows = per_item.orderBy("itemid").limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"the events hold more than {MAX_ITEMS} items, too many for one feature record")
+    rows = per_feature.orderBy("itemid").limit(MAX_FEATURES + 1).collect()
+    if len(rows) > MAX_FEATURES:
+        raise ValueError(f"the events give more than {MAX_FEATURES} features, too many for one record")
     return rows
 
 
-def item_cells(events: DataFrame) -> DataFrame:
-    """Stage all that features need from the events, in one row per stay and item. Stays may be null."""
-    readings = each_once(
-        events, "hadm_id", "itemid", "charttime", "valuenum", F.col("cgid").isNotNull().alias("has_cgid")
-    )
+def stay_records(events: DataFrame) -> DataFrame:
+    """Stage one record per stay, and one with a null ``hadm_id`` for the events outside any stay.
+
+    Events are first reduced per stay and item, so a record gathers one entry per item however long the stay
+    is. Each entry also has the sum and count of its finite values, from which the item means follow.
+    """
+    has_cgid = F.col("cgid").isNotNull().alias("has_cgid")
+    readings = each_once(events, "hadm_id", "itemid", "charttime", finite(F.col("valuenum")).alias("valuenum"), has_cgid)
     cells = readings.groupBy("hadm_id", "itemid").agg(
-        finite(earliest_reading()["valuenum"]).alias("first_value"),
-        F.sum(finite(F.col("valuenum"))).alias("value_sum"),
-        F.count(finite(F.col("valuenum"))).alias("n_values"),
+        earliest_reading()["valuenum"].alias("valuenum"),
+        F.sum("valuenum").alias("value_sum"),
+        F.count("valuenum").alias("n_values"),
         F.min("charttime").alias("first_time"),
         F.max("charttime").alias("last_time"),
-        F.bool_and("has_cgid").alias("all_have_cgid"),
+        F.bool_and("has_cgid").alias("has_cgid"),
     )
-    return stage(cells)
-
-
-def stay_records(cells: DataFrame) -> DataFrame:
-    """One sparse record per stay. A stay gathers one entry per item, however many events it has."""
-    entries = F.collect_list(F.when(F.col("first_value").isNotNull(), F.struct("itemid", "first_value")))
-    per_stay = cells.where(F.col("hadm_id").isNotNull()).groupBy("hadm_id")
-    return per_stay.agg(
+    records = cells.groupBy("hadm_id").agg(
         hours_between(F.min("first_time"), F.max("last_time")).alias(LABEL),
-        F.bool_and("all_have_cgid").cast("int").alias(CAREGIVER_FLAG),
-        F.map_from_entries(entries).alias("measured"),
+        F.bool_and("has_cgid").cast("int").alias(CAREGIVER_FLAG),
+        F.collect_list(F.struct("itemid", "valuenum", "value_sum", "n_values")).alias("features"),
     )
+    return stage(records)
 
 
-def with_values(records: DataFrame, fill: Mapping[str, float]) -> DataFrame:
-    """Add ``values``: one for each item of ``fill``, which also gives it where it is missing, then the flag."""
-    items = F.zip_with(
-        constant_array(fill.keys(), "string"),
-        constant_array(fill.values(), "double"),
-        lambda item, stand_in: F.coalesce(finite(F.try_element_at("measured", item)), stand_in),
-    )
-    return records.withColumn("values", F.array_append(items, F.col(CAREGIVER_FLAG).cast("double")))
+def _listing() -> Column:
+    """A record's items and their finite values, as two aligned arrays."""
+    return F.struct(F.col("features.itemid").alias("items"), F.transform("features.valuenum", finite).alias("values"))
+
+
+def _own_value(listing: Column, item: Column) -> Column:
+    """The value of the item's first entry, or null."""
+    return F.get(listing["values"], (F.array_position(listing["items"], item) - 1).cast("int"))
+
+
+def feature_values(fill: Mapping[str, float]) -> Column:
+    """A record's dense values: one per item of ``fill``, which stands in where it is missing, then the flag."""
+    items, stand_ins = constant_array(fill.keys(), "string"), constant_array(fill.values(), "double")
+
+    def item_values(listing: Column) -> Column:
+        return F.zip_with(items, stand_ins, lambda item, stand_in: F.coalesce(_own_value(listing, item), stand_in))
+
+    return F.concat(let(_listing(), item_values), F.array(F.col(CAREGIVER_FLAG).cast("double")))
 
 
 def by_feature(names: list[str], **arrays: str) -> Column:
@@ -74,49 +83,71 @@ def by_feature(names: list[str], **arrays: str) -> Column:
     return F.inline(F.arrays_zip(constant_array(names, "string").alias("feature"), *columns))
 
 
+@dataclass(frozen=True)
+class FeatureSummary:
+    """The mean of a feature over all events, and the count and range of the stays' own values."""
+
+    mean: float | None
+    n_own: int
+    low: float | None
+    high: float | None
+
+    @property
+    def stand_in(self) -> float:
+        """What a stay without a value of its own takes."""
+        return 0.0 if self.mean is None else self.mean
+
+
 @dataclass(frozen=True)
 class StayFeatures:
-    """The records of some stays, and the mean of every item in their events (None if it has no value)."""
+    """The records of some stays, with a summary of every item, in text order, and of the caregiver flag."""
 
     records: DataFrame
-    item_means: dict[str, float | None]
+    items: dict[str, FeatureSummary]
+    flag: FeatureSummary
 
     @classmethod
-    def of_cells(cls, cells: DataFrame) -> "StayFeatures":
-        """The features that a table of :func:`item_cells` gives."""
-        mean = F.try_divide(F.sum("value_sum"), F.sum("n_values"))
-        return cls(stay_records(cells), dict(collect_items(cells.groupBy("itemid").agg(mean))))
+    def summarize(cls, records: DataFrame) -> Self:
+        """Take all that imputation and scaling need from a table of :func:`stay_records`, in one pass."""
+        is_stay = F.col("hadm_id").isNotNull()
+        flags = records.select("hadm_id", F.col(CAREGIVER_FLAG).cast("double").alias("valuenum"))
+        entries = records.select("hadm_id", F.inline("features")).unionByName(flags, allowMissingColumns=True)
+        own, mean = F.when(is_stay, F.col("valuenum")), F.try_divide(F.sum("value_sum"), F.sum("n_values"))
+        rows = collect_features(entries.groupBy("itemid").agg(mean, F.count(own), F.min(own), F.max(own)))
+        summaries = {itemid: FeatureSummary(*figures) for itemid, *figures in rows}
+        flag = summaries.pop(None, FeatureSummary(None, 0, None, None))
+        return cls(records.where(is_stay), summaries, flag)
 
     @property
-    def fill(self) -> dict[str, float]:
-        """What stands in for each item where a stay lacks it: its mean, or 0."""
-        return {item: 0.0 if mean is None else mean for item, mean in self.item_means.items()}
+    def n_stays(self) -> int:
+        """The number of records."""
+        return self.flag.n_own
 
     @property
-    def names(self) -> list[str]:
-        """The features in the order of ``values``."""
-        return [*self.item_means, CAREGIVER_FLAG]
+    def fill(self) -> dict[str, float]:
+        """What stands in for each item where a stay lacks it."""
+        return {item: summary.stand_in for item, summary in self.items.items()}
 
     def dense(self) -> DataFrame:
         """``(hadm_id, los, values)`` for every stay."""
-        return with_values(self.records, self.fill).select("hadm_id", LABEL, "values")
+        return self.records.select("hadm_id", LABEL, feature_values(self.fill).alias("values"))
 
     def wide(self) -> DataFrame:
         """One row per stay with a column ``item_<itemid>`` for every item, in text order."""
-        items = (F.col("values")[place].alias(f"item_{item}") for place, item in enumerate(self.item_means))
-        return with_values(self.records, self.fill).select("hadm_id", *items, CAREGIVER_FLAG, LABEL)
+        items = (F.col("values")[place].alias(f"item_{item}") for place, item in enumerate(self.items))
+        dense = self.records.withColumn("values", feature_values(self.fill))
+        return dense.select("hadm_id", *items, CAREGIVER_FLAG, LABEL)
 
     def long(self) -> DataFrame:
         """One row per stay and item, saying whether its ``feature_value`` was ``imputed``."""
         entries = ({"itemid": item, "stand_in": value} for item, value in self.fill.items())
         items = F.inline(constant_array(entries, "struct<itemid: string, stand_in: double>"))
-        own = self.records.select("*", items).withColumn("own", F.try_element_at("measured", F.col("itemid")))
-        value, imputed = F.coalesce("own", "stand_in"), F.col("own").isNull()
-        return own.select(
-            "hadm_id", "itemid", value.alias("feature_value"), imputed.alias("imputed"), LABEL, CAREGIVER_FLAG
-        )
+        cells = self.records.withColumn("listing", _listing()).select("*", items)
+        cells = cells.withColumn("own", _own_value(F.col("listing"), F.col("itemid")))
+        value, imputed = F.coalesce("own", "stand_in").alias("feature_value"), F.col("own").isNull().alias("imputed")
+        return cells.select("hadm_id", "itemid", value, imputed, LABEL, CAREGIVER_FLAG)
 
 
 def extract_features(events: DataFrame, window_hours: int = WINDOW_HOURS) -> StayFeatures:
     """The features of the stays in the patients' first windows. ``los`` spans a stay's events in the window."""
-    return StayFeatures.of_cells(item_cells(first_window(events, window_hours)))
+    return StayFeatures.summarize(stay_records(first_window(events, window_hours)))

@@ -1,15 +1,15 @@
 """The length-of-stay jobs, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from affinity.charts.ingest import ingest_charts
 from affinity.charts.windows import WINDOW_HOURS, first_window
+from affinity.functions.arrays import constant_table
 from affinity.plans.parallel import run_together
 from affinity.plans.staging import scratch_folder
 from affinity.sources.tables import read_table
 from affinity.stays import scaling, studies, validation, workflow
-from affinity.stays.features import LABEL, by_feature, collect_items, extract_features
+from affinity.stays.features import LABEL, by_feature, collect_features, extract_features
 from affinity.stays.workflow import EVAL_PERCENT
 
 
@@ -24,7 +24,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_items(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count and save the number of distinct items in the first windows."""
     n_items = workflow.count_items(spark, _events(spark, data_dir), work_dir or scratch_folder(spark))
-    return spark.range(1).select(F.lit(n_items).cast("bigint").alias("n_items"))
+    return constant_table(spark, [{"n_items": n_items}], "n_items bigint")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS) -> DataFrame:
@@ -44,7 +44,7 @@ def feature_ranges(spark: SparkSession, data_dir: str, window_hours: int = WINDO
 
 def validate_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check every score request for all the items of the first windows, the caregiver flag and the label."""
-    items = collect_items(first_window(_events(spark, data_dir)).select("itemid").distinct())
+    items = collect_features(first_window(_events(spark, data_dir)).select("itemid").distinct())
     requests = read_table(spark, data_dir, "score_requests")
     return validation.validate_requests(requests, [row.itemid for row in items], strict)
 
@@ -70,7 +70,7 @@ def apply_saved_scaling(spark: SparkSession, data_dir: str, work_dir: str | None
         ],
     )
     saved = scaling.Scaling.load(spark, work_dir)
-    stays = saved.align(delivered).withColumn("scaled", saved.scale(F.col("values")))
+    stays = saved.apply(saved.align(delivered))
     return stays.select("hadm_id", by_feature(saved.names, feature_value="values", scaled="scaled"))
 
 

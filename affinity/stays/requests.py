@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.stays.features import with_values
+from affinity.stays.features import LABEL, feature_values
 from affinity.stays.model import StayModel
 from affinity.stays.validation import missing_from_request
 
@@ -14,11 +14,7 @@ def score_requests(requests: DataFrame, model: StayModel) -> DataFrame:
     A request that is ``missing`` something gets no prediction. Unknown items are ignored, the first entry of a
     repeated item counts, and an item without a finite value takes the model's stand-in.
     """
-    listed = requests.withColumn("listed", F.col("features.itemid"))
-    first_entries = F.filter("features", lambda entry, place: F.array_position("listed", entry.itemid) == place + 1)
-    records = listed.withColumns(
-        {"measured": F.map_from_entries(first_entries), "missing": missing_from_request(model.scaling.fill)}
-    )
-    predicted = model.predict(with_values(records, model.scaling.fill))
+    fill = model.scaling.fill
+    records = requests.withColumns({"values": feature_values(fill), "missing": missing_from_request(fill)})
     prediction = F.when(F.array_size("missing") == 0, F.col("prediction")).alias("prediction")
-    return predicted.select("request_id", "los", "missing", prediction)
+    return model.predict(records).select("request_id", LABEL, "missing", prediction)

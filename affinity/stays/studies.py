@@ -1,6 +1,5 @@
 """Ways to judge the length-of-stay model: a baseline, cross-validation, an early forecast and feature weights."""
 
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,13 @@ from pyspark.sql import functions as F
 
 from affinity.charts.series import length_of_stay
 from affinity.charts.windows import WINDOW_HOURS, first_window, in_stays
-from affinity.functions.numeric import constant_array
+from affinity.functions.arrays import constant_array, constant_table
 from affinity.functions.times import HOURS_PER_DAY, add_hours
 from affinity.operators.sampling import DEFAULT_SEED, TRAIN, fold_of, split_of
 from affinity.plans.joins import skew_join, with_summary
 from affinity.plans.parallel import run_together
 from affinity.plans.staging import stage
-from affinity.stays.features import LABEL, StayFeatures, extract_features, item_cells, stay_records, with_values
+from affinity.stays.features import LABEL, StayFeatures, extract_features, feature_values, stay_records
 from affinity.stays.metrics import error_aggregates, error_metrics
 from affinity.stays.model import StayModel
 from affinity.stays.regressors.linear import Ridge
@@ -31,9 +30,8 @@ def baseline_metrics(events: DataFrame, window_hours: int = WINDOW_HOURS) -> Dat
 
 def _scaled_stays(events: DataFrame, window_hours: int) -> tuple[DataFrame, Scaling]:
     features = extract_features(events, window_hours)
-    features = replace(features, records=stage(features.records))
     scaling = Scaling.fit(features)
-    return features.dense().select("hadm_id", LABEL, scaling.scale(F.col("values")).alias("scaled")), scaling
+    return scaling.apply(features.dense()).drop("values"), scaling
 
 
 def cross_validate(
@@ -79,13 +77,11 @@ def early_forecast(
     split = split_of("hadm_id", eval_percent, seed)
     spans = stage(length_of_stay(events).select("hadm_id", LABEL, add_hours(F.col("first_time"), hours).alias("end")))
     early = skew_join(in_stays(events), spans.drop(LABEL), "hadm_id").where(F.col("charttime") < F.col("end"))
-    cells = item_cells(early)
-    scaling = Scaling.fit(StayFeatures.of_cells(cells.where(split == TRAIN)))
+    records = stay_records(early)
+    scaling = Scaling.fit(StayFeatures.summarize(records.where(split == TRAIN)))
 
-    records = with_values(stay_records(cells).drop(LABEL), scaling.fill).join(spans, "hadm_id")
-    stays = stage(
-        records.select("hadm_id", split.alias("split"), LABEL, scaling.scale(F.col("values")).alias("scaled"))
-    )
+    dense = records.select("hadm_id", split.alias("split"), feature_values(scaling.fill).alias("values"))
+    stays = stage(scaling.apply(dense).join(spans, "hadm_id").select("hadm_id", "split", LABEL, "scaled"))
     model = StayModel.fit(stays.where(F.col("split") == TRAIN), scaling, algorithm)
     return model.predict_scaled(stays).drop("scaled")
 
@@ -108,5 +104,4 @@ def feature_weights(events: DataFrame, penalty: float = 0.001, window_hours: int
         weights |= {scaling.names[place]: weight for place, weight in zip(varying, fit.weights, strict=True)}
         weights["intercept"] = fit.intercept
     entries = ({"feature": feature, "weight": weight} for feature, weight in weights.items())
-    table = F.inline(constant_array(entries, "struct<feature: string, weight: double>"))
-    return events.sparkSession.range(1).select(table)
+    return constant_table(events.sparkSession, entries, "feature string, weight double")

@@ -64,7 +64,8 @@ def assert_same_rows(actual, expected):
         for rows in (actual, expected)
     )
     differences = [pair for pair in zip(actual, expected) if not _same(*pair)]
-    assert (len(actual), differences[:3]) == (len(expected), [])
+    assert not differences, f"actual and expected rows differ, first in {differences[:3]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result, data_dir, statement):
@@ -86,3 +87,12 @@ def final_plan(result):
     """Run a query and return the plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def components(nodes, edges):
+    """The smallest node that each node is connected to."""
+    groups = {node: {node} for node in nodes}
+    for a, b in edges:
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
