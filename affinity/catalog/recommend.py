@@ -8,7 +8,7 @@ from affinity.catalog.similarity import MIN_LIKERS, movies_by_likers, seen_movie
 from affinity.functions.numeric import score_key
 from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
 from affinity.operators.jaccard.pairs import neighbours
-from affinity.operators.jaccard.sets import sized_sets
+from affinity.operators.jaccard.sets import with_sizes
 from affinity.operators.ranking import number_rows, top_k
 from affinity.operators.search.matching import all_matches, query_terms, term_list
 from affinity.operators.search.pruning import leading_matches
@@ -106,10 +106,9 @@ def from_liked_movies(
     liked = keep_key(sets, "member", user_id).select("member", "entity", F.lit(1)).toDF("query", "term", "weight")
     similar = keep_keys(_similarity_index(sets, liked, user_id is None), "target", movies.select("movie_id"))
     seen = ratings.select("user_id", "movie_id").union(tags.select("user_id", "movie_id"))
-    seen = keep_key(seen, "user_id", user_id).toDF("query", "target").distinct()
+    seen = keep_key(seen, "user_id", user_id).toDF("query", "target")
 
-    sums = leading_matches(stage(similar), liked, seen, k).toDF("user_id", "movie_id", "sum_ji")
-    best = top_k(sums, [score_key("sum_ji").desc(), "movie_id"], k, per=["user_id"])
+    best = leading_matches(stage(similar), liked, k, seen).toDF("user_id", "movie_id", "sum_ji", "rank")
     return skew_join(best, movies, "movie_id").select("user_id", "rank", "movie_id", "title", "sum_ji")
 
 
@@ -120,10 +119,10 @@ def new_tags(tags: DataFrame, movie_id: int | None = None, k: int = 5) -> DataFr
     """
     uses = stage(tag_tokens(tags).groupBy("movie_id", "token").agg(F.count_distinct("user_id").alias("users")))
     own = keep_key(uses, "movie_id", movie_id).toDF("query", "term", "weight")
-    similar = stage(_similarity_index(sized_sets(uses, "token", "movie_id"), own, movie_id is None))
-    sums = leading_matches(similar, own, own.select("query", F.col("term").alias("target")), k)
-    best = top_k(sums.toDF("movie_id", "token", "sum_ji"), [score_key("sum_ji").desc(), "token"], k, ["movie_id"])
-    return best.select("movie_id", "rank", "token", "sum_ji")
+    sets = with_sizes(uses.select("token", "movie_id").toDF("entity", "member"))
+    similar = stage(_similarity_index(sets, own, movie_id is None))
+    best = leading_matches(similar, own, k, excluded=own.select("query", F.col("term").alias("target")))
+    return best.select("query", "rank", "target", "score").toDF("movie_id", "rank", "token", "sum_ji")
 
 
 def _similarity_index(sets: DataFrame, queries: DataFrame, all_terms: bool) -> DataFrame:

@@ -9,8 +9,7 @@ from affinity.documents.scoring import corpus_size, document_tfidf, word_counts
 from affinity.functions.numeric import score_key
 from affinity.functions.text import contains_any
 from affinity.operators.ranking import number_rows, top_k
-from affinity.operators.search.matching import all_matches, query_terms, term_list
-from affinity.operators.search.scanning import best_matches
+from affinity.operators.search.matching import all_matches, best_matches, query_terms, term_list
 from affinity.operators.tfidf import idf
 from affinity.plans.joins import keep_keys, skew_join
 from affinity.plans.staging import stage

@@ -3,13 +3,17 @@
 Every loop stages its state, so plans stay short and a lost executor costs a few steps at most.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.plans.joins import keep_keys, skew_join
+from affinity.plans.joins import keep_keys, measure_join, skew_join, tiled_join
+from affinity.plans.parallel import ship_with_tasks
 from affinity.plans.staging import GrowingTable, stage
 
 STEPS_PER_STAGE = 5
@@ -17,6 +21,14 @@ STEPS_PER_STAGE = 5
 HOT_DEGREE = 200_000
 """If a node has more outgoing edges than this, the steps of PageRank use joins that can split it."""
 
+STEPS_PER_SHORTCUT = 8
+DOUBLINGS_PER_SHORTCUT = 3
+MIN_SHORTCUT_BUDGET = 5_000_000
+
+_ENDS = ("src", "dst")
+
+ship_with_tasks(__name__)
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """The distinct ``node`` at either end of an edge."""
@@ -75,43 +87,83 @@ def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:
 def hops_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, hops)``: the fewest edges from a node to one of the ``goals``, for the nodes that reach one.
 
-    A breadth-first search of any depth. ``edges`` is read once per level, so it should be staged.
+    A breadth-first search of any depth. Every few steps the edges of the nodes that are settled are dropped.
+    If what is left is thin, as long chains are, it is joined with itself into shortcuts, so that one step covers
+    many levels. ``edges`` should be staged.
     """
     reached = GrowingTable(edges.sparkSession)
     frontier = reached.add(goals.toDF("node").withColumn("hops", F.lit(0)))
-    for hops in count(1):
+    paths, stride, depth = edges.withColumn("length", F.lit(1)), 1, 0
+    for step in count(1):
         if frontier.isEmpty():
             return reached.read()
-        arriving = keep_keys(edges, "dst", frontier.select("node")).select(F.col("src").alias("node"))
-        new = skew_join(arriving, reached.read().select("node"), "node", "left_anti").distinct()
-        frontier = reached.add(new.withColumn("hops", F.lit(hops)))
+        unsettled = skew_join(paths, reached.read().select(F.col("node").alias("src")), "src", "left_anti")
+        if step % STEPS_PER_SHORTCUT == 0:
+            paths, stride = _with_shortcuts(stage(unsettled), stride, budget=edges.count())
+            unsettled = paths
+        arriving = keep_keys(unsettled, "dst", frontier.select("node")).groupBy(F.col("src").alias("node"))
+        new = reached.add(arriving.agg((depth + F.min("length")).alias("hops")))
+        depth += stride
+        frontier = new.where(F.col("hops") == depth)
+
+
+def _with_shortcuts(paths: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
+    """From all shortest paths of up to ``stride`` edges to longer ones, as long as they stay few."""
+    for _ in range(DOUBLINGS_PER_SHORTCUT):
+        first = paths.select("src", F.col("dst").alias("via"), F.col("length").alias("lead"))
+        second = paths.withColumnRenamed("src", "via")
+        size = measure_join(first, second, "via")
+        if size.pairs > max(budget, MIN_SHORTCUT_BUDGET):
+            break
+        joined = tiled_join(first, second, "via", size).withColumn("length", F.col("lead") + F.col("length"))
+        both = paths.unionByName(joined.select(*paths.columns))
+        paths, stride = stage(both.groupBy("src", "dst").agg(F.min("length").alias("length"))), 2 * stride
+    return paths, stride
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` for undirected edges. A component is named by its smallest node.
 
-    Randomised contraction (Boegeholz et al., 2020): every node merges into the neighbour with the smallest
-    hash, under a new hash in each pass. Even a long chain is gone after a logarithmic number of passes.
+    Randomised contraction (Boegeholz et al., 2020): in each pass the nodes are put into a new random order, and
+    every node merges into the first node that any task finds it connected to. That is at least its first
+    neighbour, so even a long chain is gone after a logarithmic number of passes.
     """
     labels = nodes.toDF("node").withColumn("label", F.col("node"))
-    edges = stage(simple_edges(edges))
+    edges = stage(edges.where(F.col("src") != F.col("dst")))
+    node_type = edges.schema["src"].dataType.simpleString()
     for seed in count():
         if edges.isEmpty():
             break
-        ends = F.array("src", "dst")
-        offers = edges.select(F.explode(ends).alias("label"), "src", "dst").withColumn("into", F.explode(ends))
-        priority = F.struct(F.xxhash64(F.lit(seed), "into"), "into")
-        merges = stage(offers.groupBy("label").agg(F.min(priority)["into"].alias("into")))
+        drawn = edges.select("src", "dst", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in _ENDS))
+        offers = drawn.mapInArrow(_local_leaders, f"label {node_type}, into {node_type}, draw bigint")
+        merges = stage(offers.groupBy("label").agg(F.min_by("into", "draw").alias("into")))
         labels = _relabel(labels, "label", merges)
         merged = _relabel(_relabel(edges, "src", merges), "dst", merges)
-        ordered = merged.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        edges = stage(simple_edges(ordered))
+        edges = stage(simple_edges(merged.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)))
 
-    labels = stage(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return skew_join(labels, components, "label").drop("label")
 
 
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every node in a batch of edges, the node with the lowest draw that the batch connects it to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch[end] for end in _ENDS]).dictionary_encode()
+        codes, draws = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
+        draws[codes] = np.concatenate([batch[f"{end}_draw"] for end in _ENDS])
+        by_draw = np.argsort(draws)
+        sources, destinations = np.argsort(by_draw)[codes].reshape(2, -1)
+
+        leader = np.arange(len(draws))
+        while (leader[sources] != leader[destinations]).any():
+            pairs = np.sort([leader[sources], leader[destinations]], axis=0)
+            np.minimum.at(leader, pairs[1], pairs[0])
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        names = ends.dictionary.take(by_draw)
+        yield pa.record_batch({"label": names, "into": names.take(leader), "draw": draws[by_draw][leader]})
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     merged = skew_join(rows, merges.withColumnRenamed("label", column), column, "left")
     return merged.withColumn(column, F.coalesce("into", column)).drop("into")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.jaccard.pairs import score_pairs
@@ -12,6 +12,7 @@ from affinity.plans.joins import keep_keys, skew_join
 from affinity.plans.staging import stage
 
 HASHES_PER_BAND = 3
+BANDS_PER_AGGREGATE = 8
 
 CROWDED_BUCKET = 500
 """The sets of a fuller bucket are compared by the exact threshold join instead of pair by pair."""
@@ -26,8 +27,7 @@ def likely_strong_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie strictly between 0 and 1")
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**HASHES_PER_BAND)))
-    signatures = stage(sets.groupBy("entity", "size").agg(_band_hashes(bands).alias("buckets")))
-    placed = signatures.select("entity", "size", F.explode("buckets").alias("bucket"))
+    placed = _buckets(sets, bands)
     shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
     placed = stage(skew_join(placed, shared_buckets, "bucket"))
 
@@ -40,11 +40,14 @@ def likely_strong_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.
     return pairs.union(strong_pairs(stage(keep_keys(sets, "entity", crowded.distinct())), threshold)).distinct()
 
 
-def _band_hashes(bands: int) -> Column:
-    """An aggregate over a set's members: for each band, one hash of its minimum hashes."""
+def _buckets(sets: DataFrame, bands: int) -> DataFrame:
+    """``(entity, size, bucket)`` for at least that many bands: one hash of the band's minimum hashes.
 
-    def band(number: int) -> str:
-        seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64({seed}, member))' for seed in seeds)})"
-
-    return F.expr(f"array({', '.join(map(band, range(bands)))})")
+    Bands are taken a few at a time, because one aggregate over all of them is too large for the JVM to compile.
+    """
+    batches = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_AGGREGATE)))).alias("batch")
+    hashed = sets.select("*", batches).withColumn("hash", F.xxhash64("batch", "member"))
+    minima = [F.min(F.xxhash64("hash", F.lit(seed))) for seed in range(BANDS_PER_AGGREGATE * HASHES_PER_BAND)]
+    buckets = F.array(*(F.xxhash64(*minima[band::BANDS_PER_AGGREGATE]) for band in range(BANDS_PER_AGGREGATE)))
+    signatures = stage(hashed.groupBy("entity", "size", "batch").agg(buckets.alias("buckets")))
+    return signatures.select("entity", "size", F.explode("buckets").alias("bucket"))

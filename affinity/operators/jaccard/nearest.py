@@ -6,23 +6,24 @@ smallest sets always win. So a set is compared only with the first few of each s
 hubs through which it can still reach its floor. The holders of a hub are never paired with each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.jaccard.pairs import both_ways
-from affinity.operators.jaccard.sets import (
+from affinity.operators.jaccard.hubs import (
+    Meetings,
     best_index_of_suffix,
-    both_sizes,
     common_hubs,
-    count_overlaps,
     fullest_overlap,
     hub_suffixes,
-    jaccard_columns,
+    index_bounds,
     meet,
-    pair_up,
+    possible_common_hubs,
 )
+from affinity.operators.jaccard.sets import both_sizes, jaccard_columns, pair_up
+from affinity.operators.product.kernel import possible_leaders
 from affinity.operators.ranking import top_k
 from affinity.plans.joins import keep_keys, skew_join
 from affinity.plans.staging import stage
@@ -35,11 +36,14 @@ def nearest_sets(
 
     ``sources`` and ``targets`` are one-column tables that restrict ``a`` and ``b``.
     """
-    meetings, profiles = meet(sets, sources, targets)
-    if sources is None and targets is None:
-        pairs = both_ways(count_overlaps(meetings.where(F.col("a") < F.col("b")), common_hubs()))
-    else:
-        pairs = count_overlaps(meetings.where(F.col("a") != F.col("b")), common_hubs())
+
+    def shortlist(pairs: Mapping[str, np.ndarray]) -> np.ndarray:
+        low, high = (np.where(pairs["a"] != pairs["b"], bound, -1) for bound in index_bounds(pairs))
+        return possible_leaders(pairs["a"], low, high, k)
+
+    met, profiles = meet(sets, shortlist, sources, targets)
+    index = jaccard_columns(F.col("matches") + common_hubs(), both_sizes())
+    pairs = met.where(F.col("a") != F.col("b")).select("a", "b", *index)
     if profiles is None:
         return _closest(pairs, k)
 
@@ -58,9 +62,7 @@ def nearest_with_news(members: DataFrame, k: int, sources: DataFrame | None = No
     """
     totals = members.groupBy("entity").agg(F.count_if("held").alias("size"), F.count_if("offered").alias("offers"))
     sets = stage(skew_join(members, totals.where(F.col("size") > 0), "entity"))
-    hub_lists = {"hubs": F.col("held"), "seen_hubs": F.lit(True), "offered_hubs": F.col("offered")}
-    meetings, profiles = meet(sets, sources, traits=["size", "offers"], hub_lists=hub_lists)
-    pairs = _count_overlaps_and_offers(meetings)
+    pairs, profiles = _pairs_with_known_offers(sets, k, sources)
     has_news = F.col("known") < F.col("b_offers")
     if profiles is None:
         return _closest(pairs.where(has_news), k).drop("b_offers")
@@ -84,14 +86,30 @@ def nearest_with_news(members: DataFrame, k: int, sources: DataFrame | None = No
     return _merge(found, through_hubs, k)
 
 
-def _count_overlaps_and_offers(meetings: DataFrame) -> DataFrame:
-    useful = meetings.where((F.col("a") != F.col("b")) & F.col("b_held") & (F.col("b_offers") > 0))
-    counted = useful.groupBy("a", "b", "b_offers", both_sizes().alias("sizes")).agg(
-        (F.count_if("a_held") + F.max(common_hubs())).alias("shared"),
-        (F.count_if("b_offered") + F.max(common_hubs("a_seen_hubs", "b_offered_hubs"))).alias("known"),
+def _pairs_with_known_offers(sets: DataFrame, k: int, sources: DataFrame | None) -> Meetings:
+    """Of the pairs that meet beyond hubs, those that may lead and those that may be barred from the hub search."""
+
+    def shortlist(pairs: Mapping[str, np.ndarray]) -> np.ndarray:
+        (low, high), open_hubs = index_bounds(pairs, "shared"), possible_common_hubs(pairs)
+        unknown = pairs["b_offers"] - pairs["known"]
+        low = np.where((unknown > open_hubs) & (low > 0), low, -1)
+        high = np.where((unknown > 0) & (high > 0), high, -1)
+        picked = (open_hubs > 0) & (unknown <= open_hubs)
+        picked[possible_leaders(pairs["a"], low, high, k)] = True
+        return picked
+
+    met, profiles = meet(
+        sets,
+        shortlist,
+        sources,
+        traits=["size", "offers"],
+        sums={"shared": ("a_held", "b_held"), "known": (None, "b_offered")},
+        hub_lists={"hubs": F.col("held"), "seen_hubs": F.lit(True), "offered_hubs": F.col("offered")},
     )
-    index = jaccard_columns(F.col("shared"), F.col("sizes"))
-    return counted.where(F.col("shared") > 0).select("a", "b", *index, "known", "b_offers")
+    index = jaccard_columns(F.col("shared") + common_hubs(), both_sizes())
+    known = (F.col("known") + common_hubs("a_seen_hubs", "b_offered_hubs")).cast("bigint").alias("known")
+    pairs = met.where(F.col("a") != F.col("b")).select("a", "b", *index, known, "b_offers")
+    return Meetings(pairs.where(F.col("i") > 0), profiles)
 
 
 def _closest(pairs: DataFrame, k: int, apart: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,12 @@
 """The exact index of every overlapping pair, of a full matrix, or of given pairs."""
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.jaccard.sets import both_sizes, count_overlaps, jaccard_columns, pair_up
+from affinity.operators.jaccard.sets import both_sizes, jaccard_columns, shared_members
 from affinity.operators.ranking import top_k
 from affinity.plans.joins import keep_keys, skew_join, tiled_join
 from affinity.plans.staging import stage
@@ -15,21 +18,17 @@ def overlapping_pairs(sets: DataFrame) -> DataFrame:
     Only sets that share a member ever meet, and a common member's pairs are made by many tasks. The result
     itself grows with the square of that member's holders, so prefer ``strong`` or ``nearest`` if they do.
     """
-    return count_overlaps(pair_up(sets, sets, ["member"]).where(F.col("a") < F.col("b")), F.lit(0))
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Every pair as ``(a, b)`` and as ``(b, a)``, so that ``a`` finds all its neighbours in one scan."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(ends), *pairs.drop("a", "b").columns)
+    return _overlaps(sets, sets, operator.lt)
 
 
 def neighbours(sets: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Every other set ``b`` that overlaps a set ``a``. A one-column table ``sources`` restricts ``a``."""
-    if sources is None:
-        return both_ways(overlapping_pairs(sets))
-    meetings = pair_up(keep_keys(sets, "entity", sources), sets, ["member"])
-    return count_overlaps(meetings.where(F.col("a") != F.col("b")), F.lit(0))
+    return _overlaps(keep_keys(sets, "entity", sources), sets, operator.ne)
+
+
+def _overlaps(left: DataFrame, right: DataFrame, wanted: Callable) -> DataFrame:
+    pairs = shared_members(left, right, lambda pairs: wanted(pairs["a"], pairs["b"]))
+    return pairs.where(wanted(F.col("a"), F.col("b"))).select("a", "b", *jaccard_columns(F.col("matches"), both_sizes()))
 
 
 def full_matrix(sets: DataFrame, n_largest: int) -> DataFrame:

@@ -1,43 +1,53 @@
-"""Sets in long form, and how they meet through the members that they share.
+"""Sets in long form, and the number of members that two of them share."""
 
-A member held by ``n`` sets makes ``n^2`` pairs meet, so a few very common members, the *hubs*, would make
-nearly all the work. :func:`meet` therefore takes hubs out of the join and gives every set the short list of
-its hubs instead. Sets that share nothing but hubs are then compared by class rather than one by one.
-"""
-
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.ranking import top_k
-from affinity.plans.joins import JoinSize, keep_keys, measure_join, skew_join, tiled_join
+from affinity.operators.product.kernel import Shortlist, Sums
+from affinity.operators.product.plan import Side, sparse_product
+from affinity.plans.joins import JoinSize, skew_join, tiled_join
 from affinity.plans.staging import stage
 
-HUB_HOLDERS = 1_000
-"""A member of more sets than this is a hub."""
-
-MAX_HUBS = 1_000
-"""Bounds the broadcast list of hubs and every set's own list. Further members are joined as usual."""
-
 
 def sized_sets(rows: DataFrame, entity: str, member: str, min_size: int = 0) -> DataFrame:
     """Stage the distinct ``(entity, member, size)`` of all sets with at least ``min_size`` members."""
     known = rows.where(F.col(entity).isNotNull() & F.col(member).isNotNull())
-    members = known.select(F.col(entity).alias("entity"), F.col(member).alias("member")).distinct()
+    return with_sizes(known.select(entity, member).toDF("entity", "member").distinct(), min_size)
+
+
+def with_sizes(members: DataFrame, min_size: int = 0) -> DataFrame:
+    """As :func:`sized_sets`, for rows ``(entity, member)`` that are distinct already."""
     sizes = members.groupBy("entity").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     return stage(skew_join(members, sizes, "entity"))
 
 
-def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], size: JoinSize | None = None) -> DataFrame:
-    """Join two tables of entities. The entities become ``a`` and ``b``, other columns ``a_*`` and ``b_*``."""
+def as_side(entities: DataFrame, side: str, on: Sequence[str] = ()) -> DataFrame:
+    """Name a table as side ``a`` or ``b`` of a pair: ``entity`` becomes ``a``, other columns but ``on`` ``a_*``."""
+    names = {"entity": side, **{key: key for key in on}}
+    return entities.toDF(*(names.get(column, f"{side}_{column}") for column in entities.columns))
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join two tables of entities as the sides ``a`` and ``b``."""
+    return tiled_join(as_side(left, "a", on), as_side(right, "b", on), on)
 
-    def named(side: DataFrame, prefix: str) -> DataFrame:
-        names = {"entity": prefix, **{key: key for key in on}}
-        return side.toDF(*(names.get(column, f"{prefix}_{column}") for column in side.columns))
 
-    return tiled_join(named(left, "a"), named(right, "b"), on, size)
+def shared_members(
+    left: DataFrame,
+    right: DataFrame,
+    shortlist: Shortlist,
+    traits: Sequence[str] = ("size",),
+    sums: Sums | None = None,
+    size: JoinSize | None = None,
+) -> DataFrame:
+    """The ``sparse_product`` of two tables of sets: ``matches`` counts the members that ``a`` and ``b`` share."""
+    a, b = (
+        Side(as_side(sets, side, ["member"]), side, [f"{side}_{trait}" for trait in traits])
+        for side, sets in (("a", left), ("b", right))
+    )
+    return sparse_product(a, b, ["member"], shortlist, sums, size)
 
 
 def jaccard_columns(shared: Column, sizes: Column) -> list[Column]:
@@ -55,80 +65,3 @@ def both_sizes() -> Column:
 def sizes_allow(threshold: float) -> Column:
     """Whether a pair's sizes are close enough for its index to reach the threshold."""
     return F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold
-
-
-def common_hubs(left: str = "a_hubs", right: str = "b_hubs") -> Column:
-    """How many hubs two lists share. A null list is an empty one."""
-    return F.coalesce(F.array_size(F.array_intersect(left, right)), F.lit(0))
-
-
-class Meetings(NamedTuple):
-    """``rows`` pairs two sets once per shared member that is no hub; ``profiles`` lists each set's hubs.
-
-    Hubs are numbered from the most common and listed from the rarest. Without hubs ``profiles`` is None.
-    """
-
-    rows: DataFrame
-    profiles: DataFrame | None
-
-
-def meet(
-    sets: DataFrame,
-    sources: DataFrame | None = None,
-    targets: DataFrame | None = None,
-    traits: Sequence[str] = ("size",),
-    hub_lists: Mapping[str, Column] | None = None,
-) -> Meetings:
-    """Pair the sets of ``sources`` (as ``a``) with those of ``targets`` (as ``b``), by default all with all.
-
-    ``traits`` are the columns that describe a whole set. ``hub_lists`` names the lists of hubs to keep for
-    each set, with the condition for a member to be on them; by default it is one list, ``hubs``, of all.
-    """
-    hub_lists = hub_lists or {"hubs": F.lit(True)}
-
-    def sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return keep_keys(members, "entity", sources), keep_keys(members, "entity", targets)
-
-    size = measure_join(*sides(sets), "member")
-    if min(size.widest_left, size.widest_right) <= HUB_HOLDERS:
-        hubless = sets.withColumns({name: F.lit(None).cast("array<int>") for name in hub_lists})
-        return Meetings(pair_up(*sides(hubless), ["member"], size), None)
-
-    crowded = sets.groupBy("member").count().where(F.col("count") > HUB_HOLDERS)
-    hubs = top_k(crowded, [F.desc("count"), "member"], MAX_HUBS).select("member", F.col("rank").alias("hub"))
-    marked = sets.join(F.broadcast(stage(hubs)), "member", "left")
-    lists = (
-        F.sort_array(F.collect_list(F.when(listed, F.col("hub"))), asc=False).alias(name)
-        for name, listed in hub_lists.items()
-    )
-    profiles = stage(marked.where(F.col("hub").isNotNull()).groupBy("entity", *traits).agg(*lists))
-    ordinary = marked.where(F.col("hub").isNull()).drop("hub")
-    ordinary = stage(skew_join(ordinary, profiles.select("entity", *hub_lists), "entity", "left"))
-    return Meetings(pair_up(*sides(ordinary), ["member"]), profiles)
-
-
-def count_overlaps(meetings: DataFrame, shared_hubs: Column) -> DataFrame:
-    """Turn one row per pair and shared member into ``(a, b, i, u, ji)``."""
-    counted = meetings.groupBy("a", "b", both_sizes().alias("sizes"), shared_hubs.alias("hubs")).count()
-    return counted.select("a", "b", *jaccard_columns(F.col("count") + F.col("hubs"), F.col("sizes")))
-
-
-def fullest_overlap(pairs: DataFrame) -> DataFrame:
-    """One row per pair. A pair found through hubs may have been counted in part; the largest count is true."""
-    counts = (F.min(name) if name == "u" else F.max(name) for name in pairs.drop("a", "b").columns)
-    return pairs.groupBy("a", "b").agg(*counts).toDF("a", "b", *pairs.drop("a", "b").columns)
-
-
-def hub_suffixes(profiles: DataFrame) -> DataFrame:
-    """One row per set and ``hub``, with ``hubs`` cut down to that hub and the more common ones.
-
-    All hubs that two sets share lie in their suffixes at the rarest of them. So a set whose suffix is too
-    short for the index that is wanted need not be looked up under that hub (prefix filtering).
-    """
-    placed = profiles.select("*", F.posexplode("hubs").alias("place", "hub"))
-    return placed.withColumn("hubs", F.slice("hubs", F.col("place") + 1, MAX_HUBS)).drop("place")
-
-
-def best_index_of_suffix() -> Column:
-    """The highest index that a row of :func:`hub_suffixes` can reach through its hubs alone."""
-    return F.array_size("hubs") / F.col("size")

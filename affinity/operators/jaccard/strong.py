@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.jaccard.sets import (
+from affinity.operators.jaccard.hubs import (
     best_index_of_suffix,
-    both_sizes,
     common_hubs,
-    count_overlaps,
     fullest_overlap,
     hub_suffixes,
-    jaccard_columns,
+    index_bounds,
     meet,
-    pair_up,
-    sizes_allow,
 )
+from affinity.operators.jaccard.sets import both_sizes, jaccard_columns, pair_up, sizes_allow
 from affinity.plans.joins import keep_keys, skew_join, tiled_join
 from affinity.plans.staging import stage
 
@@ -48,8 +45,9 @@ def _pairs_beyond_hubs(sets: DataFrame, threshold: float) -> tuple[DataFrame, Da
     """The strong pairs that share a member other than a hub, and the sets' hub profiles."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    meetings, profiles = meet(sets)
-    pairs = count_overlaps(meetings.where((F.col("a") < F.col("b")) & sizes_allow(threshold)), common_hubs())
+    met, profiles = meet(sets, lambda pairs: (pairs["a"] < pairs["b"]) & (index_bounds(pairs)[1] >= threshold))
+    pairs = met.where((F.col("a") < F.col("b")) & sizes_allow(threshold))
+    pairs = pairs.select("a", "b", *jaccard_columns(F.col("matches") + common_hubs(), both_sizes()))
     return pairs.where(F.col("ji") >= threshold), profiles
 
 

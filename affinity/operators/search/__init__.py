@@ -1,10 +1,6 @@
 """Scoring targets against weighted queries.
 
 An index has the columns ``(term, target, score)`` and queries have ``(query, term, weight)``. A target's
-score for a query adds ``weight * score`` over the terms that they share. Three exact methods suit three
-shapes of work:
-
-* ``matching``: a few short queries, where every match can be scored;
-* ``pruning``: as many queries as there are rows, over an index whose long lists are mostly low scores;
-* ``scanning``: a batch of long queries, each of which matches nearly every target.
+score for a query adds ``weight * score`` over the terms that they share. ``matching`` scores every match.
+``pruning`` finds the same leaders while skipping most matches, where there are too many to score.
 """

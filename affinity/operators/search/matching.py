@@ -1,14 +1,20 @@
-"""Weighted query terms, and the score of every target that matches one."""
+"""Weighted query terms, and the scores of the targets that match them."""
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.arrays import constant_table
+from affinity.functions.numeric import SCORE_DECIMALS, score_key
 from affinity.functions.text import split_words
-from affinity.plans.joins import skew_join
+from affinity.operators.product.kernel import possible_leaders
+from affinity.operators.product.plan import Side, sparse_product
+from affinity.operators.ranking import top_k
+from affinity.plans.joins import JoinSize, skew_join
 
 
 def query_terms(texts: DataFrame, query: str, text: str) -> DataFrame:
@@ -23,11 +29,48 @@ def term_list(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
     return constant_table(spark, rows, "query bigint, term string, weight bigint")
 
 
-def summed_score() -> Column:
-    """The aggregate that turns matches into a score."""
-    return F.sum(F.col("weight") * F.col("score")).alias("score")
+def add_up(matches: DataFrame) -> DataFrame:
+    """Turn one row per query, target and shared term into ``(query, target, score)``."""
+    return matches.groupBy("query", "target").agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+
+
+def rank_matches(scores: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best targets with their ``rank``. Ties go to the smaller target."""
+    return top_k(scores, [score_key("score").desc(), "target"], k, per=["query"])
 
 
 def all_matches(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """``(query, target, score)`` for every target that has one of a query's terms."""
-    return skew_join(index, queries, "term").groupBy("query", "target").agg(summed_score())
+    """``(query, target, score)`` for every target that has a term of a query. Meant for a few short queries."""
+    return add_up(skew_join(index, queries, "term"))
+
+
+def best_matches(index: DataFrame, queries: DataFrame, k: int, size: JoinSize | None = None) -> DataFrame:
+    """``(query, target, score, rank)`` for each query's ``k`` best targets, for queries of any number and length.
+
+    Targets with a negative score are passed over. Both tables should be staged.
+    """
+
+    def leaders(pairs: Mapping[str, np.ndarray]) -> np.ndarray:
+        keys = np.floor(pairs["score"] * 10.0**SCORE_DECIMALS + 0.5)
+        return possible_leaders(pairs["query"], keys, keys, k)
+
+    sides, on = (Side(queries, "query"), Side(index, "target")), term_columns(index)
+    sums = sparse_product(*sides, on, leaders, {"score": ("weight", "score")}, size)
+    return rank_matches(sums.where(F.col("score") >= 0).drop("matches"), k)
+
+
+def term_columns(index: DataFrame) -> list[str]:
+    """The columns that identify a term: ``term``, and ``vetoes`` after :func:`with_vetoes`."""
+    return index.drop("target", "score").columns
+
+
+def with_vetoes(index: DataFrame, queries: DataFrame, excluded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An index and queries under which the pairs ``(query, target)`` in ``excluded`` score minus infinity.
+
+    Every target gets a term of its own with that score, and a query excludes it by asking for the term.
+    Targets must have the same type as terms.
+    """
+    own_term, ordinary = {"term": F.col("target"), "vetoes": F.lit(True)}, {"vetoes": F.lit(False)}
+    vetoes = index.select("target").distinct().withColumns(own_term | {"score": F.lit(-math.inf)})
+    asked = excluded.withColumns(own_term | {"weight": F.lit(1)}).drop("target")
+    return index.withColumns(ordinary).unionByName(vetoes), queries.withColumns(ordinary).unionByName(asked)

@@ -9,54 +9,59 @@ data. This follows the threshold algorithms of Fagin et al. (2001) and Cao and W
 3. Targets that could reach the floor with the skipped scores added are scored in full.
 """
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.numeric import SCORE_DECIMALS
+from affinity.operators.product.plan import Side, sparse_product
 from affinity.operators.ranking import top_k
-from affinity.operators.search.matching import summed_score
+from affinity.operators.search.matching import add_up, best_matches, rank_matches, term_columns, with_vetoes
 from affinity.plans.joins import measure_join, skew_join, tiled_join
+from affinity.plans.parallel import ship_with_tasks
 from affinity.plans.staging import stage
 
-PRUNE_ABOVE = 100
+PRUNE_ABOVE = 1_500
 """Pruning pays once the full product has this many rows per row of the index and the queries."""
 
 HEAD_PER_RESULT = 4
 SKIPPED_SHARE_OF_FLOOR = 0.8
 
-_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-
+_TIE_MARGIN = 3 * 10.0**-SCORE_DECIMALS
 
-def leading_matches(index: DataFrame, queries: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """Exact ``(query, target, score)`` for at least each query's ``k`` best targets and all that tie with them.
+ship_with_tasks(__name__)
 
-    Scores and weights must be positive, and both tables staged. Pairs in ``excluded`` are never returned.
-    """
 
-    def allowed(matches: DataFrame) -> DataFrame:
-        return matches.join(excluded, ["query", "target"], "left_anti")
+def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
+    """The rows of ``best_matches`` without the ``excluded`` pairs, found by pruning where that pays.
 
-    size = measure_join(queries, index, "term")
+    Scores and weights must be positive.
+    """
+    full_index, full_queries = with_vetoes(index, queries, excluded)
+    size = measure_join(full_queries, full_index, term_columns(full_index))
     if size.pairs <= PRUNE_ABOVE * (size.left_rows + size.right_rows):
-        return allowed(_add_up(tiled_join(queries, index, "term", size)))
-
-    heads = stage(top_k(index, [F.desc("score"), "target"], HEAD_PER_RESULT * k, per=["term"]))
-    reads = _bands_to_read(index, queries, _floors(allowed(_add_up(tiled_join(queries, heads, "term"))), k))
-    seen = (
-        tiled_join(reads, index.withColumn("band", _band()), ["term", "band"])
-        .groupBy("query", "target", "floor", "all_skipped")
-        .agg(summed_score(), F.sum("skipped").alias("ruled_out"))
-        .withColumn("ceiling", F.col("score") + F.col("all_skipped") - F.col("ruled_out"))
+        return best_matches(full_index, full_queries, k, size)
+
+    heads = stage(top_k(index, [F.desc("score"), "target"], HEAD_PER_RESULT * k, per=["term"]).drop("rank"))
+    reads = _bands_to_read(index, queries, _floors(best_matches(*with_vetoes(heads, queries, excluded), k), k))
+    seen = sparse_product(
+        Side(reads, "query", ["floor", "all_skipped"]),
+        Side(index.withColumn("band", _band()), "target"),
+        on=["term", "band"],
+        shortlist=_can_reach_floor,
+        sums={"score": ("weight", "score"), "ruled_out": ("skipped", None)},
     )
-    can_reach_floor = F.col("ceiling") >= F.coalesce("floor", F.lit(0))
-    hopeful = stage(allowed(seen.where(can_reach_floor).select("query", "target", "score", "ceiling")))
-    finalists = skew_join(hopeful, _floors(hopeful, k), "query", "left").where(can_reach_floor)
-    lookups = tiled_join(stage(finalists.select("query", "target")), queries, "query")
-    return _add_up(lookups.join(index, ["term", "target"]))
+    hopeful = stage(seen.where(_can_reach_floor(seen)).join(excluded, ["query", "target"], "left_anti").drop("floor"))
+    raised = skew_join(hopeful, _floors(rank_matches(hopeful, k), k), "query", "left").fillna({"floor": 0.0})
+    finalists = stage(raised.where(_can_reach_floor(raised)).select("query", "target"))
+    return rank_matches(add_up(tiled_join(finalists, queries, "query").join(index, ["term", "target"])), k)
 
 
-def _add_up(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("query", "target").agg(summed_score())
+def _can_reach_floor(pairs: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+    """A target that was seen under a term cannot also be among that term's skipped scores."""
+    return pairs["score"] + pairs["all_skipped"] - pairs["ruled_out"] >= pairs["floor"]
 
 
 def _band() -> Column:
@@ -64,10 +69,9 @@ def _band() -> Column:
     return F.floor(F.log2("score"))
 
 
-def _floors(partial_scores: DataFrame, k: int) -> DataFrame:
+def _floors(ranked: DataFrame, k: int) -> DataFrame:
     """Just under each query's ``k``-th best partial score. Queries with fewer targets have no row."""
-    kth = top_k(partial_scores, [F.desc("score"), "target"], k, per=["query"]).where(F.col("rank") == k)
-    return kth.select("query", (F.col("score") - _TIE_MARGIN).alias("floor"))
+    return ranked.where(F.col("rank") == k).select("query", (F.col("score") - _TIE_MARGIN).alias("floor"))
 
 
 def _bands_to_read(index: DataFrame, queries: DataFrame, floors: DataFrame) -> DataFrame:
@@ -81,9 +85,10 @@ def _bands_to_read(index: DataFrame, queries: DataFrame, floors: DataFrame) -> D
         F.sum("n").alias("length"), F.collect_list(F.struct("band", "top")).alias("bands")
     )
     terms = skew_join(queries, stage(lists), "term")
-    budgets = terms.groupBy("query").agg(F.sum("length").alias("all_lengths")).join(floors, "query", "left")
+    budgets = terms.groupBy("query").agg(F.sum("length").alias("all_lengths"))
+    budgets = budgets.join(floors, "query", "left").fillna({"floor": 0.0})
 
-    budget = SKIPPED_SHARE_OF_FLOOR * F.coalesce("floor", F.lit(0)) * F.col("length") / F.col("all_lengths")
+    budget = SKIPPED_SHARE_OF_FLOOR * F.col("floor") * F.col("length") / F.col("all_lengths")
     unread = F.filter("bands", lambda band: band.top * F.col("weight") < budget)
     choices = stage(
         skew_join(terms, budgets, "query")

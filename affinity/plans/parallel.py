@@ -25,7 +25,7 @@ def spread(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = table.inputFiles()
-    if len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SPLIT_BYTES:
+    if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SPLIT_BYTES:
         return table.repartition(cores)
     return table
 

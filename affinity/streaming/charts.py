@@ -25,7 +25,9 @@ class ChartIngest(StreamJob):
         self.quarantine = MergedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with held(parse_lines(batch, LAYOUT)) as parsed:
+        cores = self.spark.sparkContext.defaultParallelism
+        lines = batch.repartition(cores) if batch.rdd.getNumPartitions() < cores / 2 else batch
+        with held(parse_lines(lines, LAYOUT)) as parsed:
             self.quarantine.add(batch_id, rejected_lines(parsed))
             self.events.add(batch_id, good_lines(parsed).select(*EVENT_COLUMNS, "line_id"))
 

@@ -72,3 +72,9 @@ def cluster_like(configure):
             "spark.sql.shuffle.partitions": "8",
         }
     )
+
+
+@pytest.fixture
+def packed_products(monkeypatch):
+    """Multiply even the smallest tables the way that large ones are."""
+    monkeypatch.setattr("affinity.operators.product.plan.PACK_ABOVE", 0)

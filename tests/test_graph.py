@@ -76,7 +76,18 @@ def test_audience_estimates(spark, request, folder):
         assert abs(estimate - audience) <= 0.1 * audience + 2
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+def test_hops_along_a_long_chain_with_detours(spark):
+    draw = random.Random(0)
+    edges = [(n + 1, n) for n in range(200)] + [(n, n + draw.randint(-4, 30)) for n in draw.sample(range(5, 200), 60)]
+    followers = defaultdict(set)
+    for src, dst in edges:
+        followers[dst].add(src)
+    found = graph.hops_to(frame(spark, edges, "src bigint, dst bigint"), spark.range(1))
+    assert_same_rows(found, textbook_hops(followers, [0]).items())
+
+
+def test_components_of_a_long_chain_a_star_and_loners(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "12"})
     chain = random.Random(0).sample(range(1000), 300)
     edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2100)), (7000, 7000)]
     nodes = {node for edge in edges for node in edge} | {-1}

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity.catalog import queries, sql
-from affinity.operators.jaccard import minhash
-from affinity.operators.jaccard import sets as set_tables
+from affinity.operators.jaccard import hubs, minhash
 from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
 from affinity.operators.jaccard.pairs import full_matrix, neighbours, overlapping_pairs, score_pairs
 from affinity.operators.jaccard.sets import sized_sets
@@ -19,10 +18,10 @@ HUB_SETTINGS = {"no hubs": (1000, 1000), "some hubs": (12, 1000), "more hubs tha
 
 
 @pytest.fixture(params=HUB_SETTINGS)
-def any_hubs(request, monkeypatch):
+def any_hubs(request, monkeypatch, packed_products):
     holders, most = HUB_SETTINGS[request.param]
-    monkeypatch.setattr(set_tables, "HUB_HOLDERS", holders)
-    monkeypatch.setattr(set_tables, "MAX_HUBS", most)
+    monkeypatch.setattr(hubs, "HUB_HOLDERS", holders)
+    monkeypatch.setattr(hubs, "MAX_HUBS", most)
 
 
 def random_sets(seed, n_sets=90):

@@ -45,12 +45,11 @@ def test_query_returns_what_its_statement_does(spark, request, name, folder):
 
 
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
-def test_the_paths_for_large_data_give_the_same_rows(spark, awkward_dir, cluster_like, monkeypatch, name):
+@pytest.mark.usefixtures("cluster_like", "packed_products")
+def test_the_paths_for_large_data_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("affinity.plans.joins.TILE_SIDE", 25)
-    monkeypatch.setattr("affinity.operators.jaccard.sets.HUB_HOLDERS", 9)
-    monkeypatch.setattr("affinity.operators.jaccard.sets.MAX_HUBS", 15)
+    monkeypatch.setattr("affinity.operators.jaccard.hubs.HUB_HOLDERS", 9)
+    monkeypatch.setattr("affinity.operators.jaccard.hubs.MAX_HUBS", 15)
     monkeypatch.setattr("affinity.operators.search.pruning.PRUNE_ABOVE", 0)
-    monkeypatch.setattr("affinity.operators.search.scanning.ROWS_PER_SHARD", 100)
-    monkeypatch.setattr("affinity.operators.search.scanning.ROWS_PER_BLOCK", 20)
     monkeypatch.setattr("affinity.follows.recommend.FIRST_DEPTH", 2)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])

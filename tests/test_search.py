@@ -7,10 +7,8 @@ from collections import Counter
 import pytest
 
 from affinity.documents import scoring, search
-from affinity.functions.numeric import score_key
-from affinity.operators.ranking import top_k
-from affinity.operators.search import pruning, scanning
-from affinity.operators.search.matching import all_matches
+from affinity.operators.search import pruning
+from affinity.operators.search.matching import all_matches, best_matches
 from affinity.operators.tfidf import tfidf
 from affinity.plans.staging import stage
 from tests.helpers import assert_same_rows, frame
@@ -76,19 +74,17 @@ def test_all_matches(problem):
     assert_same_rows(all_matches(index, queries), sums)
 
 
-def test_pruning_keeps_the_exact_leaders_and_little_else(spark, problem, monkeypatch):
-    monkeypatch.setattr(pruning, "PRUNE_ABOVE", 0)
+@pytest.mark.parametrize("prune_above", [0, math.inf])
+def test_leaders_are_exact_with_and_without_pruning(spark, problem, packed_products, monkeypatch, prune_above):
+    monkeypatch.setattr(pruning, "PRUNE_ABOVE", prune_above)
     index, queries, sums = problem
     excluded = {row[:2] for row in best(sums, 1)} | {row[:2] for row in best(sums, 40) if row[0] % 10 == 0}
-    leaders = stage(pruning.leading_matches(index, queries, frame(spark, excluded, "query bigint, target bigint"), 3))
-    ranked = top_k(leaders, [score_key("score").desc(), "target"], 3, per=["query"])
-    assert_same_rows(ranked, best([row for row in sums if row[:2] not in excluded], 3))
-    assert leaders.count() < len(sums) / 4
+    leaders = pruning.leading_matches(index, queries, 3, frame(spark, excluded, "query bigint, target bigint"))
+    assert_same_rows(leaders, best([row for row in sums if row[:2] not in excluded], 3))
 
 
 @pytest.mark.parametrize("k", [2, 500])
-def test_scanning_in_shards_and_blocks(problem, monkeypatch, k):
-    monkeypatch.setattr(scanning, "ROWS_PER_SHARD", 300)
-    monkeypatch.setattr(scanning, "ROWS_PER_BLOCK", 200)
+def test_best_matches(problem, packed_products, k):
     index, queries, sums = problem
-    assert_same_rows(scanning.best_matches(index, queries, k), best(sums, k))
+    assert_same_rows(best_matches(index, queries, k), best(sums, k))
+    assert_same_rows(best_matches(index, queries.where("query < 9"), k), best([row for row in sums if row[0] < 9], k))
