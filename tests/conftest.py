@@ -12,8 +12,13 @@ from tests import awkward_data
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "2",
+        # Thousands of tiny jobs spend their time on planning and compiling, so both are made cheap.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving and a half-hour offset shows up any time that gets shifted.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -63,7 +63,11 @@ def assert_same_rows(actual, expected):
         sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order)
         for rows in (actual, expected)
     )
-    differences = [pair for pair in zip(actual, expected) if not _same(*pair)]
+    _assert_same_lists(actual, expected)
+
+
+def _assert_same_lists(actual, expected):
+    differences = [(left, right) for left, right in zip(actual, expected) if left != right and not _same(left, right)]
     assert not differences, f"actual and expected rows differ, first in {differences[:3]}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
@@ -72,8 +76,12 @@ def assert_matches_sql(result, data_dir, statement):
     """The same columns, types and rows as the statement gives on the folder's tables."""
     connection = connect(data_dir)
     columns = connection.sql(f"DESCRIBE {statement}").fetchall()
-    assert result.dtypes == [(name, DUCKDB_TYPES[kind]) for name, kind, *_ in columns]
-    assert_same_rows(result, connection.sql(statement).fetchall())
+    assert result.dtypes == [(name, DUCKDB_TYPES[kind]) for name, kind, *_ in columns], result.dtypes
+
+    connection.register("actual", result.toArrow())
+    exact_first = ", ".join(f'"{name}"' for name, _ in sorted(result.dtypes, key=lambda column: column[1] == "double"))
+    sides = (connection.sql(f"FROM {rows} ORDER BY {exact_first}").fetchall() for rows in ("actual", f"({statement})"))
+    _assert_same_lists(*sides)
 
 
 def error_ratio(labels_and_predictions):

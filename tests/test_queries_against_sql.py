@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from affinity.catalog import sql as catalog_sql
@@ -36,12 +38,26 @@ SPLITTING_QUERIES = [
     "values_per_time",
 ]
 
+FOLDERS = ["medium_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, run side by side: one at a time they would leave most cores idle."""
+    folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folders[folder]), folders[folder], STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["name"], case["folder"]): pool.submit(compare, **case) for case in cases}
+
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_statement_does(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_returns_what_its_statement_does(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
