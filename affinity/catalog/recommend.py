@@ -71,9 +71,8 @@ def by_similar_users(ratings: DataFrame, tags: DataFrame, user_id: int | None =
     """
     seen = stage(seen_movies(ratings, tags))
     members = seen.select("user_id", "movie_id", "rated", F.col("rating").isNotNull())
-    nearest = nearest_with_news(
-        members.toDF("entity", "member", "held", "offered"), k, one_key(ratings.sparkSession, user_id)
-    )
+    members = members.toDF("entity", "member", "held", "offered")
+    nearest = stage(nearest_with_news(members, k, one_key(ratings.sparkSession, user_id)))
     wanted = nearest.select(
         F.col("a").alias("user_id"),
         "rank",
@@ -84,6 +83,8 @@ def by_similar_users(ratings: DataFrame, tags: DataFrame, user_id: int | None =
     offers = seen.where(F.col("rating").isNotNull()).select(
         F.col("user_id").alias("similar_id"), "movie_id", "rating"
     )
+    if user_id is not None:
+        offers = keep_keys(offers, "similar_id", nearest.select("b"))
     favourites = number_rows(offers, [F.desc("rating"), "movie_id"], per=["similar_id"], name="place")
     unseen = skew_join(wanted, favourites, ["similar_id", "place"]).join(
         seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"

@@ -73,6 +73,11 @@ def item_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.item_histogram(_events(spark, data_dir))
 
 
+def item_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every patient, a histogram of how often their items were charted: routine items against one-offs."""
+    return series.item_count_histogram(_events(spark, data_dir))
+
+
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours from the first to the last event of every stay."""
     return series.length_of_stay(_events(spark, data_dir))

@@ -15,7 +15,7 @@ from affinity.functions.times import (
     hours_between,
     seconds_between,
 )
-from affinity.operators.histogram import rice_histogram
+from affinity.operators.histogram import bin_edges, rice_histogram
 from affinity.operators.ranking import number_rows
 from affinity.plans.joins import skew_join
 
@@ -61,6 +61,12 @@ def item_histogram(events: DataFrame) -> DataFrame:
     return events.groupBy("subject_id", "itemid").agg(F.count("*").alias("n_events"))
 
 
+def item_count_histogram(events: DataFrame) -> DataFrame:
+    """For each patient, how many items were charted between ``lo`` and ``hi`` times."""
+    bins = rice_histogram(item_histogram(events), "n_events", ["subject_id"])
+    return bins.select("subject_id", "bin", *bin_edges(), F.col("n").alias("n_items"))
+
+
 def length_of_stay(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The first and last time of every stay, and the hours between them as ``los``."""
     stays = in_stays(events).groupBy(*per, "hadm_id")
@@ -76,17 +82,12 @@ def los_histogram(events: DataFrame, per: Sequence[str] = ("subject_id",)) -> Da
     """
     seconds = seconds_between(F.col("first_time"), F.col("last_time"))
     bins = rice_histogram(length_of_stay(events, per).withColumn("seconds", seconds), "seconds", per)
-
-    def edge(number: Column) -> Column:
-        return (F.col("low") + number * (F.col("high") - F.col("low")) / F.col("bins")) / SECONDS_PER_HOUR
-
-    lo, hi = edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi")
-    return bins.select(*per, "bin", lo, hi, F.col("n").alias("n_stays"))
+    return bins.select(*per, "bin", *bin_edges(unit=SECONDS_PER_HOUR), F.col("n").alias("n_stays"))
 
 
 def item_value_histogram(events: DataFrame) -> DataFrame:
     """A histogram of the finite values of each item."""
-    return rice_histogram(_measured(events), "valuenum", ["itemid"]).select(
+    return rice_histogram(_measured(events), "valuenum", ["itemid"], few_groups=True).select(
         "itemid",
         "bin",
         F.col("low").alias("value_min"),

@@ -104,6 +104,11 @@ FROM chart_events WHERE charttime IS NOT NULL AND isfinite(valuenum)"""
 
 ITEM_HISTOGRAM = "SELECT subject_id, itemid, count(*) AS n_events FROM chart_events GROUP BY ALL"
 
+ITEM_COUNT_HISTOGRAM = f"""
+WITH {_histogram(f'SELECT subject_id AS g, n_events AS v FROM ({ITEM_HISTOGRAM})', 'k * (v - low) // (high - low)')}
+SELECT g AS subject_id, bin, low + bin * (high - low) / k AS lo, low + (bin + 1) * (high - low) / k AS hi, n AS n_items
+FROM histogram"""
+
 LENGTH_OF_STAY = """
 SELECT hadm_id, min(charttime) AS first_time, max(charttime) AS last_time,
        date_diff('second', first_time, last_time) / 3600 AS los

@@ -22,6 +22,7 @@ from affinity.session import build_session
 from affinity.sources.tables import write_csv, write_json_lines, write_parquet
 from affinity.stays import queries as stay_queries
 from affinity.stays import workflow
+from affinity.streaming import launch
 from affinity.streaming import queries as stream_queries
 
 JOBS: dict[str, Callable] = {
@@ -36,6 +37,8 @@ JOBS: dict[str, Callable] = {
     "stays_train": workflow.train,
     "stays_predict": workflow.predict,
     "stays_run_all": workflow.run_all,
+    "run_stream": launch.run_stream,
+    "run_scoring_stream": launch.run_scoring_stream,
 }
 """Jobs that take files and folders of any name."""
 

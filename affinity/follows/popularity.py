@@ -32,6 +32,12 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     return judged.where("mutual").select("u1", "u2")
 
 
+def one_way_follows(edges: DataFrame) -> DataFrame:
+    """The distinct edges that are not followed back."""
+    distinct = edges.select("user_id", "follows_id").distinct()
+    return distinct.subtract(distinct.select("follows_id", "user_id"))
+
+
 def influence(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """The PageRank ``score`` of every account. Following oneself counts for nothing."""
     return pagerank(_graph(edges), damping, iterations).toDF("user_id", "score")

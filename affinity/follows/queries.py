@@ -34,6 +34,11 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.mutual_follows(_edges(spark, data_dir))
 
 
+def one_way_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follows that are not returned: the accounts that each account could follow back."""
+    return popularity.one_way_follows(_edges(spark, data_dir))
+
+
 def follow_influence_rank(
     spark: SparkSession, data_dir: str, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:

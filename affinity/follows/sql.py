@@ -25,6 +25,8 @@ MUTUAL_FOLLOWS = """
 SELECT user_id AS u1, follows_id AS u2 FROM follow_edges WHERE user_id < follows_id
 INTERSECT SELECT follows_id, user_id FROM follow_edges"""
 
+ONE_WAY_FOLLOWS = "SELECT user_id, follows_id FROM follow_edges EXCEPT SELECT follows_id, user_id FROM follow_edges"
+
 SIMILAR_BY_FOLLOWED = f"WITH {_BY_FOLLOWED} SELECT a AS u1, b AS u2, ji FROM pairs WHERE a < b"
 
 SIMILAR_BY_FOLLOWERS = f"WITH {_BY_FOLLOWERS} SELECT a AS u1, b AS u2, ji FROM pairs WHERE a < b"

@@ -21,22 +21,21 @@ def _spelled(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text)
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes, or null if the quoting is broken."""
+    """The unquoted fields of a line, or null if its quoting is broken. A line without quotes needs no pattern."""
     well_quoted = _spelled(line, f"{_FIELD}(?:,{_FIELD})*+")
     fields = F.regexp_extract_all(F.concat(well_quoted, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`split_fields`. An empty field, quoted or not, is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def as_text(text: Column) -> Column:
-    """The text as it is."""
-    return text
+    """The text as it is, or null if it is empty."""
+    return F.when(text != "", text)
 
 
 def as_code(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from affinity.plans.joins import with_summary
+from affinity.plans.staging import stage
 
 
 def rice_bins(n_values: Column) -> Column:
@@ -15,17 +16,24 @@ def rice_bins(n_values: Column) -> Column:
     return nearest + (nearest * nearest * nearest < 8 * n_values).cast("bigint")
 
 
-def rice_histogram(rows: DataFrame, value: str, per: Sequence[str] = ()) -> DataFrame:
+def rice_histogram(rows: DataFrame, value: str, per: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """One histogram of finite values per group: ``(*per, bin, low, high, bins, n)``, empty bins included.
 
     ``low`` and ``high`` are the group's extremes and ``bins`` its number of bins, which is 1 if all values
     are equal. Integers are binned exactly, other numbers in double precision.
+
+    With ``few_groups`` the shapes of the histograms are staged first. Spark then knows in advance that they can be
+    broadcast, and does not shuffle the values.
     """
     values = rows.select(*per, F.col(value).alias("value"))
+    for key in per:
+        values = values.where(F.col(key).isNotNull())
     bins = F.when(F.min("value") == F.max("value"), 1).otherwise(rice_bins(F.count("*"))).cast("int")
     shapes = values.groupBy(*per).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), bins.alias("bins")
     )
+    if few_groups:
+        shapes = stage(shapes)
 
     stretched, span = (F.col("value") - F.col("low")) * F.col("bins"), F.col("high") - F.col("low")
     exact = isinstance(values.schema["value"].dataType, IntegralType)
@@ -34,6 +42,15 @@ def rice_histogram(rows: DataFrame, value: str, per: Sequence[str] = ()) -> Data
 
     shape = [*per, "low", "high", "bins"]
     filled = with_summary(values, shapes, per).select(*shape, own_bin.alias("bin"), F.lit(1).alias("n"))
-    every_bin = F.explode(F.when(F.col("bins") > 0, F.sequence(F.lit(0), F.col("bins") - 1)))
-    empty = shapes.select(*shape, every_bin.alias("bin"), F.lit(0).alias("n"))
+    every_bin = F.explode_outer(F.when(F.col("bins") > 0, F.sequence(F.lit(0), F.col("bins") - 1)))
+    empty = shapes.select(*shape, every_bin.alias("bin"), F.lit(0).alias("n")).where(F.col("bin").isNotNull())
     return filled.unionByName(empty).groupBy(*per, "bin", "low", "high", "bins").agg(F.sum("n").alias("n"))
+
+
+def bin_edges(unit: float = 1) -> list[Column]:
+    """``lo`` and ``hi`` of a row of :func:`rice_histogram`, in multiples of ``unit``."""
+
+    def edge(number: Column) -> Column:
+        return (F.col("low") + number * (F.col("high") - F.col("low")) / F.col("bins")) / unit
+
+    return [edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi")]

@@ -25,7 +25,9 @@ Keys are replaced by small integers in the same order, on a common scale if both
 ship_with_tasks(__name__)
 
 
-def multiply(lists: pa.Table, left: Sequence[str], right: Sequence[str], sums: Sums, pick: Shortlist) -> pa.Table:
+def multiply(
+    lists: pa.Table, left: Sequence[str], right: Sequence[str], sums: Sums, pick: Shortlist
+) -> Iterator[pa.RecordBatch]:
     """The product of a table whose rows each hold one term's left and right entries as aligned lists.
 
     ``left`` and ``right`` name each side's key, followed by its traits.
@@ -38,7 +40,6 @@ def multiply(lists: pa.Table, left: Sequence[str], right: Sequence[str], sums: S
     right_slots, right_entry = _slots(values[right[0]])
     lengths = (pc.list_value_length(lists[side[0]]).to_numpy().astype(np.intp) for side in (left, right))
 
-    kept = []
     for entries, fan_out, partners in _matches(left_slots, *lengths):
         first, width = left_slots[entries[0]], len(right_entry)
         cells = np.repeat((left_slots[entries] - first) * width, fan_out) + right_slots[partners]
@@ -52,8 +53,7 @@ def multiply(lists: pa.Table, left: Sequence[str], right: Sequence[str], sums: S
         origins = dict.fromkeys(left, left_entry[rows + first]) | dict.fromkeys(right, right_entry[columns])
         picked = pick({name: values[name][origin] for name, origin in origins.items()} | totals)
         sides = {name: flat[name].take(origin[picked]) for name, origin in origins.items()}
-        kept.append(pa.table(sides | {name: total[picked] for name, total in totals.items()}))
-    return pa.concat_tables(kept).combine_chunks()
+        yield pa.record_batch(sides | {name: total[picked] for name, total in totals.items()})
 
 
 def _ordinals(left: pa.Array, right: pa.Array) -> list[np.ndarray]:

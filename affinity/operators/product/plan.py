@@ -6,15 +6,16 @@ block of left keys, or a shard of right keys, so it sees its pairs whole and pas
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.product.kernel import Shortlist, Sums, multiply
 from affinity.plans.joins import TILE_SIDE, JoinSize, keep_keys, measure_join, skew_join, tiled_join
-from affinity.plans.parallel import group_into_tasks
+from affinity.plans.parallel import group_evenly
 from affinity.plans.staging import stage
 
 PACK_ABOVE = 1_000_000
@@ -94,10 +95,13 @@ class _Product:
 
         packed = [*self._packed_columns(0), *self._packed_columns(1)]
         arguments = (self.left.columns, self.right.columns, self.sums, self.shortlist)
-        lists = lists.select(*packed, (F.col("part_0") * shards + F.col("part_1")).alias("task"))
+
+        def multiply_share(share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from multiply(pa.Table.from_batches(share).select(packed), *arguments)
+
         schema = self._add_up(self.left.rows.join(self.right.rows, self.on)).schema
-        tasks = group_into_tasks(lists, F.col("task"), blocks * shards)
-        return tasks.applyInArrow(lambda share: multiply(share.select(packed), *arguments), schema)
+        shares = group_evenly(lists.drop(*self.on), F.col("part_0") * shards + F.col("part_1"), blocks * shards)
+        return shares.applyInArrow(multiply_share, schema)
 
     def split_by_weight(self) -> tuple["_Product", "_Product | None"]:
         """The product of the left keys with few matches, and that of the others if there are any."""

@@ -39,10 +39,15 @@ def tfidf(occurrences: DataFrame, term: str, document: str, corpus: DataFrame |
 
 def tfidf_of_counts(counts: DataFrame, term: str, document: str, corpus: DataFrame | None = None) -> DataFrame:
     """As :func:`tfidf`, from a stored table of :func:`count_terms`."""
+    counts = counts.where(F.col(term).isNotNull() & F.col(document).isNotNull())
     peaks = counts.groupBy(document).agg(F.max("f").alias("f_max"))
     vocabulary = counts.groupBy(term).agg(F.count("*").alias("n"))
-    documents = (counts if corpus is None else corpus).select(document).distinct()
-    return weigh_terms(skew_join(counts, peaks, document), vocabulary, row_count(documents), term, document)
+    if corpus is None:
+        # Counting the peaks, rather than the distinct documents, lets Spark use their shuffle twice.
+        n_documents = peaks.agg(F.count("f_max")).scalar()
+    else:
+        n_documents = row_count(corpus.select(document).distinct())
+    return weigh_terms(skew_join(counts, peaks, document), vocabulary, n_documents, term, document)
 
 
 def weigh_terms(

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.plans.parallel import MAX_TASKS
+
 TILE_SIDE = 1_000
 """A key with more rows than this on either side of a many-to-many join is cut into tiles."""
 
@@ -14,7 +16,6 @@ MAX_TILED_KEYS = 20_000
 """Bounds the broadcast list of tiled keys. Any other key makes under 1/20,000 of the join's output."""
 
 ROWS_PER_TASK = 4_000_000
-MAX_TASKS = 200_000
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""Keeping all cores busy: small inputs are spread out, and independent actions run side by side."""
+"""Keeping all cores busy: spreading small inputs, dealing out groups, and running actions side by side."""
 
 import sys
 from collections.abc import Callable, Iterable
@@ -13,6 +13,8 @@ from affinity.files import file_size
 
 SPLIT_BYTES = 128 * 2**20
 MAX_CONCURRENT_ACTIONS = 8
+SHARES_PER_TASK = 4
+MAX_TASKS = 200_000
 
 Result = TypeVar("Result")
 
@@ -37,10 +39,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
-def group_into_tasks(rows: DataFrame, task: Column, tasks: int) -> GroupedData:
-    """Group rows by a ``task`` number from 0 to ``tasks - 1``, with exactly one Spark task per group."""
-    numbered = rows.withColumn("task", task).withColumn("task", F.col("task").cast("int"))
-    return numbered.repartitionById(tasks, "task").groupBy("task")
+def group_evenly(rows: DataFrame, share: Column, shares: int) -> GroupedData:
+    """Group rows by a ``share`` number from 0 to ``shares - 1``, and give every task equally many groups.
+
+    Hashing so few groups would leave some tasks with several and others with none.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shares, max(cores, shares // SHARES_PER_TASK), MAX_TASKS)
+    return rows.withColumn("share", share.cast("int")).repartitionById(tasks, "share").groupBy("share")
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.functions.csv_fields import as_text, split_fields, unquote
+from affinity.functions.csv_fields import as_text, split_fields
 from affinity.operators.ranking import number_rows, number_slices
 from affinity.plans.joins import skew_join
 from affinity.plans.staging import stage
@@ -71,7 +71,7 @@ def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
         *place,
         "raw_line",
         F.array_size("fields").alias("width"),
-        *(unquote(F.get("fields", index)).alias(field.name) for index, field in enumerate(layout)),
+        *(F.get("fields", index).alias(field.name) for index, field in enumerate(layout)),
     )
     typed = texts.withColumns({field.name: field.read(F.col(field.name)) for field in layout})
 

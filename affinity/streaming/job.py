@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from affinity.files import is_file
+from affinity.sources.schemas import SCHEMAS
 
 # State goes to RocksDB, which spills to disk and uploads only its changes, unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -95,7 +96,8 @@ class StreamJob(ABC):
         with _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived, stop, and return the result."""
-        self.start(stream).awaitTermination()
+    def follow(self, path: str, interval: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+        """Run on the Parquet files at a path until the stream stops, and return the result."""
+        stream = read_stream(self.spark, path, SCHEMAS[self.source_table], files_per_batch)
+        self.start(stream, interval).awaitTermination()
         return self.read()

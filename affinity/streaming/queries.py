@@ -6,18 +6,17 @@ Given the same ``work_dir`` again, a job resumes and takes in only the files tha
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.plans.staging import scratch_folder
-from affinity.sources.schemas import SCHEMAS
 from affinity.sources.tables import table_path
 from affinity.stays.queries import los_train
 from affinity.stays.workflow import model_folder
 from affinity.streaming.catalog import MovieSimilarity, TagIndex
 from affinity.streaming.charts import ChartIngest, DailyStatus, StayLengths
-from affinity.streaming.job import StreamJob, read_stream
+from affinity.streaming.job import StreamJob
 from affinity.streaming.scoring import RequestScoring
 
 
 def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(read_stream(job.spark, table_path(data_dir, job.source_table), SCHEMAS[job.source_table]))
+    return job.follow(table_path(data_dir, job.source_table))
 
 
 def stream_chart_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from affinity.files import finished_subfolders
 BATCHES_PER_FOLD = 16
 
 _PREFIX = "batches-"
+_MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def summing_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -76,7 +77,7 @@ class MergedTable:
 
     def _write(self, run: tuple[int, int], rows: DataFrame) -> None:
         merged = self.merge(rows) if self.merge else rows
-        merged.write.mode("overwrite").format(self.file_format).save(self._path(run))
+        merged.write.save(self._path(run), self.file_format, "overwrite", **_MARK_COMMITS)
 
     def _scan(self, runs: list[tuple[int, int]]) -> DataFrame:
         return self.spark.read.schema(self.schema).format(self.file_format).load([self._path(run) for run in runs])

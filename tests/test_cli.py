@@ -24,6 +24,13 @@ def test_a_job_prints_its_result(small_dir, tmp_path, capsys):
     assert capsys.readouterr().out == (tmp_path / "item_count.txt").read_text() == f"{n_items}\n"
 
 
+def test_a_stream_runs_until_it_has_caught_up(spark, small_dir, tmp_path):
+    inbox = f"{small_dir}/chart_events.parquet"
+    cli.main(["run_stream", "daily_status", inbox, str(tmp_path / "work"), "--save-to", str(tmp_path)])
+    saved = spark.read.parquet(str(tmp_path / "run_stream"))
+    assert_same_rows(saved, sql_rows(small_dir, STATEMENTS["stream_daily_status"]))
+
+
 @pytest.mark.parametrize(
     ("arguments", "name", "value"),
     [

@@ -24,7 +24,7 @@ def check(spark, function, cases, kind="string"):
 
 
 def fields_of(line):
-    return F.transform(csv_fields.split_fields(line), csv_fields.unquote)
+    return F.transform(csv_fields.split_fields(line), csv_fields.as_text)
 
 
 def test_tags_are_cut_at_runs_of_separators(spark):

@@ -5,7 +5,6 @@ import math
 import pytest
 
 from affinity.charts.sql import LOADED_LINES
-from affinity.sources.schemas import SCHEMAS
 from affinity.sources.tables import read_table
 from affinity.stays import queries as stay_queries
 from affinity.stays.model import StayModel
@@ -16,7 +15,6 @@ from affinity.stays.sql import VALIDATE_FEATURES
 from affinity.streaming import queries, sql, tables
 from affinity.streaming.catalog import MovieSimilarity, TagIndex
 from affinity.streaming.charts import ChartIngest, DailyStatus, StayLengths
-from affinity.streaming.job import read_stream
 from affinity.streaming.scoring import RequestScoring
 from affinity.streaming.tables import MergedTable, summing_by
 from tests import awkward_data
@@ -30,13 +28,12 @@ def run_with_a_crash(spark, make_job, table, folder):
     """
     rows, inbox = awkward_data.tables()[table], folder / "inbox"
     inbox.mkdir()
-    stream = read_stream(spark, str(inbox), SCHEMAS[table], files_per_batch=1)
 
     def deliver(part):
         awkward_data.write_table(inbox / f"{part}.parquet", table, rows[part::4])
 
     deliver(0)
-    early = make_job().catch_up(stream).collect()
+    early = make_job().follow(str(inbox)).collect()
 
     deliver(1)
     doomed = make_job()
@@ -48,12 +45,12 @@ def run_with_a_crash(spark, make_job, table, folder):
 
     doomed.merge_batch = store_and_die
     with pytest.raises(Exception, match="lost the machine"):
-        doomed.catch_up(stream)
+        doomed.follow(str(inbox))
 
     deliver(2)
     deliver(3)
     job = make_job()
-    job.catch_up(stream)
+    job.follow(str(inbox), files_per_batch=1)
     return job, early
 
 
