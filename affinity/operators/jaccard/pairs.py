@@ -28,7 +28,8 @@ def neighbours(sets: DataFrame, sources: DataFrame | None = None) -> DataFrame:
 
 def _overlaps(left: DataFrame, right: DataFrame, wanted: Callable) -> DataFrame:
     pairs = shared_members(left, right, lambda pairs: wanted(pairs["a"], pairs["b"]))
-    return pairs.where(wanted(F.col("a"), F.col("b"))).select("a", "b", *jaccard_columns(F.col("matches"), both_sizes()))
+    index = jaccard_columns(F.col("matches"), both_sizes())
+    return pairs.where(wanted(F.col("a"), F.col("b"))).select("a", "b", *index)
 
 
 def full_matrix(sets: DataFrame, n_largest: int) -> DataFrame:

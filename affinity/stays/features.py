@@ -39,8 +39,8 @@ def stay_records(events: DataFrame) -> DataFrame:
     Events are first reduced per stay and item, so a record gathers one entry per item however long the stay
     is. Each entry also has the sum and count of its finite values, from which the item means follow.
     """
-    has_cgid = F.col("cgid").isNotNull().alias("has_cgid")
-    readings = each_once(events, "hadm_id", "itemid", "charttime", finite(F.col("valuenum")).alias("valuenum"), has_cgid)
+    value, has_cgid = finite(F.col("valuenum")).alias("valuenum"), F.col("cgid").isNotNull().alias("has_cgid")
+    readings = each_once(events, "hadm_id", "itemid", "charttime", value, has_cgid)
     cells = readings.groupBy("hadm_id", "itemid").agg(
         earliest_reading()["valuenum"].alias("valuenum"),
         F.sum("valuenum").alias("value_sum"),

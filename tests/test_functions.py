@@ -68,11 +68,13 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_only_the_documented_spellings_are_values(spark):
-    check(spark, csv_fields.as_id, {"007": 7, "9" * 18: 10**18 - 1, **dict.fromkeys(["9" * 19, "-1", " 1", "1\n", "１"])})
+    ids = {"007": 7, "9" * 18: 10**18 - 1}
+    check(spark, csv_fields.as_id, ids | dict.fromkeys(["9" * 19, "-1", " 1", "1\n", "１"]))
     numbers = {"4": 4.0, "-0.5": -0.5, ".5": 0.5, "3.": 3.0, "1e2": 100.0}
     check(spark, csv_fields.as_number, numbers | dict.fromkeys(["NaN", "Infinity", ".", "1e", "1d", "0x1p3", " 1"]))
-    impossible = ["2023-02-29 00:00:00", "2023-01-01 24:00:00", "2023-01-01 00:00:60", "2023-1-1 00:00:00", "2023-01-01"]
-    check(spark, csv_fields.as_time, {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30), **dict.fromkeys(impossible)})
+    impossible = ["2023-02-29 00:00:00", "2023-01-01 24:00:00", "2023-01-01 00:00:60"]
+    check(spark, csv_fields.as_time, dict.fromkeys([*impossible, "2023-1-1 00:00:00", "2023-01-01"]))
+    check(spark, csv_fields.as_time, {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30)})
 
 
 def test_halves_round_away_from_zero(spark):

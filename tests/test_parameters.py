@@ -43,4 +43,5 @@ def test_one_search_text(spark, awkward_dir):
 
 def test_top_rated_without_a_limit(spark, medium_dir):
     unlimited = STATEMENTS["top_rated_movies"].replace("QUALIFY rank <= 20", "").replace("num > 20", "num > 3")
-    assert_same_rows(QUERIES["top_rated_movies"](spark, medium_dir, more_than=3, k=None), sql_rows(medium_dir, unlimited))
+    ranked = QUERIES["top_rated_movies"](spark, medium_dir, more_than=3, k=None)
+    assert_same_rows(ranked, sql_rows(medium_dir, unlimited))
