@@ -80,7 +80,7 @@ class DailyStatus(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         day, status = F.col("charttime").cast("date").alias("chart_date"), measurement_status().alias("status")
         timed = stream.where(F.col("charttime").isNotNull())
-        return first_arrivals(timed.select("row_id", day, "itemid", status), "row_id")
+        return first_arrivals(timed.select("row_id", day, "itemid", status), "row_id", "itemid", "status")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         ones = ((F.col("status") == status).cast("bigint").alias(name) for name, status in self.COUNTS.items())

@@ -33,16 +33,17 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Each row once, in the batch in which its key first arrives. Rows with the same key must be copies.
 
     ``dropDuplicates`` would shuffle every copy to the task that owns the key. An aggregate combines copies
     before the shuffle, and a key is new while the first and the last batch that saw it are the same. There is
     no watermark, since no delay is too long: the state keeps one entry per key, so select few columns first.
+    Text columns are cheaper as part of the key, since Spark must otherwise sort the batch.
     """
-    values = (F.first(column).alias(column) for column in stream.drop(key).columns)
+    values = (F.first(column).alias(column) for column in stream.drop(*key).columns)
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(*values, is_new)
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(*values, is_new)
     return seen.where("is_new").drop("is_new")
 
 

@@ -1,5 +1,6 @@
 """The session and the data folders that the tests share."""
 
+import contextlib
 import os
 
 import pytest
@@ -23,7 +24,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving and a half-hour offset shows up any time that gets shifted.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just like those of a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
