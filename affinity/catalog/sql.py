@@ -60,7 +60,7 @@ CATALOG_LOAD = f"""
 WITH {split_lines('catalog_lines')},
 kinds AS (
     SELECT *, regexp_extract(file_name, '(movies|ratings|tags)[.]csv$', 1) AS kind FROM lines WHERE line_no <> 1),
-judged AS (
+checked AS (
     SELECT line_id, kind, coalesce({id_in('f[1]')} IS NOT NULL AND CASE kind
                WHEN 'movies' THEN len(f) = 2 AND f[2] IS NOT NULL
                WHEN 'ratings' THEN len(f) = 3 AND {id_in('f[2]')} IS NOT NULL
@@ -74,7 +74,7 @@ SELECT line_id, kind, accepted,
        CASE WHEN kind = 'ratings' THEN {number_in('g[3]')} END AS rating,
        CASE WHEN kind = 'tags' THEN g[3] END AS tag,
        {id_in('g[4]')} AS tagged_at
-FROM judged"""
+FROM checked"""
 
 CATALOG_EXPORT = """
 SELECT 'movies' AS kind, NULL::BIGINT AS user_id, movie_id, nullif(title, '') AS title,

@@ -41,7 +41,7 @@ _HOUR_COUNTS = f"[{', '.join(f'count(*) FILTER (hour(charttime) = {hour})' for h
 
 STATUS = "CASE WHEN error_flag = '1' THEN 'Error' WHEN warning_flag = '1' THEN 'Warning' ELSE 'Normal' END"
 
-_JUDGED_LINES = f"""{split_lines('chart_lines')},
+_CHECKED_LINES = f"""{split_lines('chart_lines')},
 typed AS (
     SELECT line_id, file_name, {id_in('f[1]')} AS row_id, {id_in('f[2]')} AS subject_id,
            {id_in('f[3]')} AS hadm_id, {id_in('f[4]')} AS icustay_id, f[5] AS itemid,
@@ -53,22 +53,22 @@ typed AS (
                 WHEN row_id IS NULL OR subject_id IS NULL OR {id_in('f[5]')} IS NULL THEN 'id'
                 WHEN charttime IS NULL THEN 'time' END AS flaw
     FROM lines),
-judged AS (
+checked AS (
     SELECT * EXCLUDE (flaw),
            coalesce(flaw, if(line_id = min(line_id) OVER (PARTITION BY row_id, flaw), 'loaded', 'repeat')) AS fate
     FROM typed)"""
 
-LOADED_LINES = f"WITH {_JUDGED_LINES} SELECT * EXCLUDE (file_name, fate) FROM judged WHERE fate = 'loaded'"
+LOADED_LINES = f"WITH {_CHECKED_LINES} SELECT * EXCLUDE (file_name, fate) FROM checked WHERE fate = 'loaded'"
 
 CHART_LOG_INGEST = f"SELECT * EXCLUDE (line_id) FROM ({LOADED_LINES})"
 
 CHART_LOG_AUDIT = f"""
-WITH {_JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (fate = 'header') AS n_header,
        count(*) FILTER (fate = 'shape') AS n_bad_shape, count(*) FILTER (fate = 'id') AS n_bad_id,
        count(*) FILTER (fate = 'time') AS n_bad_time, count(*) FILTER (fate = 'repeat') AS n_repeat,
        count(*) FILTER (fate = 'loaded') AS n_loaded
-FROM judged GROUP BY file_name"""
+FROM checked GROUP BY file_name"""
 
 FIRST_WINDOW_EVENTS = f"""
 SELECT row_id, subject_id, hadm_id, itemid, charttime, valuenum, cgid IS NOT NULL AS has_cgid

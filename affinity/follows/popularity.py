@@ -28,8 +28,8 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     pairs = edges.groupBy(
         F.least("user_id", "follows_id").alias("u1"), F.greatest("user_id", "follows_id").alias("u2")
     )
-    judged = pairs.agg((F.bool_or(upward) & F.bool_or(~upward)).alias("mutual"))
-    return judged.where("mutual").select("u1", "u2")
+    marked = pairs.agg((F.bool_or(upward) & F.bool_or(~upward)).alias("mutual"))
+    return marked.where("mutual").select("u1", "u2")
 
 
 def one_way_follows(edges: DataFrame) -> DataFrame:

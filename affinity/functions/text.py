@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # The white space and punctuation that separate the tokens of a free-text tag.
 TAG_SEPARATORS = " \t\n*+&/%-$#')([],.!?;:\""
 
-# A release year in round brackets, or else a single space.
+# A release year in parentheses, or else a single space.
 TITLE_SEPARATOR_PATTERN = r" \([0-9]{4}\)| "
 
 

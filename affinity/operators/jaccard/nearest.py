@@ -68,8 +68,8 @@ def nearest_with_news(members: DataFrame, k: int, sources: DataFrame | None = No
         return _closest(pairs.where(has_news), k).drop("b_offers")
 
     # A partner without news ranks in a group of its own, so the same pass also keeps all of those.
-    judged = stage(_closest(pairs.withColumn("spent", F.when(~has_news, F.col("b"))), k, ["spent"]))
-    found, spent = judged.where(has_news).drop("spent", "b_offers"), judged.where(~has_news).select("a", "b")
+    ranked = stage(_closest(pairs.withColumn("spent", F.when(~has_news, F.col("b"))), k, ["spent"]))
+    found, spent = ranked.where(has_news).drop("spent", "b_offers"), ranked.where(~has_news).select("a", "b")
 
     barred = spent.groupBy(F.col("a").alias("entity")).agg(F.count("*").alias("barred"))
     askers = _with_floor(keep_keys(profiles, "entity", sources), found, k)

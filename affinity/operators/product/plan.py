@@ -2,12 +2,13 @@
 
 As a join and an aggregate, a product shuffles one row per match, and there are tens to thousands of matches
 per input row. Here the entries of a term travel as packed lists, once per task that needs them. A task owns a
-block of left keys, or a shard of right keys, so it sees its pairs whole and passes on only those of interest.
+block of left keys and a shard of right keys, so it sees its pairs whole and passes on only those of interest.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,12 @@ PACK_ABOVE = 1_000_000
 """With fewer matches than this, the plain join is done before Python workers have started."""
 
 ENTRIES_PER_TASK = 2_000_000
-"""Bounds what a task holds of either side."""
+"""What a task is meant to hold of either side."""
 
 MATCHES_PER_TASK = 100_000_000
 
-HEAVY_KEY_MATCHES = 200_000
-"""When both sides are large, a left key with more matches than this is spread over the cluster."""
+HEAVY_ENTRIES = 200_000
+"""A left key that would bring more entries than this into its task goes through the tiled join instead."""
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,27 @@ class Side:
         return [self.key, *self.traits]
 
 
+class Layout(NamedTuple):
+    """One task for every block of left keys and shard of right keys."""
+
+    blocks: int
+    shards: int
+
+
+def choose_layout(size: JoinSize, cores: int) -> Layout:
+    """The layout that moves less data while every task stays within ``ENTRIES_PER_TASK``.
+
+    A grid copies each side once per part of the other, which suits a dense product. A sparse one is cut into
+    blocks alone, so many that the lists which a block fetches fit a task; it moves at most one entry per match.
+    """
+    blocks, shards = (math.ceil(rows / ENTRIES_PER_TASK) for rows in (size.left_rows, size.right_rows))
+    if min(blocks, shards) > 1 and 4 * (size.left_rows * shards + size.right_rows * blocks) > size.pairs:
+        return Layout(max(blocks, cores, math.ceil(size.pairs / ENTRIES_PER_TASK)), 1)
+    finer = math.ceil(max(cores, size.pairs / MATCHES_PER_TASK) / (blocks * shards))
+    few_left = size.left_rows * cores <= size.right_rows
+    return Layout(blocks, shards * finer) if few_left else Layout(blocks * finer, shards)
+
+
 def sparse_product(
     left: Side, right: Side, on: list[str], shortlist: Shortlist, sums: Sums | None = None, size: JoinSize | None = None
 ) -> DataFrame:
@@ -58,18 +80,11 @@ def sparse_product(
     if size.pairs <= PACK_ABOVE:
         return product.by_join(size)
 
-    cores = left.rows.sparkSession.sparkContext.defaultParallelism
-    by_rows = max(size.left_rows, size.right_rows) / ENTRIES_PER_TASK
-    tasks = math.ceil(max(cores, by_rows, size.pairs / MATCHES_PER_TASK))
-    if size.left_rows <= min(ENTRIES_PER_TASK, size.right_rows / cores):
-        return product.by_lists(size, blocks=1, shards=tasks)
-    if size.right_rows <= ENTRIES_PER_TASK:
-        return product.by_lists(size, blocks=tasks, shards=1)
-
-    # Neither side fits a task, so blocks are sized by their matches, and no single key may outweigh a block.
-    light, heavy = product.split_by_weight()
-    blocks = max(tasks, math.ceil(size.pairs / ENTRIES_PER_TASK))
-    pairs = light.by_lists(size, blocks, shards=1)
+    layout = choose_layout(size, left.rows.sparkSession.sparkContext.defaultParallelism)
+    if min(size.left_rows, size.right_rows) <= ENTRIES_PER_TASK:
+        return product.by_lists(size, layout)
+    light, heavy = product.split_off_heavy_keys(by_matches=layout.shards == 1)
+    pairs = light.by_lists(size, layout)
     return pairs if heavy is None else pairs.union(heavy.by_join())
 
 
@@ -82,42 +97,57 @@ class _Product:
     shortlist: Shortlist
 
     def by_join(self, size: JoinSize | None = None) -> DataFrame:
+        """One row per match, which spreads any key and any term over the cluster."""
         return self._add_up(tiled_join(self.left.rows, self.right.rows, self.on, size))
 
-    def by_lists(self, size: JoinSize, blocks: int, shards: int) -> DataFrame:
-        left, right = self.left.rows, self.right.rows
-        if blocks * shards <= TILE_SIDE and max(size.widest_left, size.widest_right) <= HEAVY_KEY_MATCHES:
+    def by_lists(self, size: JoinSize, layout: Layout) -> DataFrame:
+        """One row per term and task, with that term's entries of the task's block and shard."""
+        shares = layout.blocks * layout.shards
+        left_weights, right_weights = (sorted({pair[at] for pair in self.sums.values()} - {None}) for at in (0, 1))
+        left_columns, right_columns = self.left.columns + left_weights, self.right.columns + right_weights
+
+        def packed(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return (
+                _pack(left, self.on, left_columns, "block", layout.blocks),
+                _pack(right, self.on, right_columns, "shard", layout.shards),
+            )
+
+        if shares <= TILE_SIDE and max(size.widest_left, size.widest_right) <= HEAVY_ENTRIES:
             # No term is hot, so one shuffle by term serves both the packing and the join.
-            left, right = (rows.repartition(blocks * shards, *self.on) for rows in (left, right))
-            lists = self._pack(left, 0, blocks).join(self._pack(right, 1, shards).hint("merge"), self.on)
+            left, right = packed(*(side.rows.repartition(shares, *self.on) for side in (self.left, self.right)))
+            lists = left.join(right.hint("merge"), self.on)
         else:
-            lists = tiled_join(stage(self._pack(left, 0, blocks)), stage(self._pack(right, 1, shards)), self.on)
+            lists = tiled_join(*map(stage, packed(self.left.rows, self.right.rows)), self.on)
 
-        packed = [*self._packed_columns(0), *self._packed_columns(1)]
         arguments = (self.left.columns, self.right.columns, self.sums, self.shortlist)
 
         def multiply_share(share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from multiply(pa.Table.from_batches(share).select(packed), *arguments)
+            yield from multiply(pa.Table.from_batches(share).select(left_columns + right_columns), *arguments)
 
         schema = self._add_up(self.left.rows.join(self.right.rows, self.on)).schema
-        shares = group_evenly(lists.drop(*self.on), F.col("part_0") * shards + F.col("part_1"), blocks * shards)
-        return shares.applyInArrow(multiply_share, schema)
-
-    def split_by_weight(self) -> tuple["_Product", "_Product | None"]:
-        """The product of the left keys with few matches, and that of the others if there are any."""
-        left, key = self.left.rows, self.left.key
-        lengths = stage(self.right.rows.groupBy(*self.on).agg(F.count("*").alias("length")))
-        weights = skew_join(left, lengths, self.on).groupBy(key).agg(F.sum("length").alias("length"))
-        heavy_keys = stage(weights.where(F.col("length") > HEAVY_KEY_MATCHES).select(key))
+        grouped = group_evenly(lists.drop(*self.on), F.col("block") * layout.shards + F.col("shard"), shares)
+        return grouped.applyInArrow(multiply_share, schema)
+
+    def split_off_heavy_keys(self, by_matches: bool) -> tuple[Self, Self | None]:
+        """The product of the left keys that fit a task, and that of the others if there are any.
+
+        A key weighs as much as its own rows or, where no shard bounds the lists that it fetches, as its matches.
+        """
+        left, right, key = self.left.rows, self.right.rows, self.left.key
+        weighed = left.withColumn("entries", F.lit(1))
+        if by_matches:
+            lengths = stage(right.groupBy(*self.on).agg(F.count("*").alias("entries")))
+            weighed = skew_join(left, lengths, self.on)
+            right = skew_join(right, lengths.where(F.col("entries") > HEAVY_ENTRIES), self.on, "left_anti")
+        weights = weighed.groupBy(key).agg(F.sum("entries").alias("entries"))
+        heavy_keys = stage(weights.where(F.col("entries") > HEAVY_ENTRIES).select(key))
         if heavy_keys.isEmpty():
             return self, None
-        long_terms = lengths.where(F.col("length") > HEAVY_KEY_MATCHES)
-        light = replace(
-            self,
-            left=replace(self.left, rows=skew_join(left, heavy_keys, key, "left_anti")),
-            right=replace(self.right, rows=skew_join(self.right.rows, long_terms, self.on, "left_anti")),
-        )
-        return light, replace(self, left=replace(self.left, rows=stage(keep_keys(left, key, heavy_keys))))
+        light = self._with_rows(skew_join(left, heavy_keys, key, "left_anti"), right)
+        return light, self._with_rows(stage(keep_keys(left, key, heavy_keys)), self.right.rows)
+
+    def _with_rows(self, left: DataFrame, right: DataFrame) -> Self:
+        return replace(self, left=replace(self.left, rows=left), right=replace(self.right, rows=right))
 
     def _add_up(self, matches: DataFrame) -> DataFrame:
         def term(factors: tuple[str | None, ...]) -> Column:
@@ -126,13 +156,9 @@ class _Product:
         totals = (F.sum(term(factors)).alias(name) for name, factors in self.sums.items())
         return matches.groupBy(*self.left.columns, *self.right.columns).agg(F.count("*").alias("matches"), *totals)
 
-    def _packed_columns(self, which: int) -> list[str]:
-        weights = (factors[which] for factors in self.sums.values() if factors[which])
-        return list(dict.fromkeys([*(self.left, self.right)[which].columns, *weights]))
 
-    def _pack(self, rows: DataFrame, which: int, parts: int) -> DataFrame:
-        """One row per term and part of the keys, with a list for each column."""
-        columns = self._packed_columns(which)
-        part = F.pmod(F.xxhash64(columns[0]), F.lit(parts)).alias(f"part_{which}")
-        entries = rows.groupBy(*self.on, part).agg(F.collect_list(F.struct(*columns)).alias("entries"))
-        return entries.withColumns({column: F.col("entries")[column] for column in columns}).drop("entries")
+def _pack(rows: DataFrame, on: list[str], columns: list[str], part: str, parts: int) -> DataFrame:
+    """One row per term and ``part`` of the keys, with an aligned list for each column. The key comes first."""
+    per_part = rows.groupBy(*on, F.pmod(F.xxhash64(columns[0]), F.lit(parts)).alias(part))
+    entries = per_part.agg(F.collect_list(F.struct(*columns)).alias("entries"))
+    return entries.withColumns({column: F.col("entries")[column] for column in columns}).drop("entries")

@@ -23,8 +23,11 @@ from affinity.plans.joins import measure_join, skew_join, tiled_join
 from affinity.plans.parallel import ship_with_tasks
 from affinity.plans.staging import stage
 
-PRUNE_ABOVE = 1_500
-"""Pruning pays once the full product has this many rows per row of the index and the queries."""
+PRUNE_ABOVE = 100
+"""Pruning pays once the full product has this many matches per row of the index and the queries."""
+
+OVERHEAD_ROWS = 15_000_000
+"""The fixed cost of the further stages, counted as rows."""
 
 HEAD_PER_RESULT = 4
 SKIPPED_SHARE_OF_FLOOR = 0.8
@@ -41,7 +44,7 @@ def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: Data
     """
     full_index, full_queries = with_vetoes(index, queries, excluded)
     size = measure_join(full_queries, full_index, term_columns(full_index))
-    if size.pairs <= PRUNE_ABOVE * (size.left_rows + size.right_rows):
+    if size.pairs <= PRUNE_ABOVE * (size.left_rows + size.right_rows + OVERHEAD_ROWS):
         return best_matches(full_index, full_queries, k, size)
 
     heads = stage(top_k(index, [F.desc("score"), "target"], HEAD_PER_RESULT * k, per=["term"]).drop("rank"))

@@ -79,8 +79,8 @@ def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     for field in layout:
         if field.rejects_as:
             outcome = outcome.when(F.col(field.name).isNull(), field.rejects_as)
-    judged = typed.withColumn("outcome", outcome.otherwise(GOOD)).drop("width")
-    return judged.withColumn("raw_line", F.when(F.col("outcome") != GOOD, F.col("raw_line")))
+    checked = typed.withColumn("outcome", outcome.otherwise(GOOD)).drop("width")
+    return checked.withColumn("raw_line", F.when(F.col("outcome") != GOOD, F.col("raw_line")))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to judge the length-of-stay model: a baseline, cross-validation, an early forecast and feature weights."""
+"""Ways to assess the length-of-stay model: a baseline, cross-validation, an early forecast and feature weights."""
 
 from functools import partial, reduce
 

@@ -9,15 +9,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from affinity.operators.product import kernel, plan
-from affinity.operators.product.plan import Side, sparse_product
+from affinity.operators.product.plan import Layout, Side, choose_layout, sparse_product
+from affinity.plans.joins import JoinSize
 from tests.helpers import assert_same_rows, frame
 
 LAYOUTS = {
     "plain join": ({}, 300),
     "blocks of left keys": ({"PACK_ABOVE": 0}, 300),
     "shards of right keys": ({"PACK_ABOVE": 0}, 10),
-    "both sides large": ({"PACK_ABOVE": 0, "ENTRIES_PER_TASK": 900}, 100),
-    "hot key and hot term": ({"PACK_ABOVE": 0, "ENTRIES_PER_TASK": 900, "HEAVY_KEY_MATCHES": 60}, 100),
+    "fetching blocks": ({"PACK_ABOVE": 0, "ENTRIES_PER_TASK": 400}, 100),
+    "fetching blocks, hot key and term": ({"PACK_ABOVE": 0, "ENTRIES_PER_TASK": 400, "HEAVY_ENTRIES": 60}, 100),
+    "grid, hot key and term": (
+        {"PACK_ABOVE": 0, "ENTRIES_PER_TASK": 400, "HEAVY_ENTRIES": 60, "choose_layout": lambda *_: Layout(2, 3)},
+        100,
+    ),
 }
 
 
@@ -55,6 +60,21 @@ def test_sums_per_pair(spark, monkeypatch, layout):
     assert_same_rows(found, [(*pair, n, products[pair], plain[pair]) for pair, n in counts.items()])
 
 
+@given(st.integers(1, 10**12), st.integers(1, 10**12), st.integers(1, 10**4))
+def test_a_layout_bounds_what_a_task_holds(left_rows, right_rows, matches_per_row):
+    size = JoinSize(left_rows, right_rows, left_rows * min(matches_per_row, right_rows), 1, 1)
+    blocks, shards = choose_layout(size, cores=8)
+    assert blocks * shards >= 8
+    assert left_rows / blocks <= plan.ENTRIES_PER_TASK
+    assert min(right_rows, size.pairs / blocks) / shards <= plan.ENTRIES_PER_TASK
+
+
+def test_a_dense_product_moves_far_less_than_its_matches():
+    size = JoinSize(4_000_000, 13_000_000, 2e10, 50_000, 50_000)
+    blocks, shards = choose_layout(size, cores=8)
+    assert size.left_rows * shards + size.right_rows * blocks < size.pairs / 20
+
+
 SCORES = st.sampled_from([-1.0, 0.0, 0.25, 1 / 3, 1 / 3 + 1e-12, 1.0, 4e12])
 
 
