@@ -106,6 +106,12 @@ def similar_tags(spark: SparkSession, data_dir: str, min_movies: int = 0) -> Dat
     return pairs.withColumnsRenamed({"a": "t1", "b": "t2"})
 
 
+def tag_neighbours(spark: SparkSession, data_dir: str, token: str | None = None, k: int = 10) -> DataFrame:
+    """For one tag token or all, the tokens that were put on the most similar sets of movies."""
+    nearest = nearest_sets(similarity.tokens_by_movies(_tags(spark, data_dir)), k, one_key(spark, token))
+    return nearest.select("a", "rank", "b", "ji").toDF("token", "rank", "neighbour", "ji")
+
+
 def recommend_tags(spark: SparkSession, data_dir: str, movie_id: int | None = None, k: int = 5) -> DataFrame:
     """For one tagged movie or all, new tokens that are similar to those it has."""
     return recommend.new_tags(_tags(spark, data_dir), movie_id, k)

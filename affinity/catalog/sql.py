@@ -102,6 +102,11 @@ SEARCH_TITLES_AND_TAGS = f"WITH {_ALL_WORDS}, {_scores('words', 'word', 'words')
 
 SIMILAR_TAGS = f"WITH {_TAG_PAIRS} SELECT a AS t1, b AS t2, i, u, ji FROM pairs WHERE a < b"
 
+TAG_NEIGHBOURS = f"""
+WITH {_TAG_PAIRS}
+SELECT a AS token, row_number() OVER (PARTITION BY a ORDER BY ji DESC, b)::INT AS rank, b AS neighbour, ji
+FROM pairs QUALIFY rank <= 10"""
+
 RECOMMEND_TAGS = f"""
 WITH {_TAG_PAIRS},
 own AS (SELECT movie_id, token, count(DISTINCT user_id) AS weight FROM tokens GROUP BY ALL),

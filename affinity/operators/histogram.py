@@ -29,9 +29,7 @@ def rice_histogram(rows: DataFrame, value: str, per: Sequence[str] = (), few_gro
     for key in per:
         values = values.where(F.col(key).isNotNull())
     bins = F.when(F.min("value") == F.max("value"), 1).otherwise(rice_bins(F.count("*"))).cast("int")
-    shapes = values.groupBy(*per).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), bins.alias("bins")
-    )
+    shapes = values.groupBy(*per).agg(F.min("value").alias("low"), F.max("value").alias("high"), bins.alias("bins"))
     if few_groups:
         shapes = stage(shapes)
 

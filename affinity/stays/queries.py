@@ -55,7 +55,7 @@ def los_preprocess(
     """Write the scaled train and eval sets, and return them with one row per stay and feature."""
     work_dir = work_dir or scratch_folder(spark)
     sets = workflow.preprocess(spark, _events(spark, data_dir), work_dir, eval_percent)
-    features = by_feature(workflow.read_feature_names(spark, work_dir), scaled="scaled")
+    features = by_feature(workflow.describe_sets(spark, work_dir)["features"], scaled="scaled")
     return sets.select("hadm_id", features, LABEL, "split")
 
 

@@ -5,6 +5,7 @@ Given the same ``work_dir`` again, a job resumes and takes in only the files tha
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affinity.files import exists
 from affinity.plans.staging import scratch_folder
 from affinity.sources.tables import table_path
 from affinity.stays.queries import los_train
@@ -48,9 +49,10 @@ def stream_similar_movies(spark: SparkSession, data_dir: str, work_dir: str | No
 def stream_score(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score requests as they arrive. Without ``model_dir``, a model is first trained on the event table."""
+    """Score requests as they arrive. Without ``model_dir``, the first run trains a model on the event table."""
     work_dir = work_dir or scratch_folder(spark)
     if model_dir is None:
-        los_train(spark, data_dir, f"{work_dir}/training")
         model_dir = model_folder(f"{work_dir}/training")
+        if not exists(spark, f"{model_dir}/model.json"):
+            los_train(spark, data_dir, f"{work_dir}/training")
     return _catch_up(RequestScoring(spark, work_dir, model_dir), data_dir)

@@ -59,6 +59,12 @@ class MergedTable:
         runs = self._cover(0, self.last_batch() if through is None else through)
         return self.merge(self._scan(runs)) if self.merge and len(runs) > 1 else self._scan(runs)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a new reader nor a replay of the latest batch will need."""
+        latest = self.last_batch()
+        needed = {*self._cover(0, latest), *self._cover(0, latest - 1)}
+        return [self._path(run) for run in sorted(self._runs()) if run[1] < latest and run not in needed]
+
     def _runs(self) -> list[tuple[int, int]]:
         names = (name.removeprefix(_PREFIX).split("-") for name in finished_subfolders(self.spark, self.folder))
         return [(int(first), int(last)) for first, last in names]

@@ -1,6 +1,7 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -104,3 +105,17 @@ def components(nodes, edges):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def side_by_side(check, cases):
+    """Run a check on all cases at once. Tiny Spark jobs leave most cores idle when they run one at a time."""
+
+    def run(case):
+        try:
+            check(case)
+        except Exception as error:
+            error.add_note(f"in case {case}")
+            raise
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run, cases))

@@ -12,7 +12,7 @@ from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
 from affinity.operators.jaccard.pairs import full_matrix, neighbours, overlapping_pairs, score_pairs
 from affinity.operators.jaccard.sets import sized_sets
 from affinity.operators.jaccard.strong import strong_links, strong_pairs
-from tests.helpers import assert_same_rows, components, frame, sql_rows
+from tests.helpers import assert_same_rows, components, frame, side_by_side, sql_rows
 
 HUB_SETTINGS = {"no hubs": (1000, 1000), "some hubs": (12, 1000), "more hubs than fit": (4, 3), "all hubs": (0, 1000)}
 
@@ -64,37 +64,48 @@ def test_overlapping_and_given_pairs(spark):
     assert_same_rows(scored, [pair for pair in expected if pair[:2] in given])
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.6])
-def test_strong_pairs(spark, any_hubs, threshold):
+def test_strong_pairs_and_the_links_that_stand_for_them(spark, any_hubs):
     sets = random_sets(2)
-    expected = [pair for pair in all_overlaps(sets) if pair[0] < pair[1] and pair[4] >= threshold]
-    assert_same_rows(strong_pairs(as_table(spark, sets), threshold), expected)
+    table, pairs = as_table(spark, sets), all_overlaps(sets)
 
+    def check(case):
+        operator, threshold = case
+        expected = [pair for pair in pairs if pair[0] < pair[1] and pair[4] >= threshold]
+        found = operator(table, threshold).collect()
+        if operator is strong_pairs:
+            assert_same_rows(found, expected)
+        else:
+            assert components(sets, found) == components(sets, [pair[:2] for pair in expected])
 
-def test_strong_links_connect_what_strong_pairs_connect(spark, any_hubs):
-    sets = random_sets(3)
-    expected = components(sets, [pair[:2] for pair in all_overlaps(sets) if pair[4] >= 0.7])
-    assert components(sets, strong_links(as_table(spark, sets), 0.7).collect()) == expected
+    side_by_side(check, [(strong_pairs, 0.2), (strong_pairs, 0.6), (strong_links, 0.7)])
 
 
 def test_nearest_sets(spark, any_hubs):
     sets = random_sets(4)
     table, pairs = as_table(spark, sets), all_overlaps(sets)
-    assert_same_rows(nearest_sets(table, 3), closest(pairs, 3))
-    restricted = nearest_sets(table, 2, sources=spark.range(60), targets=spark.range(0, 90, 2))
-    assert_same_rows(restricted, closest([pair for pair in pairs if pair[0] < 60 and pair[1] % 2 == 0], 2))
 
+    def check(restricted):
+        sides = (spark.range(60), spark.range(0, 90, 2)) if restricted else ()
+        allowed = [pair for pair in pairs if not restricted or (pair[0] < 60 and pair[1] % 2 == 0)]
+        assert_same_rows(nearest_sets(table, 3, *sides), closest(allowed, 3))
+
+    side_by_side(check, [False, True])
+
+
+def test_nearest_sets_that_offer_something_new(spark, any_hubs):
+    held = random_sets(5, 200)
+
+    def check(k):
+        draw = random.Random(k)
+        offered = {entity: {member for member in members if draw.random() < 0.8} for entity, members in held.items()}
+        seen = {entity: held[entity] | set(draw.sample(range(60), draw.choice([0, 0, 2, 55]))) for entity in held}
+        rows = [(e, member, member in held[e], member in offered[e]) for e in seen for member in seen[e]]
+        members = frame(spark, rows, "entity bigint, member bigint, held boolean, offered boolean")
 
-@pytest.mark.parametrize("k", [1, 4])
-def test_nearest_sets_that_offer_something_new(spark, any_hubs, k):
-    held, draw = random_sets(5, 200), random.Random(k)
-    offered = {entity: {member for member in members if draw.random() < 0.8} for entity, members in held.items()}
-    seen = {entity: held[entity] | set(draw.sample(range(60), draw.choice([0, 0, 2, 55]))) for entity in held}
-    rows = [(e, member, member in held[e], member in offered[e]) for e in seen for member in seen[e]]
-    members = frame(spark, rows, "entity bigint, member bigint, held boolean, offered boolean")
+        news = [(a, b, *rest, len(offered[b] & seen[a])) for a, b, *rest in all_overlaps(held) if offered[b] - seen[a]]
+        assert_same_rows(nearest_with_news(members, k), closest(news, k))
 
-    with_news = [(a, b, *rest, len(offered[b] & seen[a])) for a, b, *rest in all_overlaps(held) if offered[b] - seen[a]]
-    assert_same_rows(nearest_with_news(members, k), closest(with_news, k))
+    side_by_side(check, [1, 4])
 
 
 def test_a_member_of_every_set_does_not_make_all_pairs(spark):

@@ -11,7 +11,7 @@ from affinity.documents import sql as document_sql
 from affinity.follows import sql as follow_sql
 from affinity.stays import sql as stay_sql
 from affinity.streaming import sql as stream_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, side_by_side
 
 STATEMENTS = {
     name.lower(): statement
@@ -34,6 +34,7 @@ SPLITTING_QUERIES = [
     "similar_users_strong",
     "stream_similar_movies",
     "tag_counts",
+    "tag_neighbours",
     "user_neighbours",
     "values_per_time",
 ]
@@ -60,12 +61,15 @@ def test_query_returns_what_its_statement_does(comparisons, name, folder):
     comparisons[name, folder].result()
 
 
-@pytest.mark.parametrize("name", SPLITTING_QUERIES)
 @pytest.mark.usefixtures("cluster_like", "packed_products")
-def test_the_paths_for_large_data_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+def test_the_paths_for_large_data_give_the_same_rows(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("affinity.plans.joins.TILE_SIDE", 25)
     monkeypatch.setattr("affinity.operators.jaccard.hubs.HUB_HOLDERS", 9)
     monkeypatch.setattr("affinity.operators.jaccard.hubs.MAX_HUBS", 15)
     monkeypatch.setattr("affinity.operators.search.pruning.PRUNE_ABOVE", 0)
     monkeypatch.setattr("affinity.follows.recommend.FIRST_DEPTH", 2)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+    side_by_side(check, SPLITTING_QUERIES)

@@ -18,7 +18,7 @@ from affinity.stays.model import StayModel
 from affinity.stays.regressors import neural
 from affinity.stays.validation import InvalidRecordError, require_complete
 from tests import awkward_data
-from tests.helpers import assert_same_rows, error_ratio, frame, sql_rows
+from tests.helpers import assert_same_rows, error_ratio, frame, side_by_side, sql_rows
 
 LEARNING_QUERIES = [
     queries.los_train,
@@ -192,16 +192,25 @@ def test_feature_weights_solve_the_ridge_equations(spark, request, folder):
     assert {weights[name] for name in scaled if scaled[name].nunique() == 1} == {0.0}
 
 
-@pytest.mark.parametrize("query", [*LEARNING_QUERIES, queries.los_preprocess, queries.los_feature_weights])
-def test_no_stays_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_stays_give_no_rows(spark, empty_dir):
+    def check(query):
+        assert query(spark, empty_dir).collect() == []
 
+    side_by_side(check, [*LEARNING_QUERIES, queries.los_preprocess, queries.los_feature_weights])
 
-@pytest.mark.parametrize("query", LEARNING_QUERIES)
-def test_awkward_stays_get_finite_predictions(spark, awkward_dir, query):
-    rows = query(spark, awkward_dir).collect()
-    assert rows
-    assert all(math.isfinite(row.predictions[0] if "predictions" in row else row.prediction) for row in rows)
+
+def test_awkward_stays_get_finite_predictions(spark, awkward_dir):
+    def check(query):
+        rows = query(spark, awkward_dir).collect()
+        assert rows
+        assert all(math.isfinite(row.predictions[0] if "predictions" in row else row.prediction) for row in rows)
+
+    side_by_side(check, LEARNING_QUERIES)
+
+
+def test_prediction_uses_the_window_of_the_training(spark, small_dir, tmp_path):
+    rows = workflow.run_all(spark, f"{small_dir}/chart_events.parquet", str(tmp_path), window_hours=6).collect()
+    assert 4 < max(row.value for row in rows) < 7
 
 
 def test_a_single_stay(spark, tmp_path):

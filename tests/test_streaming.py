@@ -120,3 +120,6 @@ def test_folding_batches_changes_no_version_of_a_table(spark, tmp_path, monkeypa
     assert [table.read(batch_id).first().n for batch_id in range(5)] == [1, 11, 111, 1111, 11111]
     assert table.last_batch() == 4
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    assert [path[-10:] for path in table.superseded()] == [
+        f"{first}-{last:08d}" for first, last in [(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)]
+    ]
