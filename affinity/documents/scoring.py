@@ -50,6 +50,7 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 
 def document_tfidf(documents: DataFrame) -> DataFrame:
     """``(word, doc_id, tf, idf, tf_idf)`` for every word of every document."""
-    counts, holders = word_counts(documents), vocabulary(documents).select("word", "n")
-    scores = weigh_terms(counts, holders, corpus_size(documents), "word", "doc_id")
+    # The vocabulary is a small fraction of the counts, so hashing its partitions beats sorting theirs.
+    holders = vocabulary(documents).select("word", "n").hint("shuffle_hash")
+    scores = weigh_terms(word_counts(documents), holders, corpus_size(documents), "word", "doc_id")
     return scores.select("word", "doc_id", "tf", "idf", "tf_idf")

@@ -37,8 +37,9 @@ def best_document_per_word(documents: DataFrame) -> DataFrame:
 
 def rank_documents(documents: DataFrame, words: Sequence[str], k: int | None = None) -> DataFrame:
     """Rank the documents that hold one of the words by their summed TF-IDF: the first ``k``, or all."""
-    may_hold = documents.where(contains_any(F.col("text"), words))
-    index, terms = _index_for(term_list(documents.sparkSession, words), may_hold, documents)
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    holders = documents.where(contains_any(padded, (f" {word} " for word in words)))
+    index, terms = _index_for(term_list(documents.sparkSession, words), holders, documents)
     scores = all_matches(index, terms).select(F.col("target").alias("doc_id"), "score")
     ranked = number_rows(scores, [score_key("score").desc(), "doc_id"], name="rank")
     return (ranked if k is None else ranked.where(F.col("rank") <= k)).select("doc_id", "rank", "score")

@@ -19,8 +19,8 @@ from affinity.plans.joins import TILE_SIDE, JoinSize, keep_keys, measure_join, s
 from affinity.plans.parallel import group_evenly
 from affinity.plans.staging import stage
 
-PACK_ABOVE = 1_000_000
-"""With fewer matches than this, the plain join is done before Python workers have started."""
+PACK_ABOVE = 4_000_000
+"""With fewer matches than this, the plain join is as fast and needs no Python workers."""
 
 ENTRIES_PER_TASK = 2_000_000
 """What a task is meant to hold of either side."""

@@ -23,7 +23,8 @@ _STATE_DEFAULTS = {
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would skip a file that was last modified a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):

@@ -24,7 +24,9 @@ class RequestScoring(StreamJob):
         self.invalid = MergedTable(spark, f"{folder}/invalid", "request_id bigint, missing array<string>")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(score_requests(stream, self.model), "request_id")
+        # Scoring a request costs far more than moving it, and a batch is often a single file.
+        dealt = stream.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return first_arrivals(score_requests(dealt, self.model), "request_id")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         scored, is_valid = self.journal.add(batch_id, batch), F.array_size("missing") == 0

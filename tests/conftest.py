@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
+        # A join that the optimizer turns into a cross join fails the test.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving and a half-hour offset shows up any time that gets shifted.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,6 +1,7 @@
 """Streams give the batch result however they are cut, stopped or replayed."""
 
 import math
+import os
 
 import pytest
 
@@ -20,6 +21,8 @@ from affinity.streaming.tables import MergedTable, summing_by
 from tests import awkward_data
 from tests.helpers import assert_same_rows, connect, error_ratio, frame, sql_rows
 
+LONG_AGO = 1_000_000_000
+
 
 def run_with_a_crash(spark, make_job, table, folder):
     """Deliver a table in four files. The job dies just after storing the second, and a new one takes over.
@@ -49,6 +52,7 @@ def run_with_a_crash(spark, make_job, table, folder):
 
     deliver(2)
     deliver(3)
+    os.utime(inbox / "3.parquet", (LONG_AGO, LONG_AGO))
     job = make_job()
     job.follow(str(inbox), files_per_batch=1)
     return job, early
