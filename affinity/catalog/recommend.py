@@ -80,9 +80,7 @@ def by_similar_users(ratings: DataFrame, tags: DataFrame, user_id: int | None =
         "ji",
         F.explode(F.sequence(F.lit(1), F.col("known") + 1)).alias("place"),
     )
-    offers = seen.where(F.col("rating").isNotNull()).select(
-        F.col("user_id").alias("similar_id"), "movie_id", "rating"
-    )
+    offers = seen.where(F.col("rating").isNotNull()).select(F.col("user_id").alias("similar_id"), "movie_id", "rating")
     if user_id is not None:
         offers = keep_keys(offers, "similar_id", nearest.select("b"))
     favourites = number_rows(offers, [F.desc("rating"), "movie_id"], per=["similar_id"], name="place")
@@ -106,8 +104,8 @@ def from_liked_movies(
     sets = movies_by_likers(ratings, min_likers)
     liked = keep_key(sets, "member", user_id).select("member", "entity", F.lit(1)).toDF("query", "term", "weight")
     similar = keep_keys(_similarity_index(sets, liked, user_id is None), "target", movies.select("movie_id"))
-    seen = ratings.select("user_id", "movie_id").union(tags.select("user_id", "movie_id"))
-    seen = keep_key(seen, "user_id", user_id).toDF("query", "target")
+    seen = keep_key(seen_movies(ratings, tags), "user_id", user_id).select("user_id", "movie_id")
+    seen = stage(seen.toDF("query", "target"))
 
     best = leading_matches(stage(similar), liked, k, seen).toDF("user_id", "movie_id", "sum_ji", "rank")
     return skew_join(best, movies, "movie_id").select("user_id", "rank", "movie_id", "title", "sum_ji")

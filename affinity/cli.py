@@ -6,6 +6,7 @@ command's arguments, and its docstring the help.
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from typing import Any, get_args, get_origin
 
@@ -63,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             if parameter.kind is parameter.POSITIONAL_OR_KEYWORD:
                 _add_parameter(command, parameter)
+            elif parameter.kind is parameter.VAR_KEYWORD:
+                command.add_argument("--options", type=json.loads, default={}, help='as JSON, such as {"steps": 500}')
         command.add_argument("--save-to", metavar="DIR", help=f"write the result to DIR/{name} instead of showing it")
         command.add_argument("--save-as", choices=WRITERS, default="parquet")
     return parser
@@ -90,6 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and save or show what it returns."""
     arguments = vars(build_parser().parse_args(argv))
     name, folder, write = arguments.pop("command"), arguments.pop("save_to"), WRITERS[arguments.pop("save_as")]
+    arguments |= arguments.pop("options", {})
     _deliver((JOBS | QUERIES)[name](build_session(), **arguments), folder and f"{folder}/{name}", write)
 
 

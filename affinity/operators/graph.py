@@ -92,17 +92,19 @@ def hops_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     many levels. ``edges`` should be staged.
     """
     reached = GrowingTable(edges.sparkSession)
+
+    def unsettled(rows: DataFrame, column: str) -> DataFrame:
+        return skew_join(rows, reached.read().select(F.col("node").alias(column)), column, "left_anti")
+
     frontier = reached.add(goals.toDF("node").withColumn("hops", F.lit(0)))
     paths, stride, depth = edges.withColumn("length", F.lit(1)), 1, 0
     for step in count(1):
         if frontier.isEmpty():
             return reached.read()
-        unsettled = skew_join(paths, reached.read().select(F.col("node").alias("src")), "src", "left_anti")
         if step % STEPS_PER_SHORTCUT == 0:
-            paths, stride = _with_shortcuts(stage(unsettled), stride, budget=edges.count())
-            unsettled = paths
-        arriving = keep_keys(unsettled, "dst", frontier.select("node")).groupBy(F.col("src").alias("node"))
-        new = reached.add(arriving.agg((depth + F.min("length")).alias("hops")))
+            paths, stride = _with_shortcuts(stage(unsettled(paths, "src")), stride, budget=edges.count())
+        arriving = keep_keys(paths, "dst", frontier.select("node")).groupBy(F.col("src").alias("node"))
+        new = reached.add(unsettled(arriving.agg((depth + F.min("length")).alias("hops")), "node"))
         depth += stride
         frontier = new.where(F.col("hops") == depth)
 

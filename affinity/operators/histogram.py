@@ -40,6 +40,7 @@ def rice_histogram(rows: DataFrame, value: str, per: Sequence[str] = (), few_gro
 
     shape = [*per, "low", "high", "bins"]
     filled = with_summary(values, shapes, per).select(*shape, own_bin.alias("bin"), F.lit(1).alias("n"))
+    # A plain explode would add a filter to this branch, and Spark could no longer share the shapes' shuffle.
     every_bin = F.explode_outer(F.when(F.col("bins") > 0, F.sequence(F.lit(0), F.col("bins") - 1)))
     empty = shapes.select(*shape, every_bin.alias("bin"), F.lit(0).alias("n")).where(F.col("bin").isNotNull())
     return filled.unionByName(empty).groupBy(*per, "bin", "low", "high", "bins").agg(F.sum("n").alias("n"))

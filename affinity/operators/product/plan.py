@@ -33,7 +33,7 @@ HEAVY_ENTRIES = 200_000
 
 @dataclass(frozen=True)
 class Side:
-    """One factor: rows of a ``key`` with a term and any weights. ``traits`` are numbers that describe the key."""
+    """One factor: a row per ``key`` and term, with any weights. ``traits`` are numbers that describe the key."""
 
     rows: DataFrame
     key: str

@@ -35,6 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Quoted fields may span lines, so every file is one task. Deliveries that may hold bad lines go through
     :mod:`affinity.sources.lines` instead.
     """
+    # Left at its default, the last escape setting makes the reader drop NUL characters in quoted text.
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"', mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 

@@ -110,6 +110,7 @@ class StayFeatures:
     def summarize(cls, records: DataFrame) -> Self:
         """Take all that imputation and scaling need from a table of :func:`stay_records`, in one pass."""
         is_stay = F.col("hadm_id").isNotNull()
+        # The caregiver flag goes along as the entry without an item.
         flags = records.select("hadm_id", F.col(CAREGIVER_FLAG).cast("double").alias("valuenum"))
         entries = records.select("hadm_id", F.inline("features")).unionByName(flags, allowMissingColumns=True)
         own, mean = F.when(is_stay, F.col("valuenum")), F.try_divide(F.sum("value_sum"), F.sum("n_values"))

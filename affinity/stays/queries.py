@@ -66,7 +66,7 @@ def apply_saved_scaling(spark: SparkSession, data_dir: str, work_dir: str | None
         spark,
         [
             lambda: scaling.Scaling.fit(extract_features(_events(spark, data_dir))).save(spark, work_dir),
-            lambda: extract_features(ingest_charts(spark, _lines(spark, data_dir), work_dir)),
+            lambda: extract_features(ingest_charts(spark, _lines(spark, data_dir), f"{work_dir}/delivered")),
         ],
     )
     saved = scaling.Scaling.load(spark, work_dir)
@@ -102,7 +102,7 @@ def los_batch_predict(spark: SparkSession, data_dir: str, work_dir: str | None =
         spark,
         [
             lambda: los_train(spark, data_dir, work_dir),
-            lambda: ingest_charts(spark, _lines(spark, data_dir), work_dir),
+            lambda: ingest_charts(spark, _lines(spark, data_dir), f"{work_dir}/delivered"),
         ],
     )
     return workflow.predict(spark, workflow.model_folder(work_dir), delivered, work_dir)

@@ -38,6 +38,7 @@ def test_a_stream_runs_until_it_has_caught_up(spark, small_dir, tmp_path):
         ("ratings_sample data --fraction 0.5", "fraction", 0.5),
         ("most_significant_docs data --words a b", "words", ["a", "b"]),
         ("validate_features data --strict", "strict", True),
+        ('stays_train work --options {"steps":5}', "options", {"steps": 5}),
         ("recommend_by_tag data --tag 1999", "tag", "1999"),
     ],
 )

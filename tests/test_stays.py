@@ -143,7 +143,7 @@ def test_the_whole_job_and_its_stages_run_again(spark, medium_dir, tmp_path):
     assert {f"{row.n_items}\n" for row in rows} == {(tmp_path / "item_count.txt").read_text()}
 
     workflow.train(spark, str(tmp_path))
-    again = workflow.predict(spark, f"{tmp_path}/model", f"{tmp_path}/chart_events.parquet", str(tmp_path))
+    again = workflow.predict(spark, f"{tmp_path}/model", f"{tmp_path}/input/chart_events.parquet", str(tmp_path))
     assert_same_rows(again, [(row.hadm_id, row.value, row.predictions) for row in rows])
 
 
