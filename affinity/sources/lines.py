@@ -45,15 +45,23 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
-    placed = stage(
-        spark.read.text(source, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("value").alias("raw_line"),
-            F.col("_metadata.file_block_start").alias("_slice"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
-    files = number_rows(placed.select("file_name").distinct(), ["file_name"], name="file_no")
+    placed = stage(with_places(located(spark.read.text(source, recursiveFileLookup=True))))
+    return number_lines(placed, number_rows(placed.select("file_name").distinct(), ["file_name"], name="file_no"))
+
+
+def located(text: DataFrame) -> DataFrame:
+    """The lines of a text source, batch or stream, with the file and the split that each came from."""
+    origin = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_slice")
+    return text.select(*origin, F.col("value").alias("raw_line"))
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Note the order in which :func:`located` lines are read. It holds only while their partitions stay the same."""
+    return lines.withColumn("_place", F.monotonically_increasing_id())
+
+
+def number_lines(placed: DataFrame, files: DataFrame) -> DataFrame:
+    """The table of lines, given ``(file_name, file_no)`` in the order of delivery."""
     lines = skew_join(number_slices(placed, ["file_name"], "line_no"), files, "file_name")
     line_id = F.shiftleft("file_no", _LINE_NO_BITS) + F.col("line_no")
     return lines.select(line_id.alias("line_id"), "file_name", "line_no", "raw_line")

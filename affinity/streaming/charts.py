@@ -7,11 +7,23 @@ from affinity.charts.ingest import EVENT_COLUMNS, LAYOUT, first_delivery
 from affinity.charts.series import ERROR, NORMAL, WARNING, measurement_status
 from affinity.charts.windows import in_stays
 from affinity.functions.times import hours_between
-from affinity.sources.lines import QUARANTINE_SCHEMA, good_lines, parse_lines, rejected_lines
+from affinity.operators.ranking import top_k
+from affinity.sources.lines import (
+    QUARANTINE_SCHEMA,
+    good_lines,
+    located,
+    number_lines,
+    parse_lines,
+    rejected_lines,
+    with_places,
+)
 from affinity.sources.schemas import SCHEMAS
-from affinity.streaming.job import StreamJob, first_arrivals, held
+from affinity.streaming.job import StreamJob, first_arrivals, held, read_stream
 from affinity.streaming.tables import MergedTable, summing_by
 
+MAX_FILES_PER_BATCH = 1_000
+"""Further CSV files wait for the next batch."""
+
 
 class ChartIngest(StreamJob):
     """Upserts the events of arriving CSV lines by ``row_id``. The smallest ``line_id`` wins, whenever it comes."""
@@ -35,6 +47,25 @@ class ChartIngest(StreamJob):
         return self.events.read()
 
 
+class ChartFileIngest(ChartIngest):
+    """As :class:`ChartIngest`, straight from CSV files. They count as delivered by batch and then by name."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.files = MergedTable(spark, f"{folder}/files", "file_name string, file_no bigint", DataFrame.distinct)
+
+    def source(self, path: str, files_per_batch: int | None) -> DataFrame:
+        limit = min(files_per_batch or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
+        return located(read_stream(self.spark, path, "value string", limit, format="text", recursiveFileLookup=True))
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = F.lit(self.files.read(batch_id - 1).count()).cast("bigint")
+        with held(with_places(batch)) as placed:
+            names = top_k(placed.select("file_name").distinct(), ["file_name"], MAX_FILES_PER_BATCH)
+            files = self.files.add(batch_id, names.select("file_name", (earlier + F.col("rank")).alias("file_no")))
+            super().merge_batch(number_lines(placed, files), batch_id)
+
+
 class StayLengths(StreamJob):
     """Keeps the first and last time, the length and the number of distinct events of every stay."""
 

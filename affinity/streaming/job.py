@@ -21,8 +21,8 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, as a stream with a declared schema."""
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None, **options) -> DataFrame:
+    """The files that arrive in a folder, or a single file, as a stream with a declared schema."""
     # By default Spark would skip a file that was last modified a week before the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -31,7 +31,7 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
         # The file source takes folders and patterns only, so a file is named by a pattern of one alternative.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.format("parquet").load(path, **options)
 
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
@@ -79,6 +79,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def source(self, path: str, files_per_batch: int | None) -> DataFrame:
+        """The stream of the files that arrive at a path: by default Parquet files of ``source_table``."""
+        return read_stream(self.spark, path, SCHEMAS[self.source_table], files_per_batch)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself and may keep state."""
         return stream
@@ -99,7 +103,6 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def follow(self, path: str, interval: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-        """Run on the Parquet files at a path until the stream stops, and return the result."""
-        stream = read_stream(self.spark, path, SCHEMAS[self.source_table], files_per_batch)
-        self.start(stream, interval).awaitTermination()
+        """Run on the files at a path until the stream stops, and return the result."""
+        self.start(self.source(path, files_per_batch), interval).awaitTermination()
         return self.read()

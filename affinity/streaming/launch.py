@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.streaming.catalog import MovieSimilarity, TagIndex
-from affinity.streaming.charts import ChartIngest, DailyStatus, StayLengths
+from affinity.streaming.charts import ChartFileIngest, ChartIngest, DailyStatus, StayLengths
 from affinity.streaming.job import StreamJob
 from affinity.streaming.scoring import RequestScoring
 
 STREAMS: dict[str, type[StreamJob]] = {
+    "chart_files": ChartFileIngest,
     "chart_ingest": ChartIngest,
     "stay_lengths": StayLengths,
     "daily_status": DailyStatus,
@@ -24,9 +25,10 @@ def run_stream(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run or resume a stream on the Parquet files in a folder: at every interval, or else until caught up.
+    """Run or resume a stream on the files in a folder: at every interval, or else until caught up.
 
-    The name is chart_ingest, stay_lengths, daily_status, tag_index or movie_similarity.
+    chart_files takes CSV files. chart_ingest, stay_lengths, daily_status, tag_index and movie_similarity take
+    Parquet files.
     """
     if name not in STREAMS:
         raise ValueError(f"the stream must be one of {', '.join(STREAMS)}, not {name!r}")

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from affinity.charts.ingest import ingest_charts
 from affinity.charts.sql import LOADED_LINES
 from affinity.sources.tables import read_table
 from affinity.stays import queries as stay_queries
@@ -15,7 +16,7 @@ from affinity.stays.scaling import Scaling
 from affinity.stays.sql import VALIDATE_FEATURES
 from affinity.streaming import queries, sql, tables
 from affinity.streaming.catalog import MovieSimilarity, TagIndex
-from affinity.streaming.charts import ChartIngest, DailyStatus, StayLengths
+from affinity.streaming.charts import ChartFileIngest, ChartIngest, DailyStatus, StayLengths
 from affinity.streaming.scoring import RequestScoring
 from affinity.streaming.tables import MergedTable, summing_by
 from tests import awkward_data
@@ -78,6 +79,23 @@ def test_a_resumed_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path
     assert_same_rows([[row[name] for name in columns] for row in early], sql_rows(first_file, statement))
 
 
+def test_arriving_csv_files_give_the_tables_of_the_batch_ingest(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8000"})
+    lines, inbox = awkward_data.tables()["chart_lines"], tmp_path / "inbox"
+    names = sorted({name for _, name, _, _ in lines})
+    for delivery in (names[:1], names[1:]):
+        for name in delivery:
+            (inbox / name).parent.mkdir(parents=True)
+            (inbox / name).write_text("".join(f"{line}\n" for _, file, _, line in lines if file == name))
+            os.utime(inbox / name, (LONG_AGO, LONG_AGO + names.index(name)))
+        job = ChartFileIngest(spark, str(tmp_path / "job"))
+        job.follow(str(inbox), files_per_batch=2)
+
+    assert job.events.last_batch() == 2
+    assert_same_rows(job.read().drop("line_id"), ingest_charts(spark, str(inbox), str(tmp_path)))
+    assert_same_rows(job.quarantine.read(), spark.read.parquet(str(tmp_path / "chart_quarantine.parquet")))
+
+
 @pytest.mark.parametrize("algorithm", ["linear", "neural"])
 def test_streamed_predictions_equal_batch_predictions(spark, awkward_dir, tmp_path, algorithm):
     stay_queries.los_train(spark, awkward_dir, str(tmp_path), algorithm)
