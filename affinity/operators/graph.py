@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from affinity.plans.joins import keep_keys, measure_join, skew_join, tiled_join
 from affinity.plans.parallel import ship_with_tasks
-from affinity.plans.staging import GrowingTable, stage
+from affinity.plans.staging import GrowingTable, release, stage
 
 STEPS_PER_STAGE = 5
 
@@ -53,7 +53,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> D
     has_hot_node = not links.where(F.col("degree") > HOT_DEGREE).isEmpty()
 
     def advance(walk: DataFrame) -> DataFrame:
-        walk = walk.hint("shuffle_hash")
         sent = skew_join(links, walk, "node") if has_hot_node else links.join(walk, "node")
         arrived = sent.where(F.col("dst").isNotNull()).groupBy(F.col("dst").alias("node"))
         return arrived.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))
@@ -69,7 +68,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> D
     all_walks = reduce(DataFrame.union, walks)
     totals = dict(all_walks.groupBy("step").sum("mass").collect())
     weight = F.lit(_walk_weights(totals, iterations))[F.col("step")]
-    return all_walks.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
+    scores = stage(all_walks.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score")))
+    release(nodes, links, *walks)
+    return scores
 
 
 def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:
@@ -100,9 +101,10 @@ def hops_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     paths, stride, depth = edges.withColumn("length", F.lit(1)), 1, 0
     for step in count(1):
         if frontier.isEmpty():
+            release(paths)
             return reached.read()
         if step % STEPS_PER_SHORTCUT == 0:
-            paths, stride = _with_shortcuts(stage(unsettled(paths, "src")), stride, budget=edges.count())
+            paths, stride = _with_shortcuts(_replace(paths, unsettled(paths, "src")), stride, budget=edges.count())
         arriving = keep_keys(paths, "dst", frontier.select("node")).groupBy(F.col("src").alias("node"))
         new = reached.add(unsettled(arriving.agg((depth + F.min("length")).alias("hops")), "node"))
         depth += stride
@@ -119,10 +121,17 @@ def _with_shortcuts(paths: DataFrame, stride: int, budget: int) -> tuple[DataFra
             break
         joined = tiled_join(first, second, "via", size).withColumn("length", F.col("lead") + F.col("length"))
         both = paths.unionByName(joined.select(*paths.columns))
-        paths, stride = stage(both.groupBy("src", "dst").agg(F.min("length").alias("length"))), 2 * stride
+        paths, stride = _replace(paths, both.groupBy("src", "dst").agg(F.min("length").alias("length"))), 2 * stride
     return paths, stride
 
 
+def _replace(state: DataFrame, successor: DataFrame) -> DataFrame:
+    """Stage the next state of a loop and free the last."""
+    staged = stage(successor)
+    release(state)
+    return staged
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` for undirected edges. A component is named by its smallest node.
 
@@ -135,13 +144,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     for seed in count():
         if edges.isEmpty():
+            release(edges)
             break
         drawn = edges.select("src", "dst", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in _ENDS))
         offers = drawn.mapInArrow(_local_leaders, f"label {node_type}, into {node_type}, draw bigint")
         merges = stage(offers.groupBy("label").agg(F.min_by("into", "draw").alias("into")))
         labels = _relabel(labels, "label", merges)
         merged = _relabel(_relabel(edges, "src", merges), "dst", merges)
-        edges = stage(simple_edges(merged.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)))
+        edges = _replace(edges, simple_edges(merged.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)))
 
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return skew_join(labels, components, "label").drop("label")
@@ -154,18 +164,22 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         codes, draws = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
         draws[codes] = np.concatenate([batch[f"{end}_draw"] for end in _ENDS])
         by_draw = np.argsort(draws)
-        sources, destinations = np.argsort(by_draw)[codes].reshape(2, -1)
-
-        leader = np.arange(len(draws))
-        while (leader[sources] != leader[destinations]).any():
-            pairs = np.sort([leader[sources], leader[destinations]], axis=0)
-            np.minimum.at(leader, pairs[1], pairs[0])
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
+        leader = lowest_connected(*np.argsort(by_draw)[codes].reshape(2, -1), len(draws))
         names = ends.dictionary.take(by_draw)
         yield pa.record_batch({"label": names, "into": names.take(leader), "draw": draws[by_draw][leader]})
 
 
+def lowest_connected(sources: np.ndarray, destinations: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each node from 0 to ``nodes - 1``, the lowest node that the edges connect it to."""
+    leader = np.arange(nodes)
+    while (leader[sources] != leader[destinations]).any():
+        pairs = np.sort([leader[sources], leader[destinations]], axis=0)
+        np.minimum.at(leader, pairs[1], pairs[0])
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     merged = skew_join(rows, merges.withColumnRenamed("label", column), column, "left")
     return merged.withColumn(column, F.coalesce("into", column)).drop("into")

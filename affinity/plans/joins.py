@@ -17,6 +17,9 @@ MAX_TILED_KEYS = 20_000
 
 ROWS_PER_TASK = 4_000_000
 
+MAX_BROADCAST_ROWS = 1_000_000
+"""The most rows of a few numbers each that :func:`sized_join` broadcasts."""
+
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -35,10 +38,24 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", weight: Column | None = None
+) -> DataFrame:
+    """Measure the lookup table and broadcast it if it is small, else shuffle as :func:`skew_join` does.
+
+    Meant for wide rows, which Spark would shuffle before it learns that the other side is small. ``lookup`` is read
+    twice. If its rows hold lists, ``weight`` says how many narrow rows one of them is worth.
+    """
+    size = lookup.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), _as_list(on), how)
+    return skew_join(rows, lookup, on, how)
+
+
 def _like(table: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
     """Give the keys the model's types: equal numbers of different widths have different hashes."""
-    types = {key: model.schema[key].dataType for key in keys}
-    casts = {key: F.col(key).try_cast(kind) for key, kind in types.items() if table.schema[key].dataType != kind}
+    own, wanted = ({key: side.schema[key].dataType.simpleString() for key in keys} for side in (table, model))
+    casts = {key: F.col(key).try_cast(wanted[key]) for key in keys if own[key] != wanted[key]}
     return table.withColumns(casts) if casts else table
 
 

@@ -6,15 +6,17 @@ its real size when it decides on a broadcast.
 """
 
 import tempfile
-import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from affinity.files import make_session_folder
+from affinity.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,17 +30,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/affinity-{uuid.uuid4().hex}"
-    make_session_folder(spark, folder)
-    return folder
+    return OwnFolder(spark, shared_folder(spark)).path
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a table without lineage."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDER_OF[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`stage` returned. Nothing may read them afterwards.
+
+    Any other DataFrame is left alone, even one that is derived from a staged table.
+    """
+    for table in tables:
+        if folder := _FOLDER_OF.pop(table, None):
+            folder.remove()
 
 
 class GrowingTable:

@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from affinity.files import make_session_folder
-from affinity.plans.staging import GrowingTable, shared_folder, stage
+from affinity.files import exists
+from affinity.plans.staging import GrowingTable, release, shared_folder, stage
 from tests.helpers import assert_same_rows
 
 
@@ -26,9 +26,13 @@ def test_only_a_local_session_may_leave_the_shared_folder_unset():
         shared_folder(session_without_shared_folder("yarn"))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_session_folder(spark, str(tmp_path))
+def test_releasing_frees_a_staged_table_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, freed, kept = spark.read.parquet(str(tmp_path / "given")), stage(spark.range(3)), stage(spark.range(3))
+    files = freed.inputFiles()
+    release(given, freed, freed, kept.select("id"))
+    assert not any(exists(spark, file) for file in files)
+    assert given.count() == kept.count() == 3
 
 
 def test_a_growing_table_reads_all_its_parts(spark):
