@@ -1,8 +1,6 @@
 """Hash-joining windows of templates, and checking that the slots of a match are filled consistently."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,8 @@ from affinity.llm.decontamination.templates import NAME, is_slot, template_of, t
 from affinity.plans.joins import sized_join, skew_join
 from affinity.plans.staging import release, stage
 
-_PARTS = ("template", "values")
+MAX_SLOT_SHARE = 2 / 3
+"""A passage with more slots than this would match any list of names or numbers, so it counts only verbatim."""
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchR
         raise ValueError("the shortest item must have between one token and a window of them")
     items = stage(_item_windows(benchmark, rule))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [rule.window]
-    windows = _windows(_canonical(docs.select(row_key().alias("row"), "text")), widths)
+    canonical = _canonical(docs.select(row_key().alias("row"), "text"))
+    windows = _windows(canonical.withColumn("width", F.explode(F.lit(widths))))
     windows = windows.select("row", "key", "start", F.col("values").alias("doc_values"))
     hits = sized_join(windows, items.withColumnRenamed("start", "item_start"), "key", weight=F.col("width") / 2)
     matches = stage(_covered(_passages(hits), rule))
@@ -80,33 +80,28 @@ def _canonical(texts: DataFrame) -> DataFrame:
     return values.withColumn("template", template_of("tokens", "values")).drop("tokens")
 
 
-def _windows(canonical: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for every window of every width: its ``start``, ``width``, hash ``key``, ``template`` and ``values``.
+def _windows(canonical: DataFrame) -> DataFrame:
+    """A row for every window of ``width`` tokens: its ``start`` from 1, ``template``, ``values`` and hash ``key``.
 
-    A window that is mostly slots would match any list of names or numbers, so it is keyed by its values.
+    A window of nothing but slots is keyed by its values.
     """
-
-    def key(width: int) -> Column:
-        template, values = ([F.col(name)[F.col("start") + at] for at in range(width)] for name in _PARTS)
-        slots = reduce(add, (is_slot(part).cast("int") for part in template))
-        return F.when(3 * slots <= 2 * width, F.xxhash64(*template)).otherwise(F.xxhash64(*values))
-
-    sized = canonical.withColumn("width", F.explode(F.lit(widths)))
-    last_start = F.size("template") - F.col("width")
-    placed = sized.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-    keys = F.coalesce(*(F.when(F.col("width") == width, key(width)) for width in widths), F.lit(0))
-    return placed.withColumns({"key": keys} | {name: F.slice(name, F.col("start") + 1, "width") for name in _PARTS})
+    spare = F.size("template") - F.col("width")
+    placed = canonical.withColumn("start", F.explode(F.when(spare >= 0, F.sequence(F.lit(1), spare + 1))))
+    cut = placed.withColumn("template", F.slice("template", "start", "width"))
+    values = F.slice("values", "start", "width")
+    key = F.when(is_slot(F.array_min("template")), F.xxhash64(values)).otherwise(F.xxhash64("template"))
+    return cut.withColumns({"key": key, "values": values})
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The windows of every item. A copy in one case shows no names, so items are also indexed in both cases."""
+    """The windows of every item. Case decides what a name is, so items are also indexed as copies may be cased."""
     spellings = benchmark.select(
         F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
-        F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text"),
+        F.explode(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))).alias("text"),
     )
     items = _canonical(spellings).withColumn("item_tokens", F.size("template"))
-    windows = _windows(items, list(range(rule.min_item_tokens, rule.window + 1)))
-    return windows.where(F.col("width") == F.least("item_tokens", F.lit(rule.window))).distinct()
+    width = F.greatest(F.least("item_tokens", F.lit(rule.window)), F.lit(rule.min_item_tokens))
+    return _windows(items.withColumn("width", width)).distinct()
 
 
 def _passages(hits: DataFrame) -> DataFrame:
@@ -144,7 +139,8 @@ def _consistency(slots: Column) -> Column:
 
 
 def _covered(passages: DataFrame, rule: MatchRule) -> DataFrame:
-    is_consistent = _consistency(F.col("slots")) >= rule.min_consistency
+    is_specific = F.size("slots") <= MAX_SLOT_SHARE * F.size("positions")
+    is_consistent = is_specific & (_consistency(F.col("slots")) >= rule.min_consistency)
     changed = F.size(F.filter("slots", lambda slot: slot["was"] != slot["is"]))
     judged = passages.withColumn("is_consistent", is_consistent).withColumns(
         {

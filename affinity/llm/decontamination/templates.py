@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+NUMBER, NAME, UNIT = 1, 2, 3
+"""The placeholders. Any other element of a template is the hash of a word, made negative."""
 
-# A word, a number with its separators, a single character of a script that has no spaces, or a sign for a unit.
-_TOKEN = r"[\p{L}&&[^぀-ヿ㐀-鿿]][\p{L}\p{M}&&[^぀-ヿ㐀-鿿]]*+"
-_TOKEN += r"|\p{N}++(?:[.,]\p{N}++){0,8}|[\p{L}\p{Sc}%°]"
+# A character of a script without spaces (kana, ideographs), a word, a number with its separators, or a unit sign.
+_TOKEN = r"[\u3040-\u30FF\u3400-\u9FFF]|\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}|[\p{Sc}%°]"
 
 # English numbers in words.
 NUMBER_WORDS = """
@@ -41,20 +41,20 @@ def tokens_of(text: Column | str) -> Column:
 
 
 def template_of(tokens: Column | str, values: Column | str) -> Column:
-    """The template of tokens whose lower-case forms are ``values``: a placeholder for a slot, else that form.
+    """The template of tokens whose lower-case forms are ``values``: a placeholder for a slot, else that form's hash.
 
     A name is a capitalised word. Each token is judged alone, so a passage has one template wherever it is pasted.
     """
 
     def canonical(token: Column, value: Column) -> Column:
-        starts_in_lower_case = F.ascii(token).between(ord("a"), ord("z"))
+        word = F.xxhash64(value).bitwiseOR(-(2**63))
         return (
-            F.when(value.isin(NUMBER_WORDS), NUMBER)
-            .when(value.isin(UNITS), UNIT)
-            .when(starts_in_lower_case, value)
-            .when(token.rlike(r"^\p{N}"), NUMBER)
+            F.when(value.isin(NUMBER_WORDS + UNITS), F.when(value.isin(UNITS), UNIT).otherwise(NUMBER))
+            # Most tokens start with a small ASCII letter, and are spared the patterns.
+            .when(token.between("a", "{"), word)
             .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~value.isin(OPENERS), NAME)
-            .otherwise(value)
+            .when(token.rlike(r"^\p{N}"), NUMBER)
+            .otherwise(word)
         )
 
     return F.zip_with(tokens, values, canonical)
@@ -62,4 +62,4 @@ def template_of(tokens: Column | str, values: Column | str) -> Column:
 
 def is_slot(part: Column) -> Column:
     """Whether an element of a template is a placeholder."""
-    return part.startswith("<")
+    return part > 0
