@@ -81,10 +81,12 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with its ``sequence_id`` and its own ``ids``."""
+    """One row per piece of the sequences, with its ``sequence_id``, its own ``ids`` and their CRC-32."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     first_byte, n_bytes = (F.col(name).cast("int") * ID_BYTES for name in ("offset", "length"))
-    return pieces.withColumn("ids", F.substring("ids", first_byte + 1, n_bytes))
+    return pieces.withColumn("ids", F.substring("ids", first_byte + 1, n_bytes)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def padded_ids(pad_id: int = 0) -> Column:

@@ -1,6 +1,6 @@
 """The operators applied to the tables of a data folder, with their default parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm.corpus import in_fold, read_documents, read_table
@@ -10,6 +10,10 @@ from affinity.llm.lm.scoring import score_texts
 from affinity.llm.near_duplicates.groups import near_duplicate_groups
 from affinity.llm.packing.sequences import pack_documents, pieces_of
 from affinity.llm.quality.classifier import classify_quality
+from affinity.llm.secrets.candidates import CERTAIN_KINDS
+from affinity.llm.secrets.labelling import label_findings
+from affinity.llm.secrets.scanner import fit_scanner, scan_documents
+from affinity.llm.toxicity.classifier import fit_toxicity, score_toxicity
 from affinity.plans.joins import sized_join
 
 CLASSIFIER_TEST_FOLD = 0
@@ -40,6 +44,26 @@ def quality_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), *judged.columns[1:])
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the certain rules find."""
+    docs = read_documents(spark, data_dir)
+    scanned = scan_documents(docs, fit_scanner(label_findings(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under word unigrams and trigrams of four fifths of the corpus."""
     scores = score_texts(read_documents(spark, data_dir), learn=~in_fold(LANGUAGE_MODEL_TEST_FOLD))
@@ -49,8 +73,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
     pieces = pieces_of(pack_documents(read_documents(spark, data_dir), tokenizer_path))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a network that has not seen the labels of the held-out fifth."""
+    held_out = in_fold(CLASSIFIER_TEST_FOLD)
+    model = fit_toxicity(_with_label(spark, data_dir, "toxic").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = score_toxicity(read_documents(spark, data_dir), model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
