@@ -97,5 +97,4 @@ def _batches(rows: pd.DataFrame, by_fold: list[np.ndarray]) -> Iterator[Batch]:
     for fold, of_fold in shuffled.groupby("fold"):
         for places in np.array_split(np.arange(len(of_fold)), -(-len(of_fold) // BATCH_SIZE)):
             words, labels = Words.of(pa.array(of_fold.text.iloc[places])), of_fold.label.iloc[places].to_numpy("f4")
-            shares = np.full(len(places), 1 / len(places), np.float32)
-            yield Batch(words, words.evidence(by_fold[fold]), words.windows()[0], labels, shares)
+            yield Batch(words, words.evidence(by_fold[fold]), words.windows()[0], labels)

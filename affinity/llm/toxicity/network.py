@@ -17,7 +17,7 @@ EMBEDDING_ROWS, EMBEDDING, EVIDENCE = 2**15, 4, 3
 INPUTS, HIDDEN, ATTENTION = 2 * EMBEDDING + EVIDENCE, 12, 8
 
 EVIDENCE_SCALE = 4.0
-EMBEDDING_SCALE = 0.1
+EMBEDDING_SCALE = 0.3
 """Embeddings learn this much more slowly than the rest, or they would memorise rare words."""
 
 WINDOWS_PER_PASS = 256
@@ -25,13 +25,12 @@ STEPS, BATCH_SIZE, LEARNING_RATE = 160, 48, 0.02
 
 
 class Batch(NamedTuple):
-    """Training windows with their words, the evidence of each spelling, and a label and a loss weight each."""
+    """Training windows with their words, the evidence of each spelling, and a label each."""
 
     words: Words
     evidence: np.ndarray
     windows: np.ndarray
     labels: np.ndarray
-    shares: np.ndarray
 
 
 def first_weights(random: np.random.Generator) -> Weights:
@@ -123,10 +122,10 @@ def window_logits(weights: Weights, inputs: np.ndarray, windows: np.ndarray) ->
 
 
 def loss_gradient(weights: Weights, batch: Batch) -> Weights:
-    """The gradient of a batch's weighted logistic loss."""
+    """The gradient of a batch's mean logistic loss."""
     words = batch.words
     logits, backward = forward(weights, embed(weights, words, batch.evidence), batch.windows)
-    gradients, d_inputs = backward((sigmoid(logits) - batch.labels) * batch.shares)
+    gradients, d_inputs = backward((sigmoid(logits) - batch.labels) / len(logits))
     d_words, d_spelled = np.split(EMBEDDING_SCALE * d_inputs[:-1, : 2 * EMBEDDING], 2, axis=1)
     d_grams = np.repeat(d_spelled / words.gram_counts[:, None].astype(np.float32), words.gram_counts, axis=0)
     return gradients | {
