@@ -2,11 +2,14 @@
 
 import json
 import os
-from itertools import chain
+import string
+from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from affinity.llm.batches import bounds_of, from_utf8, ranges, text_runs, utf8
@@ -19,6 +22,8 @@ BYTES_PER_CALL = 2**17
 _SPACE = ord(" ")
 # The bytes with which the white space characters beyond ASCII begin in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſα-ωА-я]+$"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,8 +37,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A plain byte-level BPE never merges across the space before a word. Texts are then cut there, and a word that
-    recurs is encoded only once. Any other tokenizer is handed whole texts.
+    A plain byte-level BPE never merges across the space before a word or the punctuation after it. Texts are then cut
+    there, a word that recurs is encoded only once, and a word of just letters goes straight to the tokenizer's model.
+    Any other tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,7 +48,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _bytes_that_start_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._is_plain = _is_plain_byte_level(settings)
+        self._added_bytes = "".join(token["content"] for token in settings["added_tokens"]).encode()
+        self._added_starts = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +59,7 @@ class Encoder:
         if len(self._words) > MAX_REMEMBERED_WORDS or self._words.nbytes > 32 * MAX_REMEMBERED_WORDS:
             self._forget()
         data, text_bounds = utf8(texts)
-        spaces = np.flatnonzero(data[:-1] == _SPACE)
-        cuts = np.sort(np.concatenate([text_bounds, spaces[self._starts_word[data[spaces + 1]]]]))
+        cuts = np.sort(np.concatenate([text_bounds, self._word_bounds(data)])) if self._is_plain else text_bounds
 
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, from_utf8(data, cuts)]).dictionary_encode()
@@ -61,30 +69,56 @@ class Encoder:
         ids = self._ids[ranges(bounds_of(self._lengths)[words], lengths)]
         return ids, np.diff(bounds_of(lengths)[np.searchsorted(cuts, text_bounds)])
 
+    def _word_bounds(self, data: np.ndarray) -> np.ndarray:
+        starts_word = _one_of({*range(_SPACE + 1, 256)} - {*_WIDE_SPACE_LEADS, *self._added_starts})
+        ends_word = _one_of({*string.punctuation.encode(), ord("\n")} - {*self._added_bytes})
+        spaces, marks = np.flatnonzero(data[:-1] == _SPACE), np.flatnonzero(ends_word[data[1:]])
+        after_letter = _one_of({*string.ascii_letters.encode()})[data[marks]]
+        return np.concatenate([spaces[starts_word[data[spaces + 1]]], marks[after_letter] + 1])
+
     def _learn(self, words: pa.Array) -> None:
         ids, lengths = [self._ids], [self._lengths]
         for run in text_runs(words, BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(words[run].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
+            lists = list(self._encode_each(words[run]))
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths.append(np.fromiter(map(len, lists), np.int64))
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
 
+    def _encode_each(self, words: pa.Array) -> Iterator[list[int]]:
+        is_single = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._is_plain
+        others = iter(self._tokenizer.encode_batch_fast(words.filter(~is_single).to_pylist(), add_special_tokens=False))
+        data, bounds = utf8(words)
+        spelled, tokenize = _byte_alphabet()[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        for single, (start, end) in zip(is_single.tolist(), pairwise(bounds.tolist())):
+            yield [token.id for token in tokenize(spelled[start:end])] if single else next(others).ids
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
 
-def _bytes_that_start_words(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut in front of a space that the byte follows."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = (
-        definition["normalizer"] is None
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter = settings["pre_tokenizer"] or {}
+    awkward_tokens = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in text or text.isalpha()
+        for token in settings["added_tokens"]
+        for text in [token["content"]]
+    )
+    return (
+        settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(awkward_tokens)
     )
-    allowed = (np.arange(256) > _SPACE) & is_plain
-    allowed[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
+
+
+def _one_of(values: set[int]) -> np.ndarray:
+    """For each byte, whether it is among the values."""
+    return np.isin(np.arange(256), list(values))
+
+
+def _byte_alphabet() -> np.ndarray:
+    """The character by which byte-level vocabularies spell each byte: itself if visible, else the next from U+0100."""
+    is_visible = _one_of({*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD})
+    return np.where(is_visible, np.arange(256), 255 + np.cumsum(~is_visible)).astype("<u2")
