@@ -12,7 +12,7 @@ COMMON_CONTROLS = ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``turn_start``, the role, ``role_end``, the content and ``turn_end``. The rest stand for attachments."""
+    """A turn is ``turn_start``, the role, ``role_end``, the content and ``turn_end``. The rest are placeholders."""
 
     turn_start: str = "<s>"
     role_end: str = "<|says|>"

@@ -2,7 +2,7 @@
 
 A gear hash rolls over the bytes of a text, and a chunk ends where its top bits are zero. Boundaries thus depend on the
 few bytes before them and not on positions, so an insertion changes only the chunks around it. The test is stricter
-before the target size and laxer after it, which keeps sizes close to the target (normalised chunking; Xia et al., 2016).
+before the target size and laxer after it, which keeps sizes near the target (normalised chunking; Xia et al., 2016).
 """
 
 from collections.abc import Iterator

@@ -29,8 +29,9 @@ def fold_of_text() -> Column:
 
 
 def count_slots(examples: DataFrame) -> np.ndarray:
-    """By fold, label and slot: how many distinct words of the ``(label, text)`` rows fall into it, or have an n-gram
-    that does. Every task adds up its own rows, and the result has a fixed size.
+    """By fold, label and slot: how often a word of the ``(label, text)`` rows, or one of its n-grams, falls into it.
+
+    A word counts once per text. Every task adds up its own rows, and the result has a fixed size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,9 @@ def test_typed_parts_become_ordered_placeholders(spark):
     turns = frame(spark, [(1, 1, "assistant", None), (1, 0, "user", None)], SCHEMAS["conversations"])
     [row] = format_conversations(turns, F.when(F.col("turn") == 0, question).otherwise(answer)).collect()
 
-    assert row.text == "<s>user<|says|>See <\\|image|><|image|><|audio|></s><s>assistant<|says|>Read<|document|>first</s>"
+    assert row.text == (
+        "<s>user<|says|>See <\\|image|><|image|><|audio|></s><s>assistant<|says|>Read<|document|>first</s>"
+    )
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["Read", "first"]
     assert [(found.kind, found.uri, found.tokens) for found in row.attachments] == [
         ("image", "cat.png", 3),

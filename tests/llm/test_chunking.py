@@ -58,7 +58,8 @@ def test_containment_survives_shifts_and_follows_length(spark):
     ]
     pairs = frame(spark, [case[:2] for case in cases], "part string, whole string")
     prints = pairs.select(fingerprint("part").alias("part"), fingerprint("whole").alias("whole"))
-    for row, (part, _, share, tolerance) in zip(prints.select(containment("part", "whole"), as_hex("part")).collect(), cases):
+    rows = prints.select(containment("part", "whole"), as_hex("part")).collect()
+    for row, (part, _, share, tolerance) in zip(rows, cases, strict=True):
         assert row[0] == pytest.approx(share, abs=tolerance)
         assert row[1] == "".join(f"{chunk % 2**64:016x}" for chunk in sorted(set(plain_chunks(part))))
 

@@ -45,8 +45,8 @@ def data_dir(spark, docs, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, docs, data_dir):
     """What each stage makes of the whole corpus, odd rows and clashing columns included."""
-    found = {}
-    side_by_side(lambda stage: found.update({stage[0]: stage[1](spark, docs, data_dir).collect()}), corpus_pipeline.STAGES)
+    stages, found = dict(corpus_pipeline.STAGES), {}
+    side_by_side(lambda name: found.update({name: stages[name](spark, docs, data_dir).collect()}), stages)
     return found
 
 

@@ -69,7 +69,8 @@ def test_a_snippet_scores_the_same_in_any_company():
 def test_calibration_recovers_true_probabilities():
     random = np.random.default_rng(0)
     outputs = random.normal(0, 8, 50_000)
-    assert platt_scaling(outputs, random.random(50_000) < sigmoid(0.3 * outputs - 1)) == pytest.approx((0.3, -1), abs=0.04)
+    is_secret = random.random(50_000) < sigmoid(0.3 * outputs - 1)
+    assert platt_scaling(outputs, is_secret) == pytest.approx((0.3, -1), abs=0.04)
 
 
 def test_the_threshold_is_the_highest_that_keeps_the_recall():
