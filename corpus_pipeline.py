@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.cli import main
 from affinity.llm.corpus import read_table
 from affinity.llm.decontamination.matching import drop_contaminated
 from affinity.llm.language_id import fit_languages, keep_languages
@@ -49,7 +50,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by ``[REDACTED]`` and recount ``n_chars`` there. No row goes, and clean rows are untouched."""
+    """Replace every secret by ``[REDACTED]`` and recount ``n_chars`` there. No row goes; clean rows are untouched."""
     docs = _documents(docs)
     redacted = redact_documents(docs.withColumn("original", F.col("text")), fit_scanner(label_findings(docs)))
     n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
@@ -86,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _documents(docs: DataFrame) -> DataFrame:
     """Every stage ignores and drops further columns, and gives no rows for an empty table."""
     return spread(docs.select(*DOCUMENT_COLUMNS))
+
+
+if __name__ == "__main__":
+    main(functions={"run": run})
