@@ -1,23 +1,45 @@
 """Bringing a catalog in from CSV or Parquet files, and handing it out again."""
 
+import re
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affinity.catalog.relevance import tag_tokens
 from affinity.files import exists, full_uri
 from affinity.functions.csv_fields import as_id, as_number
 from affinity.plans.parallel import run_together, spread
 from affinity.plans.staging import stage
-from affinity.sources.lines import BAD_ID, Field, good_lines, parse_lines, read_lines, rejected_lines
+from affinity.sources.lines import (
+    BAD_ID,
+    BAD_SHAPE,
+    HEADER,
+    Field,
+    good_lines,
+    list_files,
+    parse_lines,
+    read_lines,
+    read_records,
+    rejected_lines,
+)
 from affinity.sources.schemas import SCHEMAS
-from affinity.sources.tables import read_parquet, table_path, write_csv, write_parquet
+from affinity.sources.tables import UnusableInputError, read_parquet, table_path, write_csv, write_parquet
 
 TABLE_OF_KIND = {"movies": "movies", "ratings": "movie_ratings", "tags": "movie_tags"}
 DATA_COLUMNS = ("user_id", "movie_id", "title", "rating", "tag", "tagged_at")
 
+# The names that these columns have in the widely used rating data sets.
+SOURCE_NAMES = {"user_id": "userId", "movie_id": "movieId", "tagged_at": "timestamp"}
+_COLUMN_CALLED = {name.lower(): own for own in DATA_COLUMNS for name in (own, SOURCE_NAMES.get(own, own))}
+
+# Where the CSV files of a kind lie: in delivered files, or in the part files of a folder that a job wrote.
+_DELIVERED = {kind: rf"{kind}\.csv(\.gz|\.bz2)?$" for kind in TABLE_OF_KIND}
+_WRITTEN = {kind: rf"/({kind}|{table})(\.csv)?/part-[^/]*$" for kind, table in TABLE_OF_KIND.items()}
+_FIRST_WRITTEN_LINE_ID = 2**62
+
 _USER, _MOVIE = Field("user_id", as_id, BAD_ID), Field("movie_id", as_id, BAD_ID)
 LAYOUTS = {
     "movies": (_MOVIE, Field("title", rejects_as="no_title")),
@@ -49,23 +71,67 @@ def stack_kinds(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """Read a folder of Parquet tables, named either ``ratings`` and ``tags`` or as in a data folder."""
+    """Read a folder of Parquet tables, named either ``ratings`` and ``tags`` or as in a data folder.
+
+    Columns may have their own names or the ``SOURCE_NAMES``. A missing table or column is an error.
+    """
 
     def read(kind: str, table: str) -> DataFrame:
-        name = kind if exists(spark, table_path(folder, kind)) else table
-        return read_parquet(spark, table_path(folder, name), SCHEMAS[table])
+        paths = [path for name in (kind, table) if exists(spark, path := table_path(folder, name))]
+        if not paths:
+            raise UnusableInputError(f"{folder} has no {kind}.parquet")
+        stored = read_parquet(spark, paths[0])
+        found = {_COLUMN_CALLED.get(name.lower()): name for name in stored.columns}
+        fields = StructType.fromDDL(SCHEMAS[table]).fields
+        if missing := [field.name for field in fields if field.name not in found]:
+            raise UnusableInputError(f"{paths[0]} has no column {', '.join(missing)}")
+        return stored.select(*(F.col(found[field.name]).cast(field.dataType).alias(field.name) for field in fields))
 
     return Catalog(*(read(kind, table) for kind, table in TABLE_OF_KIND.items()))
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Read the lines of files ending in ``movies.csv``, ``ratings.csv`` or ``tags.csv``; skip other files."""
-    return stack_kinds(
-        {
-            kind: parse_lines(lines.where(F.col("file_name").endswith(f"{kind}.csv")), layout)
-            for kind, layout in LAYOUTS.items()
-        }
-    )
+    return _parse_kinds(lines, {kind: rf"{kind}\.csv\z" for kind in LAYOUTS})
+
+
+def _parse_kinds(lines: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    of_kind = {kind: lines.where(F.col("file_name").rlike(pattern)) for kind, pattern in patterns.items()}
+    return stack_kinds({kind: parse_lines(own, LAYOUTS[kind]) for kind, own in of_kind.items()})
+
+
+def _parse_files(spark: SparkSession, source: str) -> DataFrame:
+    """Stage the parsed records of a folder's CSV files, after making sure that they hold a catalog."""
+    files, parts = list_files(spark, source), []
+
+    def has_files(*patterns: str) -> bool:
+        return any(re.search(pattern, file) for pattern in patterns for file in files)
+
+    if missing := [kind for kind in LAYOUTS if not has_files(_DELIVERED[kind], _WRITTEN[kind])]:
+        raise UnusableInputError(f"{source} has no CSV file of {', '.join(missing)}")
+    if has_files(*_DELIVERED.values()):
+        parts.append(_parse_kinds(spread(read_lines(spark, source, "|".join(_DELIVERED.values()))), _DELIVERED))
+    if has_files(*_WRITTEN.values()):
+        records = read_records(spark, source, "|".join(_WRITTEN.values()))
+        records = stage(records.withColumn("line_id", F.col("line_id") + _FIRST_WRITTEN_LINE_ID))
+        parts.append(_parse_kinds(records, _WRITTEN))
+    parsed = stage(reduce(DataFrame.union, parts))
+    _require_columns(parsed)
+    return parsed
+
+
+def _require_columns(parsed: DataFrame) -> None:
+    """Fail on a header that lists known columns other than the layout's, and on a kind with no line of its width."""
+    header = F.when(F.col("outcome") == HEADER, F.lower(F.regexp_replace("raw_line", r"[^\w,]", "")))
+    outcomes = {kind: set() for kind in LAYOUTS}
+    for kind, outcome, names, file in parsed.groupBy("kind", "outcome", header).agg(F.min("file_name")).collect():
+        outcomes[kind].add(outcome)
+        columns = [_COLUMN_CALLED.get(name) for name in (names or "").split(",")]
+        wanted = [field.name for field in LAYOUTS[kind]]
+        if all(columns) and columns != wanted:
+            raise UnusableInputError(f"{file} has the columns {', '.join(columns)}, not {', '.join(wanted)}")
+    if misshapen := [kind for kind, seen in outcomes.items() if seen == {HEADER, BAD_SHAPE}]:
+        raise UnusableInputError(f"no line of the {', '.join(misshapen)} files has the right number of columns")
 
 
 def load_catalog(
@@ -74,13 +140,17 @@ def load_catalog(
     """Load a folder of Parquet or CSV files into a data folder, replacing the catalog that it held.
 
     Writes ``movies``, ``movie_ratings``, ``movie_tags`` and ``tag_tokens``. For CSV, which may also come as
-    a table of lines, bad lines go to ``catalog_quarantine`` with their file name and line number.
+    a table of lines, bad lines go to ``catalog_quarantine`` with their file name and line number. CSV tables are
+    files such as ``ratings.csv``, or folders of part files such as ``ratings.csv/`` and ``ratings/``.
+
+    If a folder lacks a table or a column, the job fails before it replaces anything.
     """
     if fmt == "parquet":
         _keep_apart(spark, source, output_dir)
         parsed, catalog = None, read_catalog(spark, source)
     elif fmt == "csv":
-        parsed = stage(parse_catalog_lines(spread(read_lines(spark, source))))
+        is_table = isinstance(source, DataFrame)
+        parsed = stage(parse_catalog_lines(spread(source))) if is_table else _parse_files(spark, source)
         catalog = Catalog(*(_records(parsed, kind) for kind in LAYOUTS))
     else:
         raise ValueError(f"the format must be 'parquet' or 'csv', not {fmt!r}")
@@ -112,3 +182,17 @@ def export_catalog(spark: SparkSession, source: str, output_dir: str) -> Catalog
     as_csv = [partial(write_csv, rows, f"{output_dir}/csv/{kind}") for kind, rows in tables]
     as_parquet = [partial(write_parquet, rows, table_path(f"{output_dir}/parquet", kind)) for kind, rows in tables]
     return Catalog(*run_together(spark, as_csv + as_parquet)[: len(as_csv)])
+
+
+def export_for_exchange(spark: SparkSession, source: str, output_dir: str) -> None:
+    """Write a folder's catalog as other tools expect it: ``ratings.csv``, ``ratings.parquet`` and so on.
+
+    Columns get their ``SOURCE_NAMES``. :func:`load_catalog` reads the output folder in either format.
+    """
+    _keep_apart(spark, source, output_dir)
+    writes = (
+        partial(write, rows.withColumnsRenamed(SOURCE_NAMES), f"{output_dir}/{kind}.{fmt}")
+        for kind, rows in read_catalog(spark, source)._asdict().items()
+        for fmt, write in (("csv", write_csv), ("parquet", write_parquet))
+    )
+    run_together(spark, writes)

@@ -41,6 +41,7 @@ def write_patient_report(
     source: LineSource,
     output_dir: str,
     subject_id: int | None = None,
+    fmt: str | None = None,
     *,
     contents: Mapping[str, Series] = STANDARD_SERIES,
 ) -> DataFrame:
@@ -49,7 +50,7 @@ def write_patient_report(
     Returns one row per patient that accounts for what was written. Files are sorted by patient, so that
     :func:`read_series` can skip to one.
     """
-    events = keep_key(read_events(spark, source, f"{output_dir}/input"), "subject_id", subject_id)
+    events = keep_key(read_events(spark, source, f"{output_dir}/input", fmt), "subject_id", subject_id)
 
     def write(name: str) -> DataFrame:
         rows = contents[name].build(events).sortWithinPartitions("subject_id")

@@ -74,19 +74,56 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Give a folder the mark that Spark leaves when a write commits."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
+def current_export(spark: SparkSession, folder: str) -> str | None:
+    """The newest finished one of a folder's :func:`next_export` subfolders, if there is any."""
+    newest = max((name for name in finished_subfolders(spark, folder) if name.startswith("export-")), default=None)
+    return newest and f"{folder}/{newest}"
+
+
+def next_export(spark: SparkSession, folder: str) -> str:
+    """An unused subfolder that supersedes the current export once it is marked as finished."""
+    current = current_export(spark, folder)
+    number = int(current.split("-")[-2]) + 1 if current else 1
+    return f"{folder}/export-{number:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def is_parquet(spark: SparkSession, uri: str) -> bool:
+    """Whether a file that ``DataFrame.inputFiles`` names begins as Parquet does."""
+    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(4)) == b"PAR1"
+    finally:
+        stream.close()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in the footer of such a file. Unlike inferring a schema, reading them starts no job."""
+    parquet, (_, location) = spark._jvm.org.apache.parquet.hadoop, _locate(spark, spark._jvm.java.net.URI(uri))
+    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()]
+
+
 class OwnFolder:
-    """A new folder with a random name below ``parent``. It lasts until it is removed or the application ends.
+    """A new folder below ``parent``. Without a ``name`` it gets a random one, and ends with the application.
 
-    This is the only way in which the library deletes anything, so it cannot delete what it has not just made.
+    This is the only way in which the library deletes anything. A path that exists already is refused, so it cannot
+    delete what it has not made in the same run.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/affinity-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None) -> None:
+        self.path = f"{parent}/{name or f'affinity-{uuid.uuid4().hex}'}"
         self._file_system, self._location = _locate(spark, self.path)
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if name is None:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Delete the folder and what was written into it."""

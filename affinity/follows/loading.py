@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from affinity.functions.csv_fields import as_id
 from affinity.plans.parallel import run_together, spread
 from affinity.plans.staging import stage
-from affinity.sources.lines import BAD_ID, Field, LineSource, good_lines, parse_lines, read_lines, rejected_lines
+from affinity.sources.lines import (
+    BAD_ID,
+    Field,
+    LineSource,
+    good_lines,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+    require_records,
+)
 from affinity.sources.tables import table_path, write_parquet
 
 LAYOUT = (Field("user_id", as_id, BAD_ID), Field("follows_id", as_id, BAD_ID))
@@ -18,9 +27,10 @@ def load_follow_graph(spark: SparkSession, source: LineSource, output_dir: str)
     """Load CSV files into ``follow_edges`` of a data folder, replacing it, and return the table.
 
     Every edge is kept once, with ``n_lines`` counting the lines that state it. Bad lines go to
-    ``follow_quarantine`` with their file name and line number.
+    ``follow_quarantine`` with their file name and line number. Files without any good line are an error.
     """
     parsed = stage(parse_lines(spread(read_lines(spark, source)), LAYOUT))
+    require_records(parsed, source)
     edges = good_lines(parsed).groupBy("user_id", "follows_id").agg(F.count("*").alias("n_lines"))
     writes = [
         partial(write_parquet, edges, table_path(output_dir, "follow_edges")),

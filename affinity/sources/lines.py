@@ -1,19 +1,20 @@
 """Delivered CSV files as a table of lines, so that every line can be loaded or accounted for.
 
 A table of lines has the columns ``line_id`` (order of delivery), ``file_name``, ``line_no`` (from 1) and
-``raw_line``. Line 1 of a file is its header, and no record spans lines.
+``raw_line``. Line 1 of a file is its header, and each further row is one record.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.csv_fields import as_text, split_fields
 from affinity.operators.ranking import number_rows, number_slices
 from affinity.plans.joins import skew_join
 from affinity.plans.staging import stage
+from affinity.sources.tables import UnusableInputError
 
 HEADER = "header"
 BAD_SHAPE = "bad_shape"
@@ -37,18 +38,54 @@ class Field:
     rejects_as: str | None = None
 
 
-def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
+def list_files(spark: SparkSession, source: str | list[str]) -> list[str]:
+    """The files that paths or patterns name, at any depth."""
+    return spark.read.text(source, recursiveFileLookup=True).inputFiles()
+
+
+def read_lines(
+    spark: SparkSession, source: LineSource, file_pattern: str = "", line_end: str | None = None
+) -> DataFrame:
     """The table of lines of a source. Files count as delivered in the order of their names.
 
-    Folders are searched at any depth. A large file is read in splits, whose line counts are added up to
-    give the line numbers.
+    Folders are searched at any depth, for files whose path matches ``file_pattern``. A large file is read in splits,
+    whose line counts are added up to give the line numbers.
     """
     if isinstance(source, DataFrame):
         return source
-    placed = stage(with_places(located(spark.read.text(source, recursiveFileLookup=True))))
+    text = located(spark.read.text(source, recursiveFileLookup=True, lineSep=line_end))
+    placed = stage(with_places(text.where(F.col("file_name").rlike(file_pattern))))
     return number_lines(placed, number_rows(placed.select("file_name").distinct(), ["file_name"], name="file_no"))
 
 
+def read_records(spark: SparkSession, source: str | list[str], file_pattern: str = "") -> DataFrame:
+    """As :func:`read_lines`, for files that a program wrote, in which a quoted field may span lines.
+
+    Such a record starts and ends at lines with an odd number of quotes, and only those few lines are sorted per file.
+    It takes the place of its first line. Lines that do not join into well-quoted text stay as they are.
+    """
+    lines = stage(read_lines(spark, source, file_pattern, line_end="\n"))
+    in_file = Window.partitionBy("file_name").orderBy("line_id")
+    odd = lines.where(F.regexp_count("raw_line", F.lit('"')) % 2 == 1)
+    ends = odd.withColumns({"nth": F.row_number().over(in_file), "last": F.lead("line_id").over(in_file)})
+    spanned = ends.where(F.col("nth") % 2 == 1).select(
+        F.col("line_id").alias("first"), F.explode(F.sequence("line_id", "last")).alias("line_id")
+    )
+    parts = F.sort_array(F.collect_list(F.struct("line_id", "raw_line"))).alias("parts")
+    joined = lines.join(spanned, "line_id").groupBy("first").agg(parts)
+    joined = joined.withColumn("record", F.array_join("parts.raw_line", "\n"))
+    well_quoted = joined.where(split_fields(_without_return("record")).isNotNull())
+    replacements = well_quoted.select(F.posexplode("parts.line_id").alias("nth", "line_id"), "record").select(
+        "line_id", "nth", F.when(F.col("nth") == 0, F.col("record")).alias("record")
+    )
+    records = lines.join(replacements, "line_id", "left").where(F.coalesce("nth", F.lit(0)) == 0)
+    return records.withColumn("raw_line", _without_return(F.coalesce("record", "raw_line"))).select(*lines.columns)
+
+
+def _without_return(record: Column | str) -> Column:
+    return F.regexp_replace(record, r"\r\z", "")
+
+
 def located(text: DataFrame) -> DataFrame:
     """The lines of a text source, batch or stream, with the file and the split that each came from."""
     origin = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_slice")
@@ -96,6 +133,12 @@ def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == GOOD)
 
 
+def require_records(parsed: DataFrame, source: LineSource) -> None:
+    """Fail if files yield not a single record: they are then of another format, or are the wrong files."""
+    if not isinstance(source, DataFrame) and good_lines(parsed).isEmpty():
+        raise UnusableInputError(f"no line in {source} could be read as a record")
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The quarantine: where each bad line stood, why it was rejected, and its text."""
     rejected = parsed.where(~F.col("outcome").isin(GOOD, HEADER))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from affinity.files import parquet_columns
 from affinity.sources.schemas import SCHEMAS
 
 # RFC 4180 with a header. Spark's defaults would trim text and treat the backslash as an escape.
@@ -13,6 +14,13 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+CSV_RECORDS_PER_FILE = 2_000_000
+"""A CSV file whose fields may span lines is read by one task, so none is written larger than this."""
+
+
+class UnusableInputError(ValueError):
+    """The input lacks a table or a column, or is not in the format that it is read as. Nothing was replaced."""
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as a file or as a folder of files."""
@@ -25,8 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read Parquet with the given schema, or else with the one in the files."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    """Read Parquet with the given schema, or else with the one in the files.
+
+    Spark would read a column that the files lack as nulls. Here that is an error, judged by the first file.
+    """
+    if not schema:
+        return spark.read.parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    for file in table.inputFiles()[:1]:
+        stored = {name.lower() for name in parquet_columns(spark, file)}
+        if missing := [name for name in table.columns if name.lower() not in stored]:
+            raise UnusableInputError(f"{path} has no column {', '.join(missing)}")
+    return table
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -43,12 +61,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet and return the written table."""
     rows.write.mode("overwrite").parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as CSV and return the written table. Only empty text is lost: it reads as null."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -11,8 +11,8 @@ from affinity.charts import sql as chart_sql
 from affinity.charts.ingest import ingest_charts
 from affinity.charts.report import STANDARD_SERIES, Series, read_series, write_patient_report
 from affinity.follows.loading import load_follow_graph
-from affinity.sources.lines import read_lines
-from affinity.sources.tables import read_csv, read_table, write_csv
+from affinity.sources.lines import read_lines, read_records
+from affinity.sources.tables import UnusableInputError, read_csv, read_parquet, read_table, write_csv
 from tests.helpers import assert_matches_sql, assert_same_rows, frame
 
 # Made-up chart lines, some of them corrupted on purpose.
@@ -87,6 +87,48 @@ def test_an_export_replaces_the_last_and_loads_back(spark, small_dir, awkward_di
     assert_matches_sql(loaded.tokens, awkward_dir, catalog_sql.TAG_TOKENS)
 
 
+def test_a_csv_export_loads_back_whole(spark, small_dir, tmp_path):
+    exported = export_catalog(spark, small_dir, str(tmp_path / "export"))
+    loaded = load_catalog(spark, str(tmp_path / "export" / "csv"), str(tmp_path / "loaded"), "csv")
+    for table, original in zip(loaded.catalog, exported, strict=True):
+        assert original.count() > 0
+        assert_same_rows(table, original)
+
+
+def test_records_span_lines_only_where_their_quoting_is_whole(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "part-0").write_bytes(b'h\r\n1,"a\r\n\n""b""\rc"\r\n2,"cut\n3,x\n4,"cut\n5,"open\n')
+    records = read_records(spark, str(tmp_path)).select("line_no", "raw_line")
+    singles = [(1, "h"), (5, '2,"cut'), (6, "3,x"), (7, '4,"cut'), (8, '5,"open')]
+    assert_same_rows(records, [*singles, (2, '1,"a\r\n\n""b""\rc"')])
+
+
+def test_unusable_input_is_refused_before_anything_is_replaced(spark, small_dir, tmp_path):
+    output = str(tmp_path / "out")
+    before = [table.count() for table in load_catalog(spark, small_dir, output).catalog]
+    files = {"movies.csv": ["1,Up"], "ratings.csv": ["5,1,4.5"]}
+    swapped = deliver(tmp_path / "swapped", files)
+    (tmp_path / "swapped" / "tags.csv").write_text("movieId,userId,tag,timestamp\n1,5,fun,17\n")
+    for kind, table in read_catalog(spark, small_dir)._asdict().items():
+        table.drop("rating").write.parquet(str(tmp_path / "narrow" / f"{kind}.parquet"))
+    cases = [
+        (deliver(tmp_path / "two", files), "csv", "no CSV file of tags"),
+        (deliver(tmp_path / "short", files | {"tags.csv": ["5,1,fun"]}), "csv", "right number of columns"),
+        (swapped, "csv", "has the columns movie_id, user_id"),
+        (swapped, "parquet", "no movies.parquet"),
+        (str(tmp_path / "narrow"), "parquet", "no column rating"),
+    ]
+    for source, fmt, complaint in cases:
+        with pytest.raises(UnusableInputError, match=complaint):
+            load_catalog(spark, source, output, fmt)
+    assert [table.count() for table in read_catalog(spark, output)] == before
+
+
+def test_a_column_that_the_files_lack_is_not_read_as_nulls(spark, small_dir):
+    with pytest.raises(UnusableInputError, match="no column year"):
+        read_parquet(spark, f"{small_dir}/movies.parquet", "movie_id bigint, year int")
+
+
 def test_a_catalog_is_not_loaded_over_itself(spark, small_dir, tmp_path):
     movies = load_catalog(spark, small_dir, str(tmp_path)).catalog.movies.count()
     with pytest.raises(ValueError, match="its own input"):
