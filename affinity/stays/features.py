@@ -5,6 +5,7 @@ features)``, where ``features`` lists the stay's items with their first ``valuen
 does. :func:`feature_values` makes a record dense for a given list of items.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
@@ -16,20 +17,23 @@ from affinity.charts.windows import WINDOW_HOURS, each_once, earliest_reading, f
 from affinity.functions.arrays import constant_array, let
 from affinity.functions.numeric import finite
 from affinity.functions.times import hours_between
+from affinity.plans.joins import skew_join
 from affinity.plans.staging import stage
 
 LABEL = "los"
 CAREGIVER_FLAG = "cgid_flag"
 
 MAX_FEATURES = 50_000
-"""The widest feature record. The list of features is part of a model, so it is held in memory."""
+"""The default limit on the items of a dense record, whose list is part of a model and so is held in memory."""
 
+ITEMS_PER_PAGE = 1_000
 
-def collect_features(per_feature: DataFrame) -> list[Row]:
-    """Fetch a table with one row per ``itemid``, in text order, after checking that it is small."""
-    rows = per_feature.orderBy("itemid").limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"the events give more than {MAX_FEATURES} features, too many for one record")
+
+def collect_features(per_feature: DataFrame, max_features: int = MAX_FEATURES) -> list[Row]:
+    """Fetch a table with one row per ``itemid``, in text order. More than ``max_features`` items are an error."""
+    rows = per_feature.orderBy("itemid").limit(max_features + 2).collect()
+    if sum(row.itemid is not None for row in rows) > max_features:
+        raise ValueError(f"the events have over {max_features} items, too many for one record; raise max_features")
     return rows
 
 
@@ -57,6 +61,40 @@ def stay_records(events: DataFrame) -> DataFrame:
     return stage(records)
 
 
+def feature_summaries(records: DataFrame) -> DataFrame:
+    """Per ``itemid``, the fields of :class:`FeatureSummary`. The row without an item is the caregiver flag's."""
+    flags = records.select("hadm_id", F.col(CAREGIVER_FLAG).cast("double").alias("valuenum"))
+    entries = records.select("hadm_id", F.inline("features")).unionByName(flags, allowMissingColumns=True)
+    own = F.when(F.col("hadm_id").isNotNull(), F.col("valuenum"))
+    return entries.groupBy("itemid").agg(
+        F.try_divide(F.sum("value_sum"), F.sum("n_values")).alias("mean"),
+        F.count(own).alias("n_own"),
+        F.min(own).alias("low"),
+        F.max(own).alias("high"),
+    )
+
+
+def long_matrix(records: DataFrame) -> DataFrame:
+    """One row per stay and item, saying whether its ``feature_value`` was ``imputed``. Items may be any in number.
+
+    The items are listed in pages of bounded size. A stay meets every page, and takes from it the items that it lacks.
+    """
+    items = feature_summaries(records).where(F.col("itemid").isNotNull())
+    items = stage(items.select("itemid", F.coalesce("mean", F.lit(0.0)).alias("valuenum")))
+    n_pages = max(math.ceil(items.count() / ITEMS_PER_PAGE), 1)
+    pages = items.groupBy(F.pmod(F.hash("itemid"), n_pages).alias("page")).agg(F.collect_list("itemid").alias("items"))
+
+    own = F.filter("features", lambda entry: entry["valuenum"].isNotNull()).alias("own")
+    stay = ["hadm_id", LABEL, CAREGIVER_FLAG]
+    stays = records.where(F.col("hadm_id").isNotNull()).select(*stay, own)
+    paged = skew_join(stays.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1)))), pages, "page")
+    lacking = paged.select(*stay, F.explode(F.array_except("items", "own.itemid")).alias("itemid"))
+    imputed = skew_join(lacking, items, "itemid").withColumn("imputed", F.lit(True))
+    measured = stays.select(*stay, F.inline("own")).withColumn("imputed", F.lit(False))
+    cells = measured.select(*imputed.columns).union(imputed).withColumnRenamed("valuenum", "feature_value")
+    return cells.select("hadm_id", "itemid", "feature_value", "imputed", LABEL, CAREGIVER_FLAG)
+
+
 def _listing() -> Column:
     """A record's items and their finite values, as two aligned arrays."""
     return F.struct(F.col("features.itemid").alias("items"), F.transform("features.valuenum", finite).alias("values"))
@@ -107,17 +145,12 @@ class StayFeatures:
     flag: FeatureSummary
 
     @classmethod
-    def summarize(cls, records: DataFrame) -> Self:
+    def summarize(cls, records: DataFrame, max_features: int = MAX_FEATURES) -> Self:
         """Take all that imputation and scaling need from a table of :func:`stay_records`, in one pass."""
-        is_stay = F.col("hadm_id").isNotNull()
-        # The caregiver flag goes along as the entry without an item.
-        flags = records.select("hadm_id", F.col(CAREGIVER_FLAG).cast("double").alias("valuenum"))
-        entries = records.select("hadm_id", F.inline("features")).unionByName(flags, allowMissingColumns=True)
-        own, mean = F.when(is_stay, F.col("valuenum")), F.try_divide(F.sum("value_sum"), F.sum("n_values"))
-        rows = collect_features(entries.groupBy("itemid").agg(mean, F.count(own), F.min(own), F.max(own)))
+        rows = collect_features(feature_summaries(records), max_features)
         summaries = {itemid: FeatureSummary(*figures) for itemid, *figures in rows}
         flag = summaries.pop(None, FeatureSummary(None, 0, None, None))
-        return cls(records.where(is_stay), summaries, flag)
+        return cls(records.where(F.col("hadm_id").isNotNull()), summaries, flag)
 
     @property
     def n_stays(self) -> int:
@@ -139,16 +172,12 @@ class StayFeatures:
         dense = self.records.withColumn("values", feature_values(self.fill))
         return dense.select("hadm_id", *items, CAREGIVER_FLAG, LABEL)
 
-    def long(self) -> DataFrame:
-        """One row per stay and item, saying whether its ``feature_value`` was ``imputed``."""
-        entries = ({"itemid": item, "stand_in": value} for item, value in self.fill.items())
-        items = F.inline(constant_array(entries, "struct<itemid: string, stand_in: double>"))
-        cells = self.records.withColumn("listing", _listing()).select("*", items)
-        cells = cells.withColumn("own", _own_value(F.col("listing"), F.col("itemid")))
-        value, imputed = F.coalesce("own", "stand_in").alias("feature_value"), F.col("own").isNull().alias("imputed")
-        return cells.select("hadm_id", "itemid", value, imputed, LABEL, CAREGIVER_FLAG)
 
+def extract_features(
+    events: DataFrame, window_hours: int = WINDOW_HOURS, max_features: int = MAX_FEATURES
+) -> StayFeatures:
+    """The features of the stays in the patients' first windows. ``los`` spans a stay's events in the window.
 
-def extract_features(events: DataFrame, window_hours: int = WINDOW_HOURS) -> StayFeatures:
-    """The features of the stays in the patients' first windows. ``los`` spans a stay's events in the window."""
-    return StayFeatures.summarize(stay_records(first_window(events, window_hours)))
+    A dense record holds every item, so more than ``max_features`` of them are refused. None is ever left out.
+    """
+    return StayFeatures.summarize(stay_records(first_window(events, window_hours)), max_features)

@@ -9,7 +9,16 @@ from affinity.plans.parallel import run_together
 from affinity.plans.staging import scratch_folder
 from affinity.sources.tables import read_table
 from affinity.stays import scaling, studies, validation, workflow
-from affinity.stays.features import LABEL, by_feature, collect_features, extract_features
+from affinity.stays.features import (
+    LABEL,
+    MAX_FEATURES,
+    by_feature,
+    collect_features,
+    extract_features,
+    long_matrix,
+    stay_records,
+)
+from affinity.stays.regressors.neural import REPLICAS
 from affinity.stays.workflow import EVAL_PERCENT
 
 
@@ -29,22 +38,26 @@ def count_items(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def feature_matrix(spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS) -> DataFrame:
     """Every stay's first value of every item, imputed where missing, with its caregiver flag and length."""
-    return extract_features(_events(spark, data_dir), window_hours).long()
+    return long_matrix(stay_records(first_window(_events(spark, data_dir), window_hours)))
 
 
-def feature_matrix_wide(spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS) -> DataFrame:
-    """The feature matrix with one row per stay and one column per item."""
-    return extract_features(_events(spark, data_dir), window_hours).wide()
+def feature_matrix_wide(
+    spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS, max_features: int = MAX_FEATURES
+) -> DataFrame:
+    """The feature matrix with one row per stay and one column per item. Over ``max_features`` items are an error."""
+    return extract_features(_events(spark, data_dir), window_hours, max_features).wide()
 
 
 def feature_ranges(spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS) -> DataFrame:
     """The range of every feature over all stays, and how much of it was imputed."""
-    return scaling.feature_ranges(extract_features(_events(spark, data_dir), window_hours))
+    return scaling.feature_ranges(stay_records(first_window(_events(spark, data_dir), window_hours)))
 
 
-def validate_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def validate_features(
+    spark: SparkSession, data_dir: str, strict: bool = False, max_features: int = MAX_FEATURES
+) -> DataFrame:
     """Check every score request for all the items of the first windows, the caregiver flag and the label."""
-    items = collect_features(first_window(_events(spark, data_dir)).select("itemid").distinct())
+    items = collect_features(first_window(_events(spark, data_dir)).select("itemid").distinct(), max_features)
     requests = read_table(spark, data_dir, "score_requests")
     return validation.validate_requests(requests, [row.itemid for row in items], strict)
 
@@ -84,10 +97,18 @@ def los_train(
 
 
 def los_neural_regressor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_size: int = 64, steps: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_size: int = 64,
+    steps: int = 1000,
+    replicas: int = REPLICAS,
 ) -> DataFrame:
-    """Train and export a network with hidden layers of 128 and 64 units and dropout 0.5."""
-    return los_train(spark, data_dir, work_dir, "neural", batch_size=batch_size, steps=steps)
+    """Train and export a network with hidden layers of 128 and 64 units and dropout 0.5.
+
+    Each of the replicas takes the steps on stays of its own, so at most replicas x steps x batch_size are learnt from.
+    """
+    return los_train(spark, data_dir, work_dir, "neural", batch_size=batch_size, steps=steps, replicas=replicas)
 
 
 def los_boosted_trees(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -128,6 +149,8 @@ def los_first_day_forecast(spark: SparkSession, data_dir: str, algorithm: str =
     return studies.early_forecast(_events(spark, data_dir), algorithm=algorithm)
 
 
-def los_feature_weights(spark: SparkSession, data_dir: str, penalty: float = 0.001) -> DataFrame:
-    """Which features go with longer stays, by the weights of a linear model."""
-    return studies.feature_weights(_events(spark, data_dir), penalty)
+def los_feature_weights(
+    spark: SparkSession, data_dir: str, penalty: float = 0.001, solver: str = "normal"
+) -> DataFrame:
+    """Which features go with longer stays, by the weights of a linear model. Over 4,096 need the solver l-bfgs."""
+    return studies.feature_weights(_events(spark, data_dir), penalty, solver=solver)

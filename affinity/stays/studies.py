@@ -73,6 +73,7 @@ def early_forecast(
     """Predict the full length of every stay from what was charted in its own first ``hours``.
 
     Later events give only the label. Imputation, scaling and the regressor are all fitted on the train stays.
+    If there are none, the prediction is 0.
     """
     split = split_of("hadm_id", eval_percent, seed)
     spans = stage(length_of_stay(events).select("hadm_id", LABEL, add_hours(F.col("first_time"), hours).alias("end")))
@@ -86,7 +87,9 @@ def early_forecast(
     return model.predict_scaled(stays).drop("scaled")
 
 
-def feature_weights(events: DataFrame, penalty: float = 0.001, window_hours: int = WINDOW_HOURS) -> DataFrame:
+def feature_weights(
+    events: DataFrame, penalty: float = 0.001, window_hours: int = WINDOW_HOURS, solver: str = "normal"
+) -> DataFrame:
     """The weight in hours of every scaled feature, and the ``intercept``, in a linear model of all stays.
 
     They minimize the mean squared error plus ``penalty`` times the sum of the squared weights. A constant
@@ -100,7 +103,8 @@ def feature_weights(events: DataFrame, penalty: float = 0.001, window_hours: int
     if varying and spread:
         is_varying = constant_array((span is not None for span in scaling.spans), "boolean")
         inputs = F.filter("scaled", lambda _, place: is_varying[place]).alias("inputs")
-        fit = Ridge.fit(stays.select(inputs, F.col(LABEL).alias("target")), penalty * spread, standardize=False)
+        examples = stays.select(inputs, F.col(LABEL).alias("target"))
+        fit = Ridge.fit(examples, penalty * spread, standardize=False, solver=solver)
         weights |= {scaling.names[place]: weight for place, weight in zip(varying, fit.weights, strict=True)}
         weights["intercept"] = fit.intercept
     entries = ({"feature": feature, "weight": weight} for feature, weight in weights.items())

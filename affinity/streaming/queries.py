@@ -5,7 +5,7 @@ Given the same ``work_dir`` again, a job resumes and takes in only the files tha
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.files import exists
+from affinity.files import current_export
 from affinity.plans.staging import scratch_folder
 from affinity.sources.tables import table_path
 from affinity.stays.queries import los_train
@@ -53,6 +53,6 @@ def stream_score(
     work_dir = work_dir or scratch_folder(spark)
     if model_dir is None:
         model_dir = model_folder(f"{work_dir}/training")
-        if not exists(spark, f"{model_dir}/model.json"):
+        if current_export(spark, model_dir) is None:
             los_train(spark, data_dir, f"{work_dir}/training")
     return _catch_up(RequestScoring(spark, work_dir, model_dir), data_dir)

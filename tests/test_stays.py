@@ -3,25 +3,32 @@
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from affinity.charts import queries as chart_queries
 from affinity.charts import sql as chart_sql
-from affinity.operators.sampling import split_of
-from affinity.sources.tables import read_table
+from affinity.files import current_export
+from affinity.operators.sampling import fold_of, split_of
+from affinity.sources.tables import UnusableInputError, read_table
 from affinity.stays import features, queries, sql, studies, workflow
 from affinity.stays.model import StayModel
 from affinity.stays.regressors import neural
+from affinity.stays.regressors.linear import Ridge
+from affinity.stays.scaling import Scaling
 from affinity.stays.validation import InvalidRecordError, require_complete
 from tests import awkward_data
-from tests.helpers import assert_same_rows, error_ratio, frame, side_by_side, sql_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, error_ratio, frame, side_by_side, sql_rows
 
 LEARNING_QUERIES = [
     queries.los_train,
+    queries.los_neural_regressor,
+    queries.los_boosted_trees,
     queries.los_batch_predict,
     queries.los_end_to_end,
     queries.los_cross_validate,
@@ -57,10 +64,23 @@ def test_wide_matrix(spark, awkward_dir):
     assert_same_rows(wide, values.assign(los=los).itertuples())
 
 
-def test_too_many_items_are_refused_not_cut(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(features, "MAX_FEATURES", 5)
+def test_too_many_items_for_one_record_are_refused_not_cut(spark, awkward_dir):
     with pytest.raises(ValueError, match="too many"):
-        queries.feature_matrix_wide(spark, awkward_dir)
+        queries.feature_matrix_wide(spark, awkward_dir, max_features=len(awkward_data.ITEMS) - 1)
+
+
+def test_the_long_matrix_and_the_ranges_take_any_number_of_items(spark, tmp_path):
+    def event(n):
+        return n, 1, n % 2, None, str(n), datetime(2022, 1, 1, n % 24, 30), None, 1, None, n / 2, *[None] * 5
+
+    data_dir = awkward_data.write_folder(tmp_path, {"chart_events": list(map(event, range(features.MAX_FEATURES + 5)))})
+    assert_matches_sql(queries.feature_matrix(spark, data_dir), data_dir, sql.FEATURE_MATRIX)
+    assert_matches_sql(queries.feature_ranges(spark, data_dir), data_dir, sql.FEATURE_RANGES)
+
+
+def test_a_feature_beyond_the_trained_range_reaches_the_regressor_unclipped(spark):
+    model = StayModel("linear", Ridge(0.0, [1.0, 0.0]), Scaling({"7": 3.0}, [0.0, 0.0], [10.0, 1.0]))
+    assert model.predict(frame(spark, [([15.0, 1.0],)], "values array<double>")).first().prediction == 1.5**2
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
@@ -103,7 +123,9 @@ def test_each_regressor_beats_the_mean_and_is_exported_whole(spark, medium_dir,
         "mae": np.mean(abs(actual - predicted)),
         "cosine_distance": 1 - actual @ predicted / np.linalg.norm(actual) / np.linalg.norm(predicted),
     }
-    assert json.loads((work_dir / "model" / "metrics.json").read_text()) == pytest.approx(metrics)
+    export = Path(current_export(spark, str(work_dir / "model")))
+    assert json.loads((export / "metrics.json").read_text()) == pytest.approx(metrics)
+    assert (export / "trees").exists() == (algorithm == "trees")
     assert [pytest.approx(tuple(metrics.values()))] == list({row[4:] for row in rows})
 
     unscaled = features.extract_features(read_table(spark, medium_dir, "chart_events")).dense()
@@ -111,6 +133,60 @@ def test_each_regressor_beats_the_mean_and_is_exported_whole(spark, medium_dir,
     assert_same_rows(exported.select("hadm_id", "prediction"), [(row.hadm_id, row.prediction) for row in rows])
 
 
+def test_the_network_trains_in_several_groups_and_alike_on_any_cluster(spark, work_dir, monkeypatch):
+    stays, scaling = workflow.read_sets(spark, str(work_dir)), Scaling.load(spark, str(work_dir))
+
+    def network(cores, **options):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return StayModel.fit(stays.repartition(cores), scaling, "neural", steps=50, **options).regressor
+
+    trained = network(4)
+    assert (trained.sizes[1:], trained.replicas) == ([128, 64, 1], 4)
+    assert trained == network(1)
+    assert trained.weights != network(4, replicas=1).weights
+
+
+def test_training_does_not_see_the_labels_of_the_eval_set(spark, small_dir, tmp_path):
+    def with_other_eval_labels(events, window_hours):
+        found = features.extract_features(events, window_hours)
+        label = F.when(split_of("hadm_id", 20) == "eval", 9_999.0).otherwise(F.col("los"))
+        return features.StayFeatures(found.records.withColumn("los", label), found.items, found.flag)
+
+    plain = queries.los_train(spark, small_dir).collect()
+    workflow.preprocess(spark, f"{small_dir}/chart_events.parquet", str(tmp_path), extract=with_other_eval_labels)
+    changed = workflow.train(spark, str(tmp_path)).select("hadm_id", "los", "prediction")
+    assert_same_rows(changed, [(row[0], 9_999.0 if row.split == "eval" else row.los, row.prediction) for row in plain])
+
+
+def test_a_scaling_of_ones_own_is_applied_and_saved(spark, small_dir, tmp_path):
+    def unscaled(found):
+        return Scaling(found.fill, [0.0] * (len(found.fill) + 1), [1.0] * (len(found.fill) + 1))
+
+    sets = workflow.preprocess(spark, f"{small_dir}/chart_events.parquet", str(tmp_path), fit_scaling=unscaled)
+    values = expected_stays(small_dir)[0]
+    assert_same_rows(sets.select("hadm_id", "scaled"), zip(values.index, values.to_numpy().tolist()))
+    assert set(Scaling.load(spark, str(tmp_path)).highs) == {1.0}
+
+
+def test_neither_an_empty_train_set_nor_a_stop_harms_an_exported_model(spark, small_dir, empty_dir, tmp_path):
+    queries.los_train(spark, small_dir, str(tmp_path))
+    exported = StayModel.load(spark, str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="no stays to train on"):
+        queries.los_train(spark, empty_dir, str(tmp_path), "neural")
+    with pytest.raises(AttributeError):
+        StayModel("linear", Ridge(1.0, []), scaling=None).save(spark, str(tmp_path / "model"))
+    assert len(list(tmp_path.glob("model/*/regressor.json"))) == 2
+    assert StayModel.load(spark, str(tmp_path / "model")) == exported
+
+
+def test_the_format_of_the_input_does_not_depend_on_its_name(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "chart_events").write.parquet(source := str(tmp_path / "events"))
+    assert [(workflow.count_items(spark, source, str(tmp_path)),)] == sql_rows(small_dir, sql.COUNT_ITEMS)
+    with pytest.raises(UnusableInputError, match="no line"):
+        workflow.run_all(spark, source, str(tmp_path / "work"), fmt="csv")
+    assert not (tmp_path / "work").exists()
+
+
 def test_the_network_gradient_matches_finite_differences():
     random, sizes = np.random.default_rng(0), [3, 5, 4, 1]
     inputs, targets = random.random((8, 3)), random.random(8)
@@ -164,6 +240,20 @@ def test_cross_validation(spark, medium_dir):
         assert_same_rows({row[4:] for row in rows if row.fold == fold}, [expected])
 
 
+def test_a_fold_is_predicted_without_its_own_labels(spark, small_dir, monkeypatch):
+    def predictions():
+        return queries.los_cross_validate(spark, small_dir, folds=2).select("fold", "hadm_id", "prediction").collect()
+
+    def with_other_labels_in_fold_zero(*arguments, scaled_stays=studies._scaled_stays):
+        stays, scaling = scaled_stays(*arguments)
+        return stays.withColumn("los", F.col("los") + F.when(fold_of("hadm_id", 2) == 0, 500).otherwise(0)), scaling
+
+    plain = predictions()
+    monkeypatch.setattr(studies, "_scaled_stays", with_other_labels_in_fold_zero)
+    for before, after in zip(sorted(plain), sorted(predictions()), strict=True):
+        assert (after.prediction == pytest.approx(before.prediction)) == (before.fold == 0)
+
+
 def test_the_forecast_does_not_look_past_the_first_day(spark, medium_dir):
     events = read_table(spark, medium_dir, "chart_events")
     rows = studies.early_forecast(events).collect()
