@@ -8,7 +8,8 @@ from affinity.catalog.similarity import MIN_LIKERS, likes
 from affinity.operators.jaccard.sets import both_sizes, jaccard_columns, pair_up
 from affinity.operators.tfidf import tfidf_of_counts
 from affinity.plans.joins import keep_keys, skew_join
-from affinity.streaming.job import StreamJob, held
+from affinity.plans.staging import release, stage
+from affinity.streaming.job import StreamJob
 from affinity.streaming.tables import MergedTable, summing_by
 
 
@@ -38,7 +39,8 @@ class MovieSimilarity(StreamJob):
 
     A like starts to count once its movie has ``min_likers``, so a movie that gets there brings its earlier likes
     along. Each batch pairs only the likes that start to count with their users' other counted likes. Overlaps
-    and liker counts are stored apart, so a like does not rewrite all the pairs of a popular movie.
+    and liker counts are stored apart, so a like does not rewrite all the pairs of a popular movie. Of the history,
+    a batch shuffles only the rows of the users and movies that it touches.
     """
 
     source_table = "movie_ratings"
@@ -46,27 +48,35 @@ class MovieSimilarity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_likers: int = MIN_LIKERS) -> None:
         super().__init__(spark, folder)
         self.min_likers = min_likers
-        self.likes = MergedTable(spark, f"{folder}/likes", "user_id bigint, movie_id bigint", DataFrame.distinct)
+        self.likes = MergedTable(spark, f"{folder}/likes", "user_id bigint, movie_id bigint")
         self.likers = MergedTable(spark, f"{folder}/likers", "movie_id bigint, n bigint", summing_by("movie_id"))
         self.pairs = MergedTable(spark, f"{folder}/pairs", "m1 bigint, m2 bigint, i bigint", summing_by("m1", "m2"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.likes.read(batch_id - 1)
-        new = self.likes.add(batch_id, likes(batch).distinct().join(earlier, earlier.columns, "left_anti"))
+        arrived = stage(likes(batch).distinct())
+        repeated = self.likes.read(batch_id - 1, arrived)
+        new = self.likes.add(batch_id, arrived.join(repeated, arrived.columns, "left_anti"))
         gains = self.likers.add(batch_id, new.select("movie_id", F.lit(1).alias("n")))
 
-        counted_movies = self.likers.read(batch_id).where(F.col("n") >= self.min_likers)
-        counted_movies = counted_movies.join(gains.toDF("movie_id", "gained"), "movie_id", "left")
-        just_counted = F.col("n") - F.coalesce("gained", F.lit(0)) < self.min_likers
-        all_likes = earlier.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        counted = skew_join(all_likes, counted_movies, "movie_id").select(
-            F.col("movie_id").alias("entity"), "user_id", (F.col("is_new") | just_counted).alias("fresh")
-        )
-        with held(keep_keys(counted, "user_id", counted.where("fresh").select("user_id").distinct())) as touched:
-            met = pair_up(touched.where("fresh"), touched, ["user_id"])
-            once = met.where((F.col("a") < F.col("b")) | ~F.col("b_fresh"))
-            ends = F.least("a", "b").alias("m1"), F.greatest("a", "b").alias("m2")
-            self.pairs.add(batch_id, once.select(*ends, F.lit(1).alias("i")))
+        is_counted = F.col("n") >= self.min_likers
+        counted = self.likers.read(batch_id, gains.select("movie_id")).where(is_counted)
+        grown = counted.join(gains.toDF("movie_id", "gained"), "movie_id")
+        just_counted = grown.where(F.col("n") - F.col("gained") < self.min_likers).select("movie_id")
+        brought_along = self.likes.read(batch_id - 1, just_counted)
+        fresh = stage(keep_keys(new, "movie_id", counted.select("movie_id")).unionByName(brought_along))
+
+        others = self.likes.read(batch_id - 1, fresh.select("user_id")).join(fresh, fresh.columns, "left_anti")
+        others = stage(others)
+        their_movies = self.likers.read(batch_id, others.select("movie_id")).where(is_counted).select("movie_id")
+        settled = keep_keys(others, "movie_id", their_movies).withColumn("fresh", F.lit(False))
+        touched = settled.unionByName(fresh.withColumn("fresh", F.lit(True))).withColumnRenamed("movie_id", "entity")
+        touched = stage(touched)
+
+        met = pair_up(touched.where("fresh"), touched, ["user_id"])
+        once = met.where((F.col("a") < F.col("b")) | ~F.col("b_fresh"))
+        ends = F.least("a", "b").alias("m1"), F.greatest("a", "b").alias("m2")
+        self.pairs.add(batch_id, once.select(*ends, F.lit(1).alias("i")))
+        release(arrived, fresh, others, touched)
 
     def read(self) -> DataFrame:
         # A batch stores its pairs last, so their latest batch is complete in the other tables too.

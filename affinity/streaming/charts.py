@@ -52,7 +52,7 @@ class ChartFileIngest(ChartIngest):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.files = MergedTable(spark, f"{folder}/files", "file_name string, file_no bigint", DataFrame.distinct)
+        self.files = MergedTable(spark, f"{folder}/files", "file_name string, file_no bigint")
 
     def source(self, path: str, files_per_batch: int | None) -> DataFrame:
         limit = min(files_per_batch or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)

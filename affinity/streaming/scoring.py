@@ -20,7 +20,8 @@ class RequestScoring(StreamJob):
         schema = "request_id bigint, los double, missing array<string>, prediction double"
         self.journal = MergedTable(spark, f"{folder}/journal", schema)
         schema = "request_id bigint, value double, predictions array<double>"
-        self.predictions = MergedTable(spark, f"{folder}/predictions", schema, file_format="json")
+        # Subscribers follow this folder, and would take a fold for new predictions.
+        self.predictions = MergedTable(spark, f"{folder}/predictions", schema, file_format="json", folds=False)
         self.invalid = MergedTable(spark, f"{folder}/invalid", "request_id bigint, missing array<string>")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

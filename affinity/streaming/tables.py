@@ -1,12 +1,13 @@
 """A table that a stream merges batches into, on plain files."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.files import finished_subfolders
+from affinity.files import OwnFolder, exists, finished_subfolders
+from affinity.plans.joins import sized_join
 
 BATCHES_PER_FOLD = 16
 
@@ -27,10 +28,12 @@ def summing_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 class MergedTable:
     """Each batch writes only its own changes, and ``merge`` combines the rows of a key when the table is read.
 
-    A batch's folder is named after it, so a batch that is replayed after a failure replaces its own changes
-    instead of doubling them, and readers never see a folder whose write has not committed. Runs of 16, 256, ...
-    batches are folded into one folder each, which keeps reads short. Folded folders are left in place for
-    readers that are under way. Without ``merge`` the table only appends, and nothing is folded.
+    A batch's folder is named after it and is never touched again once its write has committed, so a replay after a
+    failure neither doubles nor republishes anything, and readers never see half a write. Without ``merge`` the table
+    only appends.
+
+    If it ``folds``, runs of 16, 256, ... batches are rewritten as one folder each, which keeps reads short. The folders
+    that a fold supersedes stay for readers that are under way, and are retired at the next fold.
     """
 
     spark: SparkSession
@@ -38,15 +41,23 @@ class MergedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
+    folds: bool = True
+    _made: dict[tuple[int, int], OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store the changes of one batch and return them as stored."""
-        self._write((batch_id, batch_id), changes)
+        if (batch_id, batch_id) in self._runs():
+            # A stateful stream commits its state only when the batch has been read to its end.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self._write((batch_id, batch_id), changes)
         length = 1
-        while self.merge and (batch_id + 1) % (length * BATCHES_PER_FOLD) == 0:
+        while self.folds and (batch_id + 1) % (length * BATCHES_PER_FOLD) == 0:
             length *= BATCHES_PER_FOLD
         run = (batch_id + 1 - length, batch_id)
         if length > 1 and run not in self._runs():
+            for old in self._made.keys() & self._superseded():
+                self._made.pop(old).remove()
             self._write(run, self._scan(self._cover(*run)))
         return self._scan([(batch_id, batch_id)])
 
@@ -54,16 +65,28 @@ class MergedTable:
         """The latest batch that was stored, or -1."""
         return max((last for _, last in self._runs()), default=-1)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it stood after a batch, by default the latest."""
+    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after a batch, by default the latest.
+
+        ``keys`` restricts it to the rows that match on its columns. A few keys are broadcast, so that the other rows
+        are dropped before any shuffle.
+        """
         runs = self._cover(0, self.last_batch() if through is None else through)
-        return self.merge(self._scan(runs)) if self.merge and len(runs) > 1 else self._scan(runs)
+        rows = self._scan(runs)
+        if keys is not None and runs:
+            rows = sized_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+        return self.merge(rows) if self.merge and len(runs) > 1 else rows
 
     def superseded(self) -> list[str]:
-        """The folders that neither a new reader nor a replay of the latest batch will need."""
+        """The folders that neither a new reader nor a replay of the latest batch will need.
+
+        A stream retires only those that it wrote since it was started. The others are left to a retention job.
+        """
+        return [self._path(run) for run in sorted(self._superseded())]
+
+    def _superseded(self) -> set[tuple[int, int]]:
         latest = self.last_batch()
-        needed = {*self._cover(0, latest), *self._cover(0, latest - 1)}
-        return [self._path(run) for run in sorted(self._runs()) if run[1] < latest and run not in needed]
+        return {run for run in self._runs() if run[1] < latest} - {*self._cover(0, latest), *self._cover(0, latest - 1)}
 
     def _runs(self) -> list[tuple[int, int]]:
         names = (name.removeprefix(_PREFIX).split("-") for name in finished_subfolders(self.spark, self.folder))
@@ -79,11 +102,17 @@ class MergedTable:
         return cover
 
     def _path(self, run: tuple[int, int]) -> str:
-        return f"{self.folder}/{_PREFIX}{run[0]:08d}-{run[1]:08d}"
+        return f"{self.folder}/{_name(run)}"
 
     def _write(self, run: tuple[int, int], rows: DataFrame) -> None:
+        if not exists(self.spark, self._path(run)):
+            self._made[run] = OwnFolder(self.spark, self.folder, _name(run))
         merged = self.merge(rows) if self.merge else rows
         merged.write.save(self._path(run), self.file_format, "overwrite", **_MARK_COMMITS)
 
     def _scan(self, runs: list[tuple[int, int]]) -> DataFrame:
         return self.spark.read.schema(self.schema).format(self.file_format).load([self._path(run) for run in runs])
+
+
+def _name(run: tuple[int, int]) -> str:
+    return f"{_PREFIX}{run[0]:08d}-{run[1]:08d}"

@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.charts.ingest import ingest_charts
 from affinity.charts.sql import LOADED_LINES
@@ -137,11 +138,46 @@ def test_folding_batches_changes_no_version_of_a_table(spark, tmp_path, monkeypa
     assert table.read().collect() == []
     for batch_id in (0, 1, 2, 3, 3, 4):
         table.add(batch_id, frame(spark, [("a", 10**batch_id)], schema))
+        versions = range(max(0, batch_id - 1), batch_id + 1)
+        assert [table.read(version).first().n for version in versions] == [int("1" * (n + 1)) for n in versions]
     (tmp_path / "table" / "batches-00000005-00000005").mkdir()
 
-    assert [table.read(batch_id).first().n for batch_id in range(5)] == [1, 11, 111, 1111, 11111]
+    assert [table.read(batch_id).first().n for batch_id in range(1, 5)] == [11, 111, 1111, 11111]
     assert table.last_batch() == 4
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
-    assert [path[-10:] for path in table.superseded()] == [
-        f"{first}-{last:08d}" for first, last in [(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)]
-    ]
+    assert [path[-10:] for path in table.superseded()] == ["0-00000001", "2-00000002", "3-00000003"]
+
+
+def test_a_table_that_only_appends_is_folded_and_retires_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FOLD", 2)
+    MergedTable(spark, str(tmp_path), "id bigint").add(0, spark.range(1))
+    table = MergedTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(1, 10):
+        table.add(batch_id, spark.range(batch_id, batch_id + 1))
+    assert_same_rows(table.read(), spark.range(10))
+    runs = {tuple(map(int, folder.name.split("-")[1:])) for folder in tmp_path.iterdir()}
+    assert runs == {(0, 0), (0, 7), (8, 8), (9, 9), (8, 9)}
+
+
+def test_a_replay_leaves_published_files_untouched(spark, tmp_path):
+    def publish():
+        MergedTable(spark, str(tmp_path), "id bigint", file_format="json").add(0, spark.range(3))
+        return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")}
+
+    assert publish() == publish()
+
+
+def test_one_new_like_does_not_shuffle_the_history(spark, tmp_path, cluster_like):
+    def shuffled_bytes():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark.sparkContext._jsc.sc().statusStore().executorList(True).head().totalShuffleWrite()
+
+    job = MovieSimilarity(spark, str(tmp_path))
+    user, movie = F.xxhash64(F.floor(F.col("id") / 2)).alias("user_id"), (F.col("id") % 20_001).alias("movie_id")
+    history = spark.range(400_000).select(user, movie, F.lit(5.0).alias("rating"))
+    job.merge_batch(history, 0)
+    like = frame(spark, [(history.first().user_id, 7, 5.0)], "user_id bigint, movie_id bigint, rating double")
+    before = shuffled_bytes()
+    job.merge_batch(like, 1)
+    assert before > 3_000_000 and shuffled_bytes() - before < 30_000
+    assert_same_rows(job.read().where("m2 = 7 AND m1 < 2").select("m1", "i"), [(0, 1), (1, 1)])
