@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.text import split_words
-from affinity.operators.tfidf import idf, row_count, weigh_terms
+from affinity.operators.tfidf import idf, row_count
+from affinity.plans.joins import skew_join
 from affinity.plans.parallel import spread
+from affinity.plans.staging import stage
+
+BROADCAST_BYTES = 32 * 2**20
+"""The most of the vocabulary that is broadcast, counting ``BYTES_PER_ENTRY`` on top of every word."""
+
+BYTES_PER_ENTRY = 32
+LONGEST_COMMON_WORD = 96
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -49,8 +57,24 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 
 
 def document_tfidf(documents: DataFrame) -> DataFrame:
-    """``(word, doc_id, tf, idf, tf_idf)`` for every word of every document."""
-    # The vocabulary is a small fraction of the counts, so hashing its partitions beats sorting theirs.
-    holders = vocabulary(documents).select("word", "n").hint("shuffle_hash")
-    scores = weigh_terms(word_counts(documents), holders, corpus_size(documents), "word", "doc_id")
-    return scores.select("word", "doc_id", "tf", "idf", "tf_idf")
+    """``(word, doc_id, tf, idf, tf_idf)`` for every word of every document, in two passes over the texts.
+
+    A vocabulary within ``BROADCAST_BYTES`` is broadcast, and no count is shuffled. Of a larger one the commonest words
+    are, which cover most rows and all hot keys; only the rows of the other words are shuffled.
+    """
+    # Every text also holds the null word, whose holders are therefore all documents.
+    held = F.array_append(F.array_distinct(split_words(F.col("text"))), F.lit(None).cast("string"))
+    words = spread(documents).select(F.explode(held).alias("word"))
+    holders = stage(words.groupBy("word").agg(F.count("*").alias("n")))
+    n_documents, size = holders.agg(F.max("n"), F.sum(F.octet_length("word") + BYTES_PER_ENTRY)).first()
+
+    if (size or 0) <= BROADCAST_BYTES:
+        counted = word_counts(documents).join(F.broadcast(holders), "word")
+    else:
+        short = holders.where(F.octet_length("word") <= LONGEST_COMMON_WORD).orderBy(F.desc("n"), "word")
+        common = F.broadcast(stage(short.limit(BROADCAST_BYTES // (LONGEST_COMMON_WORD + BYTES_PER_ENTRY))))
+        counts = stage(word_counts(documents))
+        rare = skew_join(counts.join(common, "word", "left_anti"), holders, "word")
+        counted = counts.join(common, "word").unionByName(rare)
+    tf, rarity = F.col("f") / F.col("f_max"), idf(F.col("n"), F.lit(n_documents).cast("bigint"))
+    return counted.select("word", "doc_id", tf.alias("tf"), rarity.alias("idf"), (tf * rarity).alias("tf_idf"))

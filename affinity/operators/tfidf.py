@@ -47,14 +47,7 @@ def tfidf_of_counts(counts: DataFrame, term: str, document: str, corpus: DataFra
         n_documents = peaks.agg(F.count("f_max")).scalar()
     else:
         n_documents = row_count(corpus.select(document).distinct())
-    return weigh_terms(skew_join(counts, peaks, document), vocabulary, n_documents, term, document)
-
-
-def weigh_terms(
-    counts: DataFrame, vocabulary: DataFrame, n_documents: Column, term: str, document: str
-) -> DataFrame:
-    """Combine ``(term, document, f, f_max)`` with ``(term, n)`` into the columns of :func:`tfidf`."""
-    weighed = skew_join(counts, vocabulary, term).select(
+    weighed = skew_join(skew_join(counts, peaks, document), vocabulary, term).select(
         term,
         document,
         "f",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from affinity.cli import QUERIES
+from affinity.documents import scoring
 from tests.helpers import final_plan
 
 
@@ -44,3 +45,16 @@ def test_a_patients_events_never_meet_in_one_window(plan_of, name):
 @pytest.mark.parametrize("name", ["los_histogram", "item_count_histogram", "stacked_daily_items", "mutual_follows"])
 def test_the_table_is_scanned_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffle_joins"), [(2**25, 0), (2**14, 1)])
+def test_document_scores_take_two_scans_and_shuffle_no_common_word(
+    plan_of, monkeypatch, broadcast_bytes, shuffle_joins
+):
+    staged, stage = [], scoring.stage
+    monkeypatch.setattr(scoring, "stage", lambda rows: staged.append(final_plan(rows)) or stage(rows))
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", broadcast_bytes)
+    plan = plan_of("document_tfidf")
+    assert "".join([plan, *staged]).count("documents.parquet") == 2
+    assert "ShuffledHashJoin" not in plan
+    assert plan.count("SortMergeJoin") == len(re.findall("BroadcastHashJoin.*LeftAnti", plan)) == shuffle_joins

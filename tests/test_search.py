@@ -38,6 +38,16 @@ def test_both_forms_of_tfidf_give_the_worked_values(spark, corpus):
     assert_same_rows(narrow.where("d = 1").select("w", "idf"), [("red", -1.0), ("fox", 0.0)])
 
 
+def test_the_best_document_of_each_word_worked_by_hand(corpus):
+    expected = [("red", 1, 1.0), ("fox", 1, 2 / 3), ("hen", 2, 1.0), ("grey", 3, 1.0), ("owl", 4, 2.0)]
+    assert_same_rows(search.best_document_per_word(corpus), expected)
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_scores(corpus, monkeypatch):
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", 130)
+    assert_same_rows(scoring.document_tfidf(corpus), SCORES)
+
+
 def test_a_repeated_word_counts_again_and_a_part_of_a_word_does_not(corpus):
     words = ["hen", "hen", "fox", "ow", "unknown"]
     assert_same_rows(search.rank_documents(corpus, words), [(2, 1, 2.0), (3, 2, 2.0), (1, 3, 2 / 3)])
