@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from affinity.catalog.relevance import tag_tokens
 from affinity.catalog.similarity import MIN_LIKERS, movies_by_likers, seen_movies
 from affinity.functions.numeric import score_key
+from affinity.operators.jaccard.index import similarity_index
 from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
-from affinity.operators.jaccard.pairs import neighbours
 from affinity.operators.jaccard.sets import with_sizes
 from affinity.operators.ranking import number_rows, top_k
-from affinity.operators.search.matching import all_matches, query_terms, term_list
+from affinity.operators.search.matching import all_matches, query_terms, rank_matches, term_list
 from affinity.operators.search.pruning import leading_matches
 from affinity.plans.joins import keep_key, keep_keys, one_key, skew_join
 from affinity.plans.staging import stage
@@ -64,34 +64,48 @@ def by_similar_movies(
 
 
 def by_similar_users(ratings: DataFrame, tags: DataFrame, user_id: int | None = None, k: int = 10) -> DataFrame:
-    """From each of the most similar users who have one, their best-rated movie that the user has not seen.
-
-    If the user knows ``n`` of a neighbour's movies, the answer is among the neighbour's best ``n + 1``. Only
-    those are looked at, so a neighbour with a huge history costs no more than any other.
-    """
+    """From each of the most similar users who have one, their best-rated movie that the user has not seen."""
     seen = stage(seen_movies(ratings, tags))
     members = seen.select("user_id", "movie_id", "rated", F.col("rating").isNotNull())
     members = members.toDF("entity", "member", "held", "offered")
-    nearest = stage(nearest_with_news(members, k, one_key(ratings.sparkSession, user_id)))
-    wanted = nearest.select(
-        F.col("a").alias("user_id"),
-        "rank",
-        F.col("b").alias("similar_id"),
-        "ji",
-        F.explode(F.sequence(F.lit(1), F.col("known") + 1)).alias("place"),
-    )
-    offers = seen.where(F.col("rating").isNotNull()).select(F.col("user_id").alias("similar_id"), "movie_id", "rating")
-    if user_id is not None:
-        offers = keep_keys(offers, "similar_id", nearest.select("b"))
-    favourites = number_rows(offers, [F.desc("rating"), "movie_id"], per=["similar_id"], name="place")
-    unseen = skew_join(wanted, favourites, ["similar_id", "place"]).join(
-        seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"
+    nearest = nearest_with_news(members, k, one_key(ratings.sparkSession, user_id))
+    offered = favourite_unseen(nearest.select("a", "rank", "b", "ji", "known"), seen)
+    return offered.withColumnsRenamed({"a": "user_id", "b": "similar_id"})
+
+
+def favourite_unseen(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Replace a pair's ``known`` by the ``movie_id`` and ``rating`` of the best movie of ``b`` that ``a`` has not seen.
+
+    If ``a`` knows at most ``known`` of the movies of ``b``, the answer is among the best ``known + 1``. Only those are
+    looked at, so a neighbour with a huge history costs no more than any other. A pair without an answer is dropped.
+    """
+    wanted = pairs.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + 1)))
+    offers = seen.where(F.col("rating").isNotNull()).select(F.col("user_id").alias("b"), "movie_id", "rating")
+    favourites = number_rows(offers, [F.desc("rating"), "movie_id"], per=["b"], name="place")
+    unseen = skew_join(wanted, favourites, ["b", "place"]).join(
+        seen.select(F.col("user_id").alias("a"), "movie_id"), ["a", "movie_id"], "left_anti"
     )
-    return unseen.groupBy("user_id", "rank", "similar_id", "ji").agg(
+    return unseen.groupBy(*pairs.drop("known").columns).agg(
         F.min_by("movie_id", "place").alias("movie_id"), F.max("rating").alias("rating")
     )
 
 
+def related_by_tags(scores: DataFrame, movies: DataFrame, movie_id: int | None = None, k: int = 10) -> DataFrame:
+    """The listed movies whose profiles of ``tfidf_tags`` have the highest cosine with a movie's own."""
+    weights = stage(scores.where(F.col("idf") > 0).select("movie_id", "token", "tf_idf"))
+    lengths = weights.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("length"))
+    unit = skew_join(weights, lengths, "movie_id").select("token", "movie_id", F.col("tf_idf") / F.col("length"))
+    unit = stage(unit.toDF("term", "target", "score"))
+    index = keep_keys(unit, "target", movies.select("movie_id"))
+    profiles = keep_key(unit.toDF("term", "query", "weight"), "query", movie_id)
+
+    # One more is asked for, since a listed movie finds itself.
+    others = leading_matches(index, profiles, k + 1).where(F.col("query") != F.col("target"))
+    best = rank_matches(others.drop("rank"), k).toDF("movie_id", "related_id", "cosine", "rank")
+    titled = skew_join(best, movies.withColumnRenamed("movie_id", "related_id"), "related_id")
+    return titled.select("movie_id", "rank", "related_id", "title", "cosine")
+
+
 def from_liked_movies(
     ratings: DataFrame,
     tags: DataFrame,
@@ -103,28 +117,28 @@ def from_liked_movies(
     """The listed, unseen movies with the highest similarity summed over all movies that the user liked."""
     sets = movies_by_likers(ratings, min_likers)
     liked = keep_key(sets, "member", user_id).select("member", "entity", F.lit(1)).toDF("query", "term", "weight")
-    similar = keep_keys(_similarity_index(sets, liked, user_id is None), "target", movies.select("movie_id"))
+    sources = None if user_id is None else liked.select("term")
+    similar, asked = similarity_index(sets, liked, sources, movies.select("movie_id"))
     seen = keep_key(seen_movies(ratings, tags), "user_id", user_id).select("user_id", "movie_id")
     seen = stage(seen.toDF("query", "target"))
 
-    best = leading_matches(stage(similar), liked, k, seen).toDF("user_id", "movie_id", "sum_ji", "rank")
+    best = leading_matches(similar, asked, k, seen).toDF("user_id", "movie_id", "sum_ji", "rank")
     return skew_join(best, movies, "movie_id").select("user_id", "rank", "movie_id", "title", "sum_ji")
 
 
+def token_uses(tags: DataFrame) -> DataFrame:
+    """``(movie_id, token, users)``: how many users put each token on each movie."""
+    return tag_tokens(tags).groupBy("movie_id", "token").agg(F.count_distinct("user_id").alias("users"))
+
+
 def new_tags(tags: DataFrame, movie_id: int | None = None, k: int = 5) -> DataFrame:
     """The tokens that a movie lacks and that are most similar to those it has.
 
     Each of the movie's tokens weighs as much as the number of users who put it there.
     """
-    uses = stage(tag_tokens(tags).groupBy("movie_id", "token").agg(F.count_distinct("user_id").alias("users")))
+    uses = stage(token_uses(tags))
     own = keep_key(uses, "movie_id", movie_id).toDF("query", "term", "weight")
     sets = with_sizes(uses.select("token", "movie_id").toDF("entity", "member"))
-    similar = stage(_similarity_index(sets, own, movie_id is None))
-    best = leading_matches(similar, own, k, excluded=own.select("query", F.col("term").alias("target")))
+    similar, asked = similarity_index(sets, own, None if movie_id is None else own.select("term"))
+    best = leading_matches(similar, asked, k, excluded=own.select("query", F.col("term").alias("target")))
     return best.select("query", "rank", "target", "score").toDF("movie_id", "rank", "token", "sum_ji")
-
-
-def _similarity_index(sets: DataFrame, queries: DataFrame, all_terms: bool) -> DataFrame:
-    """The neighbours of all sets, or only of those that the queries name, as a search index."""
-    pairs = neighbours(sets, None if all_terms else queries.select("term"))
-    return pairs.select("a", "b", "ji").toDF("term", "target", "score")

@@ -8,7 +8,7 @@ from affinity.operators.jaccard.pairs import neighbours, score_pairs
 from affinity.operators.jaccard.sets import sized_sets
 from affinity.operators.ranking import top_k
 from affinity.plans.joins import keep_key, one_key, skew_join, tiled_join
-from affinity.plans.staging import GrowingTable, stage
+from affinity.plans.staging import GrowingTable, release, stage
 
 MIN_SET_SIZE = 20
 """Accounts with a smaller set are not compared: their overlap would be chance."""
@@ -85,7 +85,8 @@ def by_followers(edges: DataFrame, user_id: int | None = None, min_size: int = M
             options.agg(F.min_by("recommended_id", "rank").alias("recommended_id"), F.max("ji").alias("ji"))
         )
         cut_short = nearest.where(F.col("rank") == depth).select("via_id")
-        waiting = stage(skew_join(waiting.join(answered, "user_id", "left_anti"), cut_short, "via_id"))
+        served, waiting = waiting, stage(skew_join(waiting.join(answered, "user_id", "left_anti"), cut_short, "via_id"))
+        release(served, nearest)
         if waiting.isEmpty():
             return answers.read()
         depth *= DEPTH_GROWTH

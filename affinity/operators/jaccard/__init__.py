@@ -6,6 +6,7 @@ Sets stay in long form, one row per member, so a set of any size is spread over
 * ``pairs``: every pair that overlaps, a full matrix, or given pairs;
 * ``strong``: exactly the pairs above a threshold;
 * ``nearest``: exactly the closest sets of each set;
+* ``index``: for a search, each set's summed similarity to several others;
 * ``minhash``: nearly all pairs above a threshold.
 
 Pairs have the columns ``a`` and ``b`` (the entities), ``i`` and ``u`` (the sizes of intersection and union)

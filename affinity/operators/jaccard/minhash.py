@@ -15,14 +15,18 @@ HASHES_PER_BAND = 3
 BANDS_PER_AGGREGATE = 8
 
 CROWDED_BUCKET = 500
-"""The sets of a fuller bucket are compared by the exact threshold join instead of pair by pair."""
 
 
-def likely_strong_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
+def likely_strong_pairs(
+    sets: DataFrame, threshold: float, miss_rate: float = 0.002, crowded_bucket: int = CROWDED_BUCKET
+) -> DataFrame:
     """Pairs with ``a < b`` and ``ji >= threshold``, each missed with a chance of at most ``miss_rate``.
 
     Two sets become candidates if they agree on all minimum hashes of a band, as equal sets always do.
     Candidates are then scored exactly, so no pair below the threshold appears. A rerun gives the same rows.
+
+    The sets of a bucket with more than ``crowded_bucket`` go through the exact threshold join instead of being paired
+    with each other. That finds all that the bucket would have, and can only add true pairs.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie strictly between 0 and 1")
@@ -31,7 +35,7 @@ def likely_strong_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.
     shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
     placed = stage(skew_join(placed, shared_buckets, "bucket"))
 
-    is_crowded = F.col("count") > CROWDED_BUCKET
+    is_crowded = F.col("count") > crowded_bucket
     roomy, crowded = placed.where(~is_crowded).drop("count"), placed.where(is_crowded).select("entity")
     candidates = pair_up(roomy, roomy, ["bucket"]).where((F.col("a") < F.col("b")) & sizes_allow(threshold))
     pairs = score_pairs(sets, candidates.select("a", "b").distinct()).where(F.col("ji") >= threshold)

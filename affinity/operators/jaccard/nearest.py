@@ -3,12 +3,17 @@
 Pairs that share an ordinary member are counted in full. That gives each set a floor, its ``k``-th best
 index so far. What is left are partners through hubs alone, and among partners with the same hubs the
 smallest sets always win. So a set is compared only with the first few of each such class, and only under
-hubs through which it can still reach its floor. The holders of a hub are never paired with each other.
+hubs through which it can still reach its floor.
+
+With few hubs there are few classes, and the work is linear. With many, nearly every set is a class of its own, and
+the comparisons grow with the square of the sets, as for any exact search. They are then a few bit operations each,
+made once per pair, and only about ``k`` rows per set and tile of partners are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +27,11 @@ from affinity.operators.jaccard.hubs import (
     meet,
     possible_common_hubs,
 )
-from affinity.operators.jaccard.sets import both_sizes, jaccard_columns, pair_up
+from affinity.operators.jaccard.masks import closest_in_tile
+from affinity.operators.jaccard.sets import both_sizes, jaccard_columns
 from affinity.operators.product.kernel import possible_leaders
 from affinity.operators.ranking import top_k
-from affinity.plans.joins import keep_keys, skew_join
+from affinity.plans.joins import keep_keys, measure_join, skew_join, tiled_groups
 from affinity.plans.staging import stage
 
 
@@ -77,12 +83,7 @@ def nearest_with_news(members: DataFrame, k: int, sources: DataFrame | None = No
     # Partners that offer only hubs can stand in for each other only if they offer the same ones.
     only_hubs = F.when(F.array_size("offered_hubs") == F.col("offers"), F.col("offered_hubs"))
     partners = profiles.where(F.col("offers") > 0).withColumn("only_hubs", only_hubs)
-    through_hubs = (
-        _hub_partners(askers, partners, k, ["only_hubs"])
-        .withColumn("known", common_hubs("a_seen_hubs", "b_offered_hubs"))
-        .where(has_news)
-        .join(spent, ["a", "b"], "left_anti")
-    )
+    through_hubs = _hub_partners(askers, partners, k, ["only_hubs"]).join(spent, ["a", "b"], "left_anti")
     return _merge(found, through_hubs, k)
 
 
@@ -132,16 +133,32 @@ def _hub_partners(askers: DataFrame, partners: DataFrame, k: int, alike: Sequenc
     def tier(rank: Column) -> Column:
         return F.greatest(F.ceil(F.log2(rank / (k + 1))), F.lit(0))
 
-    probes = hub_suffixes(askers).where(best_index_of_suffix() >= F.col("floor"))
-    probes = stage(probes.withColumn("tier", F.explode(F.sequence(F.lit(0), tier(F.col("barred") + k + 1)))))
-    depth = k + 1 + (probes.agg(F.max("barred")).first()[0] or 0)
+    probes = hub_suffixes(askers.withColumn("depth", F.col("barred") + k + 1))
+    probes = probes.where(best_index_of_suffix() >= F.col("floor"))
+    probes = stage(probes.withColumn("tier", F.explode(F.sequence(F.lit(0), tier(F.col("depth"))))))
+    depth = probes.agg(F.max("depth")).first()[0] or 1
     smallest = top_k(hub_suffixes(partners), ["size", "entity"], depth, per=["hub", "hubs", *alike])
-    smallest = stage(smallest.withColumn("tier", tier(F.col("rank"))))
-    return (
-        pair_up(probes, smallest, ["hub", "tier"])
-        .select("*", *jaccard_columns(common_hubs(), both_sizes()))
-        .where((F.col("a") != F.col("b")) & (F.col("ji") >= F.col("a_floor")))
-    )
+    smallest = stage(smallest.withColumn("tier", tier(F.col("rank"))).drop("rank", *alike))
+
+    # Sets meet under each hub that they share, unless meeting every partner just once makes fewer pairs.
+    on = ["hub", "tier"]
+    layouts = [(probes, smallest), (_under_no_hub(probes, F.col("tier").alias("asked")), _under_no_hub(smallest))]
+    size, sides = min(((measure_join(*sides, on), sides) for sides in layouts), key=lambda layout: layout[0].pairs)
+
+    def compare(asking: pa.Table, offering: pa.Table) -> pa.Table:
+        return closest_in_tile(asking, offering)
+
+    entity = askers.schema["entity"].dataType.simpleString()
+    schema = f"a {entity}, b {entity}, shared smallint, sizes bigint, known smallint"
+    pairs = tiled_groups(*sides, on, size).applyInArrow(compare, schema).where(F.col("a") != F.col("b"))
+    return pairs.select("a", "b", *jaccard_columns(F.col("shared"), F.col("sizes")), F.col("known").cast("bigint"))
+
+
+def _under_no_hub(suffixes: DataFrame, *apart: Column) -> DataFrame:
+    """One row per set and value of ``apart``, with its longest suffix and its first tier."""
+    per_set = suffixes.groupBy(*suffixes.drop("hub", "hubs", "tier").columns, *apart)
+    merged = per_set.agg(F.max_by("hubs", F.array_size("hubs")).alias("hubs"), F.min("tier").alias("tier"))
+    return merged.withColumn("hub", F.lit(0))
 
 
 def _merge(found: DataFrame, through_hubs: DataFrame, k: int) -> DataFrame:

@@ -1,19 +1,24 @@
 """Exactly the pairs whose index reaches a threshold, without pairing up the holders of hubs."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.jaccard.hubs import (
+    MAX_HUBS,
     best_index_of_suffix,
     common_hubs,
     fullest_overlap,
-    hub_suffixes,
     index_bounds,
     meet,
 )
 from affinity.operators.jaccard.sets import both_sizes, jaccard_columns, pair_up, sizes_allow
-from affinity.plans.joins import keep_keys, skew_join, tiled_join
-from affinity.plans.staging import stage
+from affinity.plans.joins import JoinSize, keep_keys, measure_join, skew_join, tiled_join
+from affinity.plans.staging import release, stage
+
+PAIRS_PER_ROW = 16
+"""Shuffling one more row of keys costs about as much as testing this many candidate pairs."""
 
 
 def strong_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -60,11 +65,54 @@ def _strong_classes(profiles: DataFrame, threshold: float) -> tuple[DataFrame, D
     classes = stage(hub_heavy.groupBy("hubs", "size").agg(F.min("entity").alias("entity")))
     members = skew_join(hub_heavy, classes.withColumnRenamed("entity", "leader"), ["hubs", "size"])
 
-    prefixes = hub_suffixes(classes).where(best_index_of_suffix() >= threshold)
+    keys = prefix_keys(classes, threshold)
+    most = F.col("a_depth") + F.least(F.array_size("a_hubs"), F.array_size("b_hubs"))
     class_pairs = (
-        pair_up(prefixes, prefixes, ["hub"])
-        .where((F.col("a") <= F.col("b")) & sizes_allow(threshold))
-        .select("a", "b", *jaccard_columns(common_hubs(), both_sizes()))
+        pair_up(keys, keys, ["key"])
+        .where((F.col("a") <= F.col("b")) & (most / (both_sizes() - most) >= threshold))
+        .select("a", "b", *jaccard_columns(F.col("a_depth") + common_hubs(), both_sizes()))
         .where(F.col("ji") >= threshold)
     )
     return stage(members.select("entity", "leader")), stage(fullest_overlap(class_pairs))
+
+
+def prefix_keys(classes: DataFrame, threshold: float) -> DataFrame:
+    """Rows with a ``key`` of ``depth`` hubs and the ``hubs`` that follow. Two strong classes have a key in common.
+
+    That key is the rarest hubs that they share. A class needs a key only if enough hubs follow it for the overlap
+    that it must reach. Longer keys make more rows and fewer chance meetings, so they grow for as long as that pays.
+    """
+    smallest = classes.agg(F.min("size")).scalar()
+    overlap = F.greatest(threshold * F.col("size"), threshold / (1 + threshold) * (F.col("size") + smallest))
+    empty = classes.withColumns({"key": F.lit(""), "depth": F.lit(0), "need": F.ceil(overlap - 1e-9)})
+    keys = stage(_longer(empty))
+    size = measure_join(keys, keys, "key")
+    for depth in count(1):
+        tips = keys.where(F.col("depth") == depth)
+        if size.pairs <= PAIRS_PER_ROW * (tips.agg(F.sum(_choices())).first()[0] or 0):
+            break
+        # A class that needs no more than it has in its key keeps that key too.
+        longer = stage(_longer(tips).unionByName(keys.where(F.col("need") <= F.col("depth"))))
+        longer_size = measure_join(longer, longer, "key")
+        if _cost(longer_size) >= _cost(size):
+            release(longer)
+            break
+        release(keys)
+        keys, size = longer, longer_size
+    return keys
+
+
+def _choices() -> Column:
+    """How many of a row's next hubs leave enough others to reach its ``need``."""
+    left = F.array_size("hubs")
+    return F.greatest(F.least(left, F.col("depth") + left - F.col("need") + 1), F.lit(0)).cast("int")
+
+
+def _longer(keys: DataFrame) -> DataFrame:
+    chosen = keys.select("*", F.posexplode(F.slice("hubs", 1, _choices())).alias("place", "hub"))
+    grown = {"key": F.concat_ws(" ", "key", "hub"), "hubs": F.slice("hubs", F.col("place") + 2, MAX_HUBS)}
+    return chosen.withColumns(grown | {"depth": F.col("depth") + 1}).drop("place", "hub")
+
+
+def _cost(size: JoinSize) -> float:
+    return size.pairs + PAIRS_PER_ROW * size.left_rows

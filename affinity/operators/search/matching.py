@@ -64,13 +64,16 @@ def term_columns(index: DataFrame) -> list[str]:
     return index.drop("target", "score").columns
 
 
-def with_vetoes(index: DataFrame, queries: DataFrame, excluded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def with_vetoes(index: DataFrame, queries: DataFrame, excluded: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """An index and queries under which the pairs ``(query, target)`` in ``excluded`` score minus infinity.
 
     Every target gets a term of its own with that score, and a query excludes it by asking for the term.
-    Targets must have the same type as terms.
+    Terms must be text, or have the type of the targets.
     """
-    own_term, ordinary = {"term": F.col("target"), "vetoes": F.lit(True)}, {"vetoes": F.lit(False)}
+    if excluded is None:
+        return index, queries
+    own_term = {"term": F.col("target").cast(index.schema["term"].dataType), "vetoes": F.lit(True)}
+    ordinary = {"vetoes": F.lit(False)}
     vetoes = index.select("target").distinct().withColumns(own_term | {"score": F.lit(-math.inf)})
     asked = excluded.withColumns(own_term | {"weight": F.lit(1)}).drop("target")
     return index.withColumns(ordinary).unionByName(vetoes), queries.withColumns(ordinary).unionByName(asked)

@@ -37,7 +37,7 @@ _TIE_MARGIN = 3 * 10.0**-SCORE_DECIMALS
 ship_with_tasks(__name__)
 
 
-def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
+def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
     """The rows of ``best_matches`` without the ``excluded`` pairs, found by pruning where that pays.
 
     Scores and weights must be positive.
@@ -56,7 +56,8 @@ def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: Data
         shortlist=_can_reach_floor,
         sums={"score": ("weight", "score"), "ruled_out": ("skipped", None)},
     )
-    hopeful = stage(seen.where(_can_reach_floor(seen)).join(excluded, ["query", "target"], "left_anti").drop("floor"))
+    hopeful = seen.where(_can_reach_floor(seen)).drop("floor")
+    hopeful = stage(hopeful if excluded is None else hopeful.join(excluded, ["query", "target"], "left_anti"))
     raised = skew_join(hopeful, _floors(rank_matches(hopeful, k), k), "query", "left").fillna({"floor": 0.0})
     finalists = stage(raised.where(_can_reach_floor(raised)).select("query", "target"))
     return rank_matches(add_up(tiled_join(finalists, queries, "query").join(index, ["term", "target"])), k)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.plans.parallel import MAX_TASKS
@@ -125,8 +125,18 @@ def tiled_join(
     Both sides are read more than once, so they should be staged or cheap. ``size`` spares one pass if the
     caller has measured the join already.
     """
-    keys = _as_list(on)
-    size = size or measure_join(left, right, keys)
+    left, right, keys = _tiles(left, right, _as_list(on), size or measure_join(left, right, on))
+    return left.join(right.hint("merge"), keys).drop("_left_tile", "_right_tile")
+
+
+def tiled_groups(left: DataFrame, right: DataFrame, on: str | Sequence[str], size: JoinSize) -> PandasCogroupedOps:
+    """The tiles of :func:`tiled_join` as pairs of groups, for a task that keeps only a few of a tile's pairs."""
+    left, right, keys = _tiles(left, right, _as_list(on), size)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+
+
+def _tiles(left: DataFrame, right: DataFrame, keys: list[str], size: JoinSize) -> tuple[DataFrame, DataFrame, list]:
+    """Both sides dealt to their tasks, and the columns that name a tile."""
     if max(size.widest_left, size.widest_right) > TILE_SIDE:
         wide_keys = (
             _rows_per_key(left, right, keys)
@@ -139,8 +149,7 @@ def tiled_join(
         keys = [*keys, "_left_tile", "_right_tile"]
     wanted = math.ceil((size.pairs + size.left_rows + size.right_rows) / ROWS_PER_TASK)
     tasks = min(max(wanted, left.sparkSession.sparkContext.defaultParallelism), MAX_TASKS)
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    return joined.drop("_left_tile", "_right_tile")
+    return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
 
 
 def _deal_into_tiles(side: DataFrame, keys: list[str], wide_keys: DataFrame, own: str, other: str) -> DataFrame:

@@ -3,16 +3,20 @@
 import random
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from affinity.catalog import queries, sql
-from affinity.operators.jaccard import hubs, minhash
+from affinity.catalog import queries, recommend, sql
+from affinity.follows.recommend import accounts_by_followed, accounts_by_followers
+from affinity.operators.jaccard import hubs, minhash, nearest, strong
 from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
 from affinity.operators.jaccard.pairs import full_matrix, neighbours, overlapping_pairs, score_pairs
 from affinity.operators.jaccard.sets import sized_sets
 from affinity.operators.jaccard.strong import strong_links, strong_pairs
-from tests.helpers import assert_same_rows, components, frame, side_by_side, sql_rows
+from affinity.plans.joins import measure_join
+from tests import awkward_data
+from tests.helpers import assert_matches_sql, assert_same_rows, components, frame, side_by_side, sql_rows
 
 HUB_SETTINGS = {"no hubs": (1000, 1000), "some hubs": (12, 1000), "more hubs than fit": (4, 3), "all hubs": (0, 1000)}
 
@@ -53,6 +57,15 @@ def test_worked_example_with_a_disjoint_pair(spark):
     assert_same_rows(full_matrix(sets, 3), [(1, 2, 2, 5, 0.4), (1, 3, 0, 5, 0.0), (2, 3, 1, 5, 0.2)])
 
 
+def test_both_similarities_of_a_small_follow_graph_worked_by_hand(spark):
+    follows = {1: (2, 3, 4), 2: (1, 3, 4, 5), 3: (4, 5), 4: (2, 3, 5), 5: (4,)}
+    edges = frame(spark, [(a, b) for a in follows for b in follows[a]], "user_id bigint, follows_id bigint")
+    by_followed = [2 / 5, 1 / 4, 2 / 4, 1 / 3, 2 / 4, 2 / 5, 1 / 4, 1 / 4, 1 / 2, 0]
+    by_followers = [0, 1 / 3, 1 / 4, 1 / 3, 2 / 3, 1 / 5, 1 / 4, 2 / 5, 2 / 4, 2 / 5]
+    for sets, expected in ((accounts_by_followed(edges), by_followed), (accounts_by_followers(edges), by_followers)):
+        assert [row.ji for row in sorted(full_matrix(sets, 5).collect())] == pytest.approx(expected)
+
+
 def test_overlapping_and_given_pairs(spark):
     sets = random_sets(1)
     table, expected = as_table(spark, sets), all_overlaps(sets)
@@ -113,25 +126,79 @@ def test_a_member_of_every_set_does_not_make_all_pairs(spark):
     members = F.explode(F.array(F.lit(-1), F.col("id") * 2, F.floor(F.col("id") / 2) * 2 + 1))
     sets = sized_sets(spark.range(100_000).select("id", members.alias("member")), "id", "member")
     assert strong_pairs(sets, 0.5).count() == 50_000
-    nearest = nearest_sets(sets, 3).where(F.col("a").isin(1, 777)).select("a", "rank", "b", "ji")
+    found = nearest_sets(sets, 3).where(F.col("a").isin(1, 777)).select("a", "rank", "b", "ji")
     expected = [(1, 1, 0, 0.5), (1, 2, 2, 0.2), (1, 3, 3, 0.2), (777, 1, 776, 0.5), (777, 2, 0, 0.2), (777, 3, 1, 0.2)]
-    assert_same_rows(nearest, expected)
+    assert_same_rows(found, expected)
+
+
+@pytest.fixture(scope="module")
+def many_hubs(spark):
+    """Sets of 10 out of 40 popular members and one of their own, and how many members each two of them share."""
+    draw = random.Random(7)
+    sets = {entity: {*draw.sample(range(40), 10), 100 + entity} for entity in range(6_000)}
+    masks = np.array([sum(1 << member for member in members if member < 40) for members in sets.values()])
+    shared = np.bitwise_count(masks[:, None] & masks)
+    np.fill_diagonal(shared, 0)
+    return as_table(spark, sets), shared
+
+
+def watch_calls(monkeypatch, module, name):
+    """A list that gets the arguments of every call of a module's function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given, **named: calls.append(given) or function(*given, **named))
+    return calls
+
+
+def test_with_many_hubs_few_pairs_are_candidates_for_a_threshold(many_hubs, monkeypatch):
+    monkeypatch.setattr(hubs, "HUB_HOLDERS", 100)
+    (table, shared), joins = many_hubs, watch_calls(monkeypatch, strong, "pair_up")
+    assert_same_rows(strong_pairs(table, 0.5).select("a", "b"), np.argwhere(np.triu(shared >= 8)).tolist())
+    assert measure_join(*joins[0]).pairs < len(shared) ** 2 / 2 / 10
+
+
+def test_with_many_hubs_a_pair_is_scored_once_and_few_are_shuffled(many_hubs, monkeypatch):
+    monkeypatch.setattr(hubs, "HUB_HOLDERS", 100)
+    (table, shared), k, tiles = many_hubs, 3, 6
+    layouts, merges = (watch_calls(monkeypatch, nearest, name) for name in ("tiled_groups", "_merge"))
+    closest_first = np.argsort(10 - shared, axis=1, kind="stable")[:, :k].tolist()
+    expected = [(a, rank, b) for a, partners in enumerate(closest_first) for rank, b in enumerate(partners, start=1)]
+    assert_same_rows(nearest_sets(table, k).select("a", "rank", "b"), expected)
+    assert layouts[0][-1].pairs <= len(shared) ** 2
+    assert merges[0][1].count() <= (k + 1) * len(shared) * tiles
+
+
+def test_a_huge_movie_and_a_huge_user_do_not_put_all_pairs_into_the_index(spark, tmp_path, monkeypatch):
+    """Movie 0 has 600 tokens and user 0 likes 600 movies, which would make 359,400 pairs each."""
+    monkeypatch.setattr(hubs, "HUB_HOLDERS", 100)
+    likers = {movie: [0, *range(5 * movie + 1, 5 * movie + 10 + movie % 3)] for movie in range(600)}
+    tables = {
+        "movies": [(movie, "title") for movie in likers],
+        "movie_ratings": [(user, movie, 5.0) for movie, users in likers.items() for user in users],
+        "movie_tags": [(1, movie, f"w{n}", None) for n in range(600) for movie in (0, 1 + n // 3, 1 + n // 2)],
+    }
+    data_dir = awkward_data.write_folder(tmp_path, tables)
+    searches = watch_calls(monkeypatch, recommend, "leading_matches")
+
+    def check(name):
+        assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
+
+    side_by_side(check, ["recommend_tags", "recommend_from_liked_movies"])
+    assert [index.count() < 600 * 15 for index, *_ in searches] == [True, True]
 
 
 @pytest.mark.parametrize("crowded", [500, 5])
-def test_minhash_finds_nearly_all_strong_pairs_and_no_others(spark, monkeypatch, crowded):
-    monkeypatch.setattr(minhash, "CROWDED_BUCKET", crowded)
+def test_minhash_finds_nearly_all_strong_pairs_and_no_others(spark, crowded):
     sets = random_sets(6, 200)
-    strong = {pair for pair in all_overlaps(sets) if pair[0] < pair[1] and pair[4] >= 0.5}
-    found = [tuple(row) for row in minhash.likely_strong_pairs(as_table(spark, sets), 0.5).collect()]
-    assert {pair for pair in strong if pair[4] == 1} <= set(found) <= strong
-    assert len(found) == len(set(found)) >= 0.97 * len(strong)
+    wanted = {pair for pair in all_overlaps(sets) if pair[0] < pair[1] and pair[4] >= 0.5}
+    found = list(map(tuple, minhash.likely_strong_pairs(as_table(spark, sets), 0.5, crowded_bucket=crowded).collect()))
+    assert {pair for pair in wanted if pair[4] == 1} <= set(found) <= wanted
+    assert len(found) == len(set(found)) >= 0.97 * len(wanted)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_approximately_similar_users(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    strong = {(u1, u2, ji) for u1, u2, _, _, ji in sql_rows(data_dir, sql.SIMILAR_USERS_STRONG)}
+    wanted = {(u1, u2, ji) for u1, u2, _, _, ji in sql_rows(data_dir, sql.SIMILAR_USERS_STRONG)}
     found = set(map(tuple, queries.similar_users_approx(spark, data_dir).collect()))
-    assert found <= strong
-    assert len(found) >= 0.95 * len(strong)
+    assert found <= wanted
+    assert len(found) >= 0.95 * len(wanted)
