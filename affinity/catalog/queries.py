@@ -1,22 +1,35 @@
 """The catalog jobs, run on the tables of a data folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.catalog import loading, recommend, relevance, similarity, summaries
+from affinity.catalog import (
+    evaluation,
+    loading,
+    rating_model,
+    recommend,
+    relevance,
+    similarity,
+    stored,
+    summaries,
+    workflow,
+)
 from affinity.catalog.recommend import MIN_F_MAX
 from affinity.catalog.similarity import MIN_LIKERS
+from affinity.files import write_json
 from affinity.operators.jaccard.minhash import likely_strong_pairs
 from affinity.operators.jaccard.nearest import nearest_sets
-from affinity.operators.jaccard.pairs import full_matrix, neighbours, overlapping_pairs
+from affinity.operators.jaccard.pairs import full_matrix, overlapping_pairs
 from affinity.operators.jaccard.strong import strong_pairs
 from affinity.operators.sampling import DEFAULT_SEED, sample_rows
 from affinity.plans.joins import one_key
+from affinity.plans.parallel import run_together
 from affinity.plans.staging import scratch_folder
 from affinity.sources.lines import GOOD, HEADER
-from affinity.sources.tables import read_table
+from affinity.sources.tables import read_parquet, read_table
 
 # The theme that the text searches look for unless they are given another.
 THEME_IN_TITLE = "Christmas"
@@ -54,6 +67,26 @@ def catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loading.stack_kinds(exported._asdict()).select("kind", *loading.DATA_COLUMNS)
 
 
+def catalog_reload(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hand the catalog out as CSV and as Parquet under other column names, and return what loads back from each."""
+    work_dir = work_dir or scratch_folder(spark)
+    loading.export_for_exchange(spark, data_dir, f"{work_dir}/exchange")
+
+    def load(fmt: str) -> DataFrame:
+        tables = loading.load_catalog(spark, f"{work_dir}/exchange", f"{work_dir}/from_{fmt}", fmt).catalog
+        stacked = loading.stack_kinds(tables._asdict())
+        return stacked.select(F.lit(fmt).alias("file_format"), "kind", *loading.DATA_COLUMNS)
+
+    from_csv, from_parquet = run_together(spark, (partial(load, fmt) for fmt in ("csv", "parquet")))
+    return from_csv.union(from_parquet)
+
+
+def catalog_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the delivered catalog, save its scores and pairs once, and answer every recommendation from them."""
+    delivered, searches = (read_table(spark, data_dir, name) for name in ("catalog_lines", "tag_searches"))
+    return workflow.run_all(spark, delivered, searches, work_dir or scratch_folder(spark), "csv")
+
+
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lower-case token of every tag."""
     return relevance.tag_tokens(_tags(spark, data_dir))
@@ -124,11 +157,16 @@ def similar_movies(spark: SparkSession, data_dir: str, min_likers: int = MIN_LIK
 
 
 def movie_neighbours(
-    spark: SparkSession, data_dir: str, movie_id: int | None = None, min_likers: int = MIN_LIKERS
+    spark: SparkSession, data_dir: str, movie_id: int | None = None, pairs: str | None = None
 ) -> DataFrame:
-    """For one movie or all, every movie that shares a liker with it: a lookup table in both directions."""
-    sets = similarity.movies_by_likers(_ratings(spark, data_dir), min_likers)
-    return neighbours(sets, one_key(spark, movie_id)).select("a", "b", "ji").toDF("movie_id", "similar_id", "ji")
+    """Look one movie or all up in a saved table of ``similar_movies``, which is computed if no path is given."""
+    table = read_parquet(spark, pairs) if pairs else similar_movies(spark, data_dir)
+    return stored.neighbours(table, movie_id).select("a", "b", "ji").toDF("movie_id", "similar_id", "ji")
+
+
+def related_movies_by_tags(spark: SparkSession, data_dir: str, movie_id: int | None = None, k: int = 10) -> DataFrame:
+    """For one tagged movie or all, the movies whose tags describe them most alike. It needs no ratings."""
+    return recommend.related_by_tags(tfidf_tags(spark, data_dir), _movies(spark, data_dir), movie_id, k)
 
 
 def similar_movies_full_matrix(
@@ -191,6 +229,18 @@ def recommend_by_user(spark: SparkSession, data_dir: str, user_id: int | None =
     return recommend.by_similar_users(_ratings(spark, data_dir), _tags(spark, data_dir), user_id, k)
 
 
+def rating_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and export a model of how users rate movies, and return its prediction for every rated pair."""
+    return rating_model.train_ratings(_ratings(spark, data_dir), model_dir or scratch_folder(spark))
+
+
+def recommender_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hide one liked movie per user and return where each recommender ranks it. Saves ``hit_rates.json``."""
+    ranks = evaluation.hidden_ranks(_ratings(spark, data_dir), _tags(spark, data_dir), _movies(spark, data_dir))
+    write_json(spark, f"{output_dir or scratch_folder(spark)}/hit_rates.json", evaluation.hit_rates(ranks))
+    return ranks
+
+
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every whole tag was used, numbered in case-insensitive order."""
     return summaries.tag_counts(_tags(spark, data_dir))

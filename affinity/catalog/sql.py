@@ -51,6 +51,10 @@ FROM ({MOVIE_RATING_STATS}) JOIN movies USING (movie_id)
 WHERE num > 20 AND {condition} QUALIFY rank <= 20"""
 
 
+def _on_train_data(statement: str) -> str:
+    return statement.replace("movie_ratings", "train_ratings").replace("movie_tags", "train_tags")
+
+
 _TAG_SCORES = f"{_TOKENS}, {_scores('tokens', 'token', 'tokens')}"
 _TAG_PAIRS = f"{_TOKENS}, {jaccard_tables('tokens', 'token', 'movie_id')}"
 _MOVIE_PAIRS = f"{_LIKES}, {jaccard_tables('likes', 'movie_id', 'user_id', 10)}"
@@ -82,6 +86,20 @@ SELECT 'movies' AS kind, NULL::BIGINT AS user_id, movie_id, nullif(title, '') AS
 UNION ALL SELECT 'ratings', user_id, movie_id, NULL, rating, NULL, NULL FROM movie_ratings
 UNION ALL SELECT 'tags', user_id, movie_id, NULL, NULL, nullif(tag, ''), tagged_at FROM movie_tags"""
 
+CATALOG_RELOAD = """
+WITH stacked AS (
+    SELECT 'movies' AS kind, NULL::BIGINT AS user_id, movie_id, title,
+           NULL::DOUBLE AS rating, NULL::VARCHAR AS tag, NULL::BIGINT AS tagged_at FROM movies
+    UNION ALL SELECT 'ratings', user_id, movie_id, NULL, rating, NULL, NULL FROM movie_ratings
+    UNION ALL SELECT 'tags', user_id, movie_id, NULL, NULL, tag, tagged_at FROM movie_tags)
+SELECT 'parquet' AS file_format, * FROM stacked
+UNION ALL
+SELECT 'csv', kind, user_id, movie_id, title, CASE WHEN isfinite(rating) THEN rating END, nullif(tag, ''),
+       CASE WHEN tagged_at BETWEEN 0 AND 999999999999999999 THEN tagged_at END
+FROM stacked
+WHERE least(user_id, movie_id) >= 0 AND greatest(user_id, movie_id) <= 999999999999999999
+      AND title IS DISTINCT FROM ''"""
+
 TAG_TOKENS = f"WITH {_TOKENS} SELECT * FROM tokens"
 
 TITLE_WORDS = f"WITH {_TITLE_WORDS} SELECT * FROM title_words"
@@ -167,6 +185,55 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ji DESC, simila
        similar_id, ji, movie_id, rating
 FROM best QUALIFY rank <= 10"""
 
+RELATED_MOVIES_BY_TAGS = f"""
+WITH {_TAG_SCORES},
+unit AS (
+    SELECT movie_id, token, tf_idf / sqrt(sum(tf_idf ** 2) OVER (PARTITION BY movie_id)) AS weight
+    FROM scores WHERE idf > 0),
+cosines AS (
+    SELECT x.movie_id AS a, y.movie_id AS b, sum(x.weight * y.weight) AS cosine
+    FROM unit x JOIN unit y ON x.token = y.token AND x.movie_id <> y.movie_id GROUP BY ALL)
+SELECT a AS movie_id, row_number() OVER (PARTITION BY a ORDER BY round(cosine, 9) DESC, b)::INT AS rank,
+       b AS related_id, title, cosine
+FROM cosines JOIN movies ON movies.movie_id = b QUALIFY rank <= 10"""
+
+RECOMMENDER_EVALUATION = f"""
+WITH {_LIKES},
+held AS (
+    SELECT user_id, movie_id
+    FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM likes)
+    QUALIFY n >= 2 AND row_number() OVER (PARTITION BY user_id ORDER BY movie_id) - 1 = (user_id % n + n) % n),
+train_ratings AS (FROM movie_ratings ANTI JOIN held USING (user_id, movie_id)),
+train_tags AS (FROM movie_tags ANTI JOIN held USING (user_id, movie_id)),
+liked AS ({_on_train_data(RECOMMEND_FROM_LIKED_MOVIES)}),
+neighbour AS (SELECT user_id, movie_id, min(rank) AS rank FROM ({_on_train_data(RECOMMEND_BY_USER)}) GROUP BY ALL),
+likers AS (SELECT movie_id, count(*) AS n FROM likes ANTI JOIN held USING (user_id, movie_id) GROUP BY ALL),
+{_on_train_data(_SEEN)},
+popular AS (
+    SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id)::INT AS rank
+    FROM (FROM (SELECT user_id FROM held), (FROM likers SEMI JOIN movies USING (movie_id)))
+    ANTI JOIN seen USING (user_id, movie_id) QUALIFY rank <= 10)
+SELECT user_id, movie_id AS held_id,
+       liked.rank AS liked_rank, neighbour.rank AS neighbour_rank, popular.rank AS popular_rank
+FROM held LEFT JOIN liked USING (user_id, movie_id) LEFT JOIN neighbour USING (user_id, movie_id)
+LEFT JOIN popular USING (user_id, movie_id)"""
+
+CATALOG_END_TO_END = f"""
+WITH loaded AS (FROM ({CATALOG_LOAD}) WHERE accepted),
+movies AS (SELECT movie_id, arg_min(title, line_id) AS title FROM loaded WHERE kind = 'movies' GROUP BY ALL),
+movie_ratings AS (SELECT user_id, movie_id, rating FROM loaded WHERE kind = 'ratings'),
+movie_tags AS (SELECT user_id, movie_id, tag FROM loaded WHERE kind = 'tags')
+SELECT 'recommend_by_tag' AS kind, token AS asked, rank, movie_id::VARCHAR AS answer, tf_idf AS score,
+       NULL::BIGINT AS via_id
+FROM ({RECOMMEND_BY_TAG})
+UNION ALL SELECT 'recommend_by_tags', search_id::VARCHAR, rank, movie_id::VARCHAR, sum_tf_idf, NULL
+FROM ({RECOMMEND_BY_TAGS})
+UNION ALL SELECT 'recommend_by_similarity', movie_id::VARCHAR, rank, similar_id::VARCHAR, ji, NULL
+FROM ({RECOMMEND_BY_SIMILARITY})
+UNION ALL SELECT 'recommend_tags', movie_id::VARCHAR, rank, token, sum_ji, NULL FROM ({RECOMMEND_TAGS})
+UNION ALL SELECT 'recommend_by_user', user_id::VARCHAR, rank, movie_id::VARCHAR, ji, similar_id
+FROM ({RECOMMEND_BY_USER})"""
+
 TAG_COUNTS = """
 SELECT tag, count(*) AS n, row_number() OVER (ORDER BY lower(tag), tag) AS seq
 FROM movie_tags WHERE tag IS NOT NULL GROUP BY tag"""

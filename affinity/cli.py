@@ -7,13 +7,16 @@ command's arguments, and its docstring the help.
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from affinity.catalog import loading as catalog_loading
 from affinity.catalog import queries as catalog_queries
+from affinity.catalog import rating_model
+from affinity.catalog import workflow as catalog_workflow
 from affinity.charts import ingest, report
 from affinity.charts import queries as chart_queries
 from affinity.documents import queries as document_queries
@@ -29,6 +32,12 @@ from affinity.streaming import queries as stream_queries
 JOBS: dict[str, Callable] = {
     "load_catalog": catalog_loading.load_catalog,
     "export_catalog": catalog_loading.export_catalog,
+    "export_for_exchange": catalog_loading.export_for_exchange,
+    "catalog_build_index": catalog_workflow.build_index,
+    "catalog_ask": catalog_workflow.ask,
+    "catalog_answer_all": catalog_workflow.answer_all,
+    "catalog_run_all": catalog_workflow.run_all,
+    "predict_ratings": rating_model.predict_ratings,
     "load_follows": follow_loading.load_follow_graph,
     "ingest_charts": ingest.ingest_charts,
     "audit_charts": ingest.audit_charts,
@@ -43,22 +52,28 @@ JOBS: dict[str, Callable] = {
 }
 """Jobs that take files and folders of any name."""
 
-QUERIES: dict[str, Callable] = {
-    name: function
-    for module in (catalog_queries, document_queries, follow_queries, chart_queries, stay_queries, stream_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(catalog_queries, document_queries, follow_queries, chart_queries, stay_queries, stream_queries)
 """Queries over the tables of a data folder."""
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Mapping[str, Callable] = JOBS | QUERIES) -> argparse.ArgumentParser:
     """One sub-command per job and query. Unknown and abbreviated arguments are refused."""
     parser = argparse.ArgumentParser(prog="affinity", allow_abbrev=False)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in (JOBS | QUERIES).items():
+    for name, function in functions.items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text, allow_abbrev=False)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -89,12 +104,12 @@ def _number_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable] = JOBS | QUERIES) -> None:
     """Run one command, and save or show what it returns."""
     arguments = vars(build_parser().parse_args(argv))
     name, folder, write = arguments.pop("command"), arguments.pop("save_to"), WRITERS[arguments.pop("save_as")]
     arguments |= arguments.pop("options", {})
-    _deliver((JOBS | QUERIES)[name](build_session(), **arguments), folder and f"{folder}/{name}", write)
+    _deliver(functions[name](build_session(), **arguments), folder and f"{folder}/{name}", write)
 
 
 def _deliver(result: Any, folder: str | None, write: Callable[[DataFrame, str], DataFrame]) -> None:
