@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.stays.features import LABEL, feature_values
+from affinity.stays.features import CAREGIVER_FLAG, LABEL, feature_values
 from affinity.stays.model import StayModel
 from affinity.stays.validation import missing_from_request
 
@@ -15,6 +15,8 @@ def score_requests(requests: DataFrame, model: StayModel) -> DataFrame:
     repeated item counts, and an item without a finite value takes the model's stand-in.
     """
     fill = model.scaling.fill
-    records = requests.withColumns({"values": feature_values(fill), "missing": missing_from_request(fill)})
+    checked = requests.withColumn("missing", missing_from_request(fill))
+    # A regressor takes no nulls, not even in the rows whose prediction is discarded.
+    records = checked.fillna({CAREGIVER_FLAG: 0}).withColumn("values", feature_values(fill))
     prediction = F.when(F.array_size("missing") == 0, F.col("prediction")).alias("prediction")
     return model.predict(records).select("request_id", LABEL, "missing", prediction)

@@ -1,5 +1,6 @@
 """The graph jobs against textbook versions in Python."""
 
+import os
 import random
 from collections import defaultdict
 
@@ -97,3 +98,14 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, configure):
     expected = components(nodes, edges)
     sizes = list(expected.values())
     assert_same_rows(found, [(node, name, sizes.count(name)) for node, name in expected.items()])
+
+
+def test_what_a_loop_leaves_in_the_shared_folder_does_not_grow_with_its_steps(spark):
+    ring = frame(spark, [(node, (node + 1) % 5) for node in range(5)], "src bigint, dst bigint")
+
+    def tables_left(iterations):
+        before = len(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+        graph.pagerank(ring, iterations=iterations).collect()
+        return len(os.listdir(spark.conf.get("spark.checkpoint.dir"))) - before
+
+    assert tables_left(1) == tables_left(11) == 1
