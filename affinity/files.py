@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -44,6 +44,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
+def first_files(table: DataFrame, limit: int) -> list[str]:
+    """At most ``limit`` of the files that a table reads. ``inputFiles`` would fetch all their names one by one."""
+    files = table._jdf.inputFiles()
+    return [files[place] for place in range(min(limit, len(files)))]
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that ``DataFrame.inputFiles`` names."""
     file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
-from affinity.files import file_size
+from affinity.files import file_size, first_files
 
 SPLIT_BYTES = 128 * 2**20
 MAX_CONCURRENT_ACTIONS = 8
@@ -25,7 +25,7 @@ def spread(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
+    files = first_files(table, cores)
     if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SPLIT_BYTES:
         return table.repartition(cores)
     return table

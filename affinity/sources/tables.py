@@ -1,9 +1,11 @@
 """Tables as Parquet, CSV and JSON lines. Every writer replaces the table that it wrote before."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from affinity.files import parquet_columns
+from affinity.files import first_files, parquet_columns
 from affinity.sources.schemas import SCHEMAS
 
 # RFC 4180 with a header. Spark's defaults would trim text and treat the backslash as an escape.
@@ -40,8 +42,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     if not schema:
         return spark.read.parquet(path)
     table = spark.read.schema(schema).parquet(path)
-    for file in table.inputFiles()[:1]:
-        stored = {name.lower() for name in parquet_columns(spark, file)}
+    for file in first_files(table, 1):
+        partitioned_by = re.findall(r"([^/=]+)=[^/]*/", file)
+        stored = {name.lower() for name in parquet_columns(spark, file) + partitioned_by}
         if missing := [name for name in table.columns if name.lower() not in stored]:
             raise UnusableInputError(f"{path} has no column {', '.join(missing)}")
     return table

@@ -124,9 +124,11 @@ def test_unusable_input_is_refused_before_anything_is_replaced(spark, small_dir,
     assert [table.count() for table in read_catalog(spark, output)] == before
 
 
-def test_a_column_that_the_files_lack_is_not_read_as_nulls(spark, small_dir):
-    with pytest.raises(UnusableInputError, match="no column year"):
-        read_parquet(spark, f"{small_dir}/movies.parquet", "movie_id bigint, year int")
+def test_a_column_that_the_files_and_folders_lack_is_not_read_as_nulls(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "year=1999"))
+    assert_same_rows(read_parquet(spark, str(tmp_path), "id bigint, year int"), [(0, 1999)])
+    with pytest.raises(UnusableInputError, match="no column month"):
+        read_parquet(spark, str(tmp_path), "id bigint, month int")
 
 
 def test_a_catalog_is_not_loaded_over_itself(spark, small_dir, tmp_path):
