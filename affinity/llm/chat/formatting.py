@@ -13,6 +13,9 @@ from affinity.llm.chat.flatten import Flattener, MediaCosts
 from affinity.llm.chat.parts import part, read_parts
 from affinity.llm.chat.template import ChatTemplate
 from affinity.llm.tokens import Encoder, read_tokenizer
+from affinity.operators.ranking import number_rows
+from affinity.plans.joins import sized_join
+from affinity.plans.staging import stage
 
 TURNS_PER_PAGE = 128
 TURNS_PER_BLOCK = 4_096
@@ -23,6 +26,7 @@ _PAGES = pa.schema(
     {
         "conv_id": pa.int64(),
         "page": pa.int64(),
+        "sheet": pa.int64(),
         "n_turns": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
@@ -43,11 +47,13 @@ def format_conversations(
 ) -> DataFrame:
     """Format the turns ``(conv_id, turn, role)``, whose content is the list ``parts`` or else the column ``text``.
 
-    A result row is the ``page`` ``floor(turn / turns_per_page)`` of a conversation, so a huge conversation is never
-    gathered; most have only page 0. Its pages in order, with null last, make its whole text. A row has ``n_turns``,
-    the formatted ``text``, the ``loss_spans`` of the learned roles' texts, the ``attachments`` in order (``kind``,
-    ``uri``, ``offset`` of the placeholder, expanded ``tokens``), and ``n_tokens``: the tokens of all texts, one per
-    marker, and those of the attachments.
+    A result row holds at most ``turns_per_page`` turns, so a huge conversation is never gathered: its ``page`` is
+    ``floor(turn / turns_per_page)``, and if numbers repeat a page overflows from ``sheet`` 0 onto further ones. Most
+    conversations are one row; the rows of a longer one, in that order with the null page last, make its whole text.
+
+    A row has ``n_turns``, the formatted ``text``, the ``loss_spans`` of the learned roles' texts, the ``attachments``
+    in order (``kind``, ``uri``, ``offset`` of the placeholder, expanded ``tokens``), and ``n_tokens``: the tokens of
+    all texts, one per marker, and those of the attachments.
 
     A null role, text or list of parts is empty. Turns without a number form the null page, and those without a
     ``conv_id`` one conversation. Repeated rows are turns of their own; equal numbers are ordered by role and then
@@ -71,16 +77,29 @@ def format_conversations(
 
     content = F.array(part("text", text=plain_text())) if parts is None else parts
     turn = F.struct("turn", plain_text("role").alias("role"), content.alias("parts"))
-    pages = turns.groupBy(F.col("conv_id").cast("bigint"), F.floor(F.col("turn") / turns_per_page).alias("page"))
-    gathered = pages.agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.mapInArrow(render, from_arrow_schema(_PAGES))
+    page = F.floor(F.col("turn") / turns_per_page).alias("page")
+    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"), page)
+    sheets = _on_sheets(turns.select(key.alias("key"), turn.alias("turn")), turns_per_page).groupBy("key", "sheet")
+    gathered = sheets.agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list("turn")).alias("turns"))
+    return gathered.select("key.*", "sheet", "n_turns", "turns").mapInArrow(render, from_arrow_schema(_PAGES))
+
+
+def _on_sheets(keyed: DataFrame, turns_per_sheet: int) -> DataFrame:
+    """Add each turn's ``sheet``. Only the turns of pages that overflow have to be numbered for that."""
+    crowded = stage(keyed.groupBy("key").count().where(F.col("count") > turns_per_sheet).select("key"))
+    first_sheet = keyed.withColumn("sheet", F.lit(0).cast("bigint"))
+    if crowded.isEmpty():
+        return first_sheet
+    numbered = number_rows(sized_join(keyed, crowded, "key", "left_semi"), ["turn"], per=["key"])
+    overflowing = numbered.select("key", "turn", F.floor((F.col("seq") - 1) / turns_per_sheet).alias("sheet"))
+    return sized_join(first_sheet, crowded, "key", "left_anti").unionByName(overflowing)
 
 
 def _rows(pages: pa.RecordBatch, flattened: list[Flattener], encoder: Encoder) -> pa.RecordBatch:
     _, lengths = encoder.encode(pa.array([text for page in flattened for text in page.plain_texts], pa.string()))
     text_tokens = list_sums(lengths, np.array([len(page.plain_texts) for page in flattened]))
     columns = [
-        *(pages[name] for name in ("conv_id", "page", "n_turns")),
+        *(pages[name] for name in ("conv_id", "page", "sheet", "n_turns")),
         [page.text for page in flattened],
         [page.loss_spans for page in flattened],
         [page.attachments for page in flattened],

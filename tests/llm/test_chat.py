@@ -84,9 +84,10 @@ def test_odd_turns_and_a_conversation_of_many_pages(spark):
     odd = [(1, 0, None, "a"), (1, 1, "user", None), (1, 1, "assistant", "b"), (1, 1, "assistant", "b")]
     odd += [(1, None, "user", "late"), (None, 0, "user", ""), (2, -1, "assistant", long_text)]
     many = [(3, turn, "user", str(turn)) for turn in reversed(range(1_000))]
+    many += [(4, None, "user", f"{n % 300:03}") for n in range(600)]
     clashing = dict.fromkeys(["page", "parts", "turns", "n_turns"], F.lit("not this"))
     pages = format_conversations(frame(spark, odd + many, SCHEMAS["conversations"]).withColumns(clashing))
-    rows = pages.orderBy(F.col("page").asc_nulls_last()).collect()
+    rows = pages.orderBy(F.col("page").asc_nulls_last(), "sheet").collect()
 
     def read(conv_id):
         return TEMPLATE.read_turns("".join(row.text for row in rows if row.conv_id == conv_id))
@@ -95,6 +96,7 @@ def test_odd_turns_and_a_conversation_of_many_pages(spark):
     assert read(None) == [("user", "")]
     assert read(2) == [("assistant", long_text)]
     assert read(3) == [("user", str(turn)) for turn in range(1_000)]
+    assert read(4) == [("user", f"{n // 2:03}") for n in range(600)]
     assert max(row.n_turns for row in rows) == 128
 
 
