@@ -30,10 +30,11 @@ def text_runs(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches further, by the size of their ``text`` column."""
+    """Cut batches further, by the size of their ``text`` column. Arrow hands its idle memory back after each."""
     for batch in batches:
         for run in text_runs(batch["text"], limit):
             yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
