@@ -106,7 +106,7 @@ def _number_or_all(text: str) -> int | None:
 
 def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable] = JOBS | QUERIES) -> None:
     """Run one command, and save or show what it returns."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(functions).parse_args(argv))
     name, folder, write = arguments.pop("command"), arguments.pop("save_to"), WRITERS[arguments.pop("save_as")]
     arguments |= arguments.pop("options", {})
     _deliver(functions[name](build_session(), **arguments), folder and f"{folder}/{name}", write)

@@ -24,6 +24,15 @@ def test_a_job_prints_its_result(small_dir, tmp_path, capsys):
     assert capsys.readouterr().out == (tmp_path / "item_count.txt").read_text() == f"{n_items}\n"
 
 
+def test_another_set_of_functions_can_be_offered(capsys):
+    def greet(spark, name, times: int = 1):
+        """Greet someone."""
+        return f"hello {name} " * times
+
+    cli.main(["greet", "you", "--times", "2"], {"greet": greet})
+    assert capsys.readouterr().out == "hello you hello you \n"
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, small_dir, tmp_path):
     inbox = f"{small_dir}/chart_events.parquet"
     cli.main(["run_stream", "daily_status", inbox, str(tmp_path / "work"), "--save-to", str(tmp_path)])
