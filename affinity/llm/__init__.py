@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models. Nothing else in the library imports this package.
 
-The operators on documents read the columns ``doc_id`` and ``text`` and ignore all others, whatever their names.
+The operators on documents read an integer ``doc_id`` and ``text``, and ignore other columns of any name.
 """
 
 from affinity.plans.parallel import ship_with_tasks

@@ -37,7 +37,9 @@ def in_fold(fold: int) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeated. Keys are never null, and order by id with nulls last."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    # The cast gives the very type that a staged key has. A join with one then needs no shuffle of its own.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def unused_name(table: DataFrame, name: str) -> str:
