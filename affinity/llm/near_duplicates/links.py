@@ -1,8 +1,9 @@
 """An exact search for fingerprints that differ in few bits, over sharded BK-trees."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,14 @@ from affinity.plans.staging import release, stage
 TREE_NODES = 2048
 """A shard with more fingerprints than this is dealt into several trees of about this size."""
 
+STRANGERS_PER_ROW = 128
+"""Putting a fingerprint into one more shard is taken to cost as much as this many unrelated ones in a shard."""
+
 
 def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Staged edges ``(src, dst)`` that connect any two of the distinct ``fingerprint`` values within the radius.
 
-    Cut into ``radius + 1`` bands of bits, two such fingerprints agree on a whole band. Each value of a band is
+    Two such fingerprints agree on all bits of one of the :func:`shard_masks`. Each value under a mask is
     therefore a shard, and a fingerprint has to search only the trees of its own shards. The trees are broadcast if
     their counted nodes allow it; otherwise each is shuffled to the tasks that hold its probes. A task returns one
     edge per fingerprint that it linked, not every pair.
@@ -44,13 +48,27 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return links
 
 
+def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
+    """Signed 64-bit masks, of which at least one avoids any ``radius`` bits (Manku, Jain and Das Sarma, 2007).
+
+    The bits are cut into bands, and each mask leaves out ``radius`` of them. More bands make more masks but longer
+    ones, under which fewer fingerprints agree by chance. So the bands grow with the corpus, and the shards do not.
+    """
+
+    def cost(bands: int) -> float:
+        strangers = n_fingerprints / 2 ** (BITS * (bands - radius) / bands)
+        return math.comb(bands, radius) * (STRANGERS_PER_ROW + strangers)
+
+    n_bands = min(range(radius + 1, BITS + 1), key=cost)
+    cuts = [BITS * band // n_bands for band in range(n_bands + 1)]
+    bands = [2**end - 2**start for start, end in pairwise(cuts)]
+    return np.array([sum(kept) for kept in combinations(bands, n_bands - radius)], np.uint64).view(np.int64).tolist()
+
+
 def _tree_members(fingerprints: DataFrame, radius: int) -> DataFrame:
     """``(shard, tree, nodes)``. A fingerprint that is alone in a shard has no neighbour there and needs no tree."""
-    cuts = [BITS * band // (radius + 1) for band in range(radius + 2)]
-    shards = [
-        F.xxhash64(F.lit(start), F.shiftrightunsigned(F.shiftleft("fingerprint", start), BITS - (end - start)))
-        for start, end in pairwise(cuts)
-    ]
+    masks = shard_masks(fingerprints.count(), radius)
+    shards = [F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask)) for number, mask in enumerate(masks)]
     members = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     shared = members.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     tree = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("size") / TREE_NODES)).cast("int")

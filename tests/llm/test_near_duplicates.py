@@ -68,10 +68,23 @@ def test_a_search_skips_most_of_a_tree(monkeypatch):
     assert sum(compared) < 0.1 * 2048**2
 
 
-@pytest.mark.parametrize(("tree_nodes", "broadcast_rows", "radius"), [(2048, 10**6, 2), (16, 0, 3)])
-def test_links_connect_the_same_with_split_shards_and_without_a_broadcast(
-    spark, monkeypatch, tree_nodes, broadcast_rows, radius
+@pytest.mark.parametrize("radius", [0, 2, 3])
+@pytest.mark.parametrize("n_fingerprints", [0, 10**6, 10**10, 10**12])
+def test_some_mask_avoids_any_differing_bits_and_shards_stay_small(radius, n_fingerprints):
+    masks = [mask % 2**64 for mask in links.shard_masks(n_fingerprints, radius)]
+    for bits in combinations([1 << bit for bit in range(64)], radius):
+        assert any(not mask & sum(bits) for mask in masks)
+    assert all(n_fingerprints / 2 ** mask.bit_count() < links.TREE_NODES for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("tree_nodes", "broadcast_rows", "radius", "strangers"),
+    [(2048, 10**6, 2, 128), (16, 0, 3, 128), (64, 10**6, 2, 1e-7)],
+)
+def test_links_connect_the_same_with_split_shards_more_bands_and_without_a_broadcast(
+    spark, monkeypatch, tree_nodes, broadcast_rows, radius, strangers
 ):
+    monkeypatch.setattr(links, "STRANGERS_PER_ROW", strangers)
     monkeypatch.setattr(links, "TREE_NODES", tree_nodes)
     monkeypatch.setattr("affinity.plans.joins.MAX_BROADCAST_ROWS", broadcast_rows)
     nodes = clustered_fingerprints(3, 600)
