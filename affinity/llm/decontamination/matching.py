@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.corpus import row_key, whole_rows
-from affinity.llm.decontamination.templates import NAME, is_slot, template_of, tokens_of
+from affinity.llm.decontamination.templates import NAME, is_slot, readings_of, template_of
 from affinity.plans.joins import sized_join, skew_join
 from affinity.plans.staging import release, stage
 
@@ -36,8 +36,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchR
     The columns are ``row`` (the document's key), ``item_id``, ``matched_tokens``, their ``coverage`` of the item,
     and ``changed_slots``: how many of the item's numbers, names and units have another value in the document.
 
-    Case, punctuation and spacing do not matter. The item windows are broadcast if their count allows it, and then
-    only matches are shuffled. Null and empty texts match nothing, and a repeated item counts once.
+    Case, punctuation and spacing do not matter. A text with names or numbers of several words is read both word by
+    word and with each of them as one slot, and the reading that covers most counts. The item windows are broadcast if
+    their count allows it, and then only matches are shuffled. Null and empty texts match nothing, and a repeated item
+    counts once.
     """
     if not 1 <= rule.min_item_tokens <= rule.window:
         raise ValueError("the shortest item must have between one token and a window of them")
@@ -45,9 +47,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchR
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [rule.window]
     canonical = _canonical(docs.select(row_key().alias("row"), "text"))
     windows = _windows(canonical.withColumn("width", F.explode(F.lit(widths))))
-    windows = windows.select("row", "key", "start", F.col("values").alias("doc_values"))
-    hits = sized_join(windows, items.withColumnRenamed("start", "item_start"), "key", weight=F.col("width") / 2)
-    matches = stage(_covered(_passages(hits), rule))
+    windows = windows.select("row", "reading", "key", "start", F.col("values").alias("doc_values"))
+    lookup = items.withColumnsRenamed({"start": "item_start", "reading": "item_reading"})
+    hits = sized_join(windows, lookup, "key", weight=F.col("width") / 2)
+    matches = stage(_best_readings(_covered(_passages(hits), rule)))
     release(items)
     return matches
 
@@ -74,8 +77,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``template`` and the lower-case ``values`` of all its tokens."""
-    tokens = texts.withColumn("tokens", tokens_of("text")).drop("text")
+    """A row for each ``reading`` of ``text``, from 0, with its ``template`` and its tokens' lower-case ``values``."""
+    tokens = texts.select("*", F.posexplode(readings_of("text")).alias("reading", "tokens")).drop("text")
     values = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
     return values.withColumn("template", template_of("tokens", "values")).drop("tokens")
 
@@ -94,31 +97,37 @@ def _windows(canonical: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The windows of every item. Case decides what a name is, so items are also indexed as copies may be cased."""
-    spellings = benchmark.select(
-        F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
-        F.explode(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))).alias("text"),
-    )
-    items = _canonical(spellings).withColumn("item_tokens", F.size("template"))
+    """The windows of every item. Case decides what a name is, so items are also indexed as copies may be cased.
+
+    In title case every word looks like a name. That spelling is marked as ``titled``, and its names may not change.
+    """
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
+    cased = benchmark.select(item, F.lit(False), F.explode(F.array("text", F.lower("text"), F.upper("text"))))
+    spellings = cased.union(benchmark.select(item, F.lit(True), F.initcap("text"))).toDF("item", "titled", "text")
+    readings = _canonical(spellings).where(~F.col("titled") | (F.col("reading") == 0))
+    items = readings.withColumn("item_tokens", F.size("template"))
     width = F.greatest(F.least("item_tokens", F.lit(rule.window)), F.lit(rule.min_item_tokens))
     return _windows(items.withColumn("width", width)).distinct()
 
 
 def _passages(hits: DataFrame) -> DataFrame:
     """Merge the windows that align an item with one place in a document. All sets are bounded by the item's length."""
+    tokens = F.arrays_zip("template", "values", "doc_values")
+    renames = F.exists(tokens, lambda token: (token["template"] == NAME) & (token["values"] != token["doc_values"]))
     aligned = hits.select(
         "row",
         "item",
+        F.struct("reading", "item_reading").alias("readings"),
         "item_tokens",
         "item_start",
         (F.col("start") - F.col("item_start")).alias("shift"),
         (F.col("values") == F.col("doc_values")).alias("is_verbatim"),
-        F.posexplode(F.arrays_zip("template", "values", "doc_values")).alias("at", "token"),
+        F.posexplode(F.when(~(F.col("titled") & renames), tokens)).alias("at", "token"),
     )
     position, kind = F.col("item_start") + F.col("at"), F.col("token.template")
     was, now = F.col("token.values").alias("was"), F.col("token.doc_values").alias("is")
     slot = F.struct(position.alias("position"), kind.alias("kind"), was, now)
-    return aligned.groupBy("row", "item", "shift").agg(
+    return aligned.groupBy("row", "item", "readings", "shift").agg(
         F.max("item_tokens").alias("item_tokens"),
         F.collect_set(position).alias("positions"),
         F.collect_set(F.when(F.col("is_verbatim"), position)).alias("verbatim_positions"),
@@ -149,8 +158,8 @@ def _covered(passages: DataFrame, rule: MatchRule) -> DataFrame:
         }
     )
     covered = (
-        judged.select("row", "item", "item_tokens", "changed", F.explode("positions").alias("position"))
-        .groupBy("row", "item")
+        judged.select("row", "item", "readings", "item_tokens", "changed", F.explode("positions").alias("position"))
+        .groupBy("row", "item", "readings")
         .agg(
             F.size(F.collect_set("position")).alias("matched_tokens"),
             (F.size(F.collect_set("position")) / F.max("item_tokens")).alias("coverage"),
@@ -158,4 +167,11 @@ def _covered(passages: DataFrame, rule: MatchRule) -> DataFrame:
         )
     )
     is_enough = (F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage)
-    return covered.where(is_enough).select("row", "item.item_id", "matched_tokens", "coverage", "changed_slots")
+    return covered.where(is_enough)
+
+
+def _best_readings(covered: DataFrame) -> DataFrame:
+    """One row per document and item: the readings with the most coverage, then those with the fewest changes."""
+    merit = F.struct("coverage", -F.col("changed_slots"), "matched_tokens")
+    best = F.max_by(F.struct("matched_tokens", "coverage", "changed_slots"), merit)
+    return covered.groupBy("row", "item").agg(best.alias("best")).select("row", "item.item_id", "best.*")

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = 1, 2, 3
 """The placeholders. Any other element of a template is the hash of a word, made negative."""
 
+_LETTER = r"[\p{L}\p{M}]"
+_CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
+_FIGURES = r"\p{N}++(?:[.,]\p{N}++){0,8}"
+
 # A character of a script without spaces (kana, ideographs), a word, a number with its separators, or a unit sign.
-_TOKEN = r"[\u3040-\u30FF\u3400-\u9FFF]|\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}|[\p{Sc}%°]"
+_TOKEN = rf"[\u3040-\u30FF\u3400-\u9FFF]|\p{{L}}{_LETTER}*+|{_FIGURES}|[\p{{Sc}}%°]"
 
 # English numbers in words.
 NUMBER_WORDS = """
@@ -34,10 +38,23 @@ OPENERS = """
     then there these they this those to was we were what when where which while who whose why will with you your
 """.split()
 
+_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NAME_WORD = f"(?={_CAPITALISED})(?!(?i:{'|'.join(NUMBER_WORDS + UNITS + OPENERS)})(?!{_LETTER})){_LETTER}++"
+# A name or a number of several words, such as "Mary Jane", "twenty-five" and "3 million".
+_COMPOUND = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,3}}|(?:{_FIGURES}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,7}}"
+# The gap before a later word of one. Most characters of a text fail this pattern at its first step.
+_COMPOUND_GAP = rf"[ -](?:(?={_CAPITALISED})|(?={_NUMBER_WORD}))(?<=[\p{{L}}\p{{M}}\p{{N}}].)"
+
 
-def tokens_of(text: Column | str) -> Column:
-    """The words, numbers and unit signs of a text as written. Punctuation and spacing are dropped; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+def readings_of(text: Column | str) -> Column:
+    """One or two lists of a text's words, numbers and unit signs. Punctuation and spacing are dropped; null has none.
+
+    Only a text with names or numbers of several words has the second list. Each is one token there, with spaces in it.
+    """
+    text = F.coalesce(text, F.lit(""))
+    joined = F.regexp_extract_all(F.replace(text, F.lit("-"), F.lit(" ")), F.lit(f"{_COMPOUND}|{_TOKEN}"), 0)
+    both = F.array(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.when(text.rlike(_COMPOUND_GAP), joined))
+    return F.filter(both, lambda tokens, number: (number == 0) | F.exists(tokens, lambda token: token.contains(" ")))
 
 
 def template_of(tokens: Column | str, values: Column | str) -> Column:
@@ -48,11 +65,13 @@ def template_of(tokens: Column | str, values: Column | str) -> Column:
 
     def canonical(token: Column, value: Column) -> Column:
         word = F.xxhash64(value).bitwiseOR(-(2**63))
+        ends_in_number = F.substring_index(value, " ", -1).isin(NUMBER_WORDS)
         return (
             F.when(value.isin(NUMBER_WORDS + UNITS), F.when(value.isin(UNITS), UNIT).otherwise(NUMBER))
+            .when(token.contains(" "), F.when(ends_in_number, NUMBER).otherwise(NAME))
             # Most tokens start with a small ASCII letter, and are spared the patterns.
             .when(token.between("a", "{"), word)
-            .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~value.isin(OPENERS), NAME)
+            .when(token.rlike(f"^{_CAPITALISED}") & ~value.isin(OPENERS), NAME)
             .when(token.rlike(r"^\p{N}"), NUMBER)
             .otherwise(word)
         )

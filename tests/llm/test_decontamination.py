@@ -16,6 +16,8 @@ ITEM = QUESTION.format("Tom", 12, "miles", "Ann", "Tom", "Ann", 5, "miles")
 SHORT_ITEM = "Name the largest moon of Saturn."
 NUMBERS = " ".join(map(str, range(20)))
 BENCHMARK = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Solo"), (4, None), (5, ""), (None, NUMBERS), (6, prose(6, 40))]
+TRIP = "If {} drives {} {} from {} and rests, when does {} get back to {}?"
+BENCHMARK += [(7, TRIP.format("Ada Lee", "two hundred", "km", "New York", "Ada Lee", "New York"))]
 
 LEAKS = {
     "verbatim": (ITEM, 1, 0),
@@ -23,6 +25,10 @@ LEAKS = {
     "in title case": (ITEM.title(), 1, 0),
     "without case and punctuation": (re.sub(r"\W+", "\n ", ITEM.lower()), 1, 0),
     "other values": (QUESTION.format("Zoë", "1,200.5", "km", "Bo", "Zoë", "Bo", "seven", "km"), 1, 8),
+    "longer values": (QUESTION.format("Mary Jane", "forty-two", "km", "Jo-Ann", "Mary Jane", "Jo-Ann", 5, "km"), 1, 7),
+    "shorter values": (TRIP.format("Bo", 9, "km", "Rome", "Bo", "Rome"), 7, 5),
+    "long values as they stand": (BENCHMARK[-1][1], 7, 0),
+    "right after another name": (f"Uncle {ITEM}", 1, 0),
     "one word replaced": (ITEM.replace("How far", "How long"), 1, 0),
     "at the end of a long text": (f"{prose('long', 30_000)} {ITEM}", 1, 0),
     "a short item": (SHORT_ITEM, 2, 0),
@@ -31,6 +37,8 @@ LEAKS = {
 }
 CLEAN = {
     "names that do not correspond": QUESTION.format("Zoë", 3, "km", "Bo", "Ida", "Max", 2, "km"),
+    "long names that do not correspond": QUESTION.format("Li Na", 3, "km", "Bo Yu", "Li Wei", "Bo Xi", 2, "km"),
+    "names where the item has plain words": "Olaf the Brave King of Norway.",
     "two people made one": QUESTION.format("Zoë", 3, "km", "Zoë", "Zoë", "Zoë", 2, "km"),
     "units that do not correspond": QUESTION.format("Zoë", 3, "km", "Bo", "Zoë", "Bo", 2, "hours"),
     "slots of another type": QUESTION.format(1, "Zoë", "km", 2, 1, 2, "Bo", "km"),
