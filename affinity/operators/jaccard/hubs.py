@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.operators.jaccard.prefixes import shared_within_reach
 from affinity.operators.jaccard.sets import as_side, shared_members
 from affinity.operators.product.kernel import Shortlist, Sums
 from affinity.operators.ranking import top_k
-from affinity.plans.joins import keep_keys, measure_join, skew_join
+from affinity.plans.joins import JoinSize, keep_keys, measure_join, skew_join
 from affinity.plans.parallel import ship_with_tasks
 from affinity.plans.staging import stage
 
@@ -47,26 +48,35 @@ def meet(
     traits: Sequence[str] = ("size",),
     sums: Sums | None = None,
     hub_lists: Mapping[str, Column] | None = None,
+    threshold: float | None = None,
 ) -> Meetings:
     """Pair the sets of ``sources`` (as ``a``) with those of ``targets`` (as ``b``), by default all with all.
 
     The pairs are those of ``shared_members`` without the hubs, with each side's ``hub_lists`` added. These map
     a name to the condition for a hub to be listed; by default there is one list, ``hubs``, of all. The shortlist
     does not see the lists, but can work with :func:`index_bounds`.
+
+    A ``threshold`` is for pairing all with all by their ``matches`` alone. Pairs that cannot reach it, and those with
+    ``a >= b``, may then be missing.
     """
     hub_lists = hub_lists or {"hubs": F.lit(True)}
 
     def sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         return keep_keys(members, "entity", sources), keep_keys(members, "entity", targets)
 
+    def pair(members: DataFrame, size: JoinSize | None = None) -> DataFrame:
+        if threshold is None:
+            return shared_members(*sides(members), shortlist, [*traits, "n_hubs"], sums, size)
+        return shared_within_reach(members, shortlist, [*traits, "n_hubs"], size, threshold)
+
     size = measure_join(*sides(sets), "member")
     if min(size.widest_left, size.widest_right) <= HUB_HOLDERS:
-        pairs = shared_members(*sides(sets.withColumn("n_hubs", F.lit(0))), shortlist, [*traits, "n_hubs"], sums, size)
+        pairs = pair(sets.withColumn("n_hubs", F.lit(0)), size)
         no_lists = {f"{side}_{name}": F.lit(None).cast("array<int>") for side in "ab" for name in hub_lists}
         return Meetings(pairs.withColumns(no_lists), None)
 
     ordinary, profiles = _set_hubs_aside(sets, traits, hub_lists)
-    pairs = shared_members(*sides(ordinary), shortlist, [*traits, "n_hubs"], sums)
+    pairs = pair(ordinary)
     for side in "ab":
         pairs = skew_join(pairs, as_side(profiles.select("entity", *hub_lists), side), side, "left")
     return Meetings(pairs, profiles)

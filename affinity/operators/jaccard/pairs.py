@@ -47,17 +47,22 @@ def full_matrix(sets: DataFrame, n_largest: int) -> DataFrame:
 
 
 def score_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The index of the given distinct pairs ``(a, b)``, leaving out those that share nothing.
+    """The index of the given distinct pairs ``(a, b)``, leaving out those that share nothing."""
+    return count_shared(sets, pairs).select("a", "b", *jaccard_columns(F.col("matches"), both_sizes()))
+
+
+def count_shared(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(a, b, a_size, b_size, matches)`` for those of the given distinct pairs that share a member.
 
     The members of the smaller set are looked up in the larger, so a huge set costs no more than its partner.
     """
     sizes = sets.select("entity", "size").distinct()
     sized = skew_join(skew_join(pairs, sizes.toDF("a", "a_size"), "a"), sizes.toDF("b", "b_size"), "b")
     smaller = F.when(F.col("a_size") <= F.col("b_size"), F.col("a")).otherwise(F.col("b"))
-    wanted = stage(sized.select("a", "b", both_sizes().alias("sizes"), smaller.alias("entity")))
+    wanted = stage(sized.select("a", "b", "a_size", "b_size", smaller.alias("entity")))
 
     members = sets.select("entity", "member")
     larger = F.when(F.col("entity") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     probes = tiled_join(wanted, members, "entity").withColumn("entity", larger)
-    shared = probes.join(members, ["entity", "member"], "left_semi").groupBy("a", "b", "sizes").count()
-    return shared.select("a", "b", *jaccard_columns(F.col("count"), F.col("sizes")))
+    shared = probes.join(members, ["entity", "member"], "left_semi")
+    return shared.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("matches"))

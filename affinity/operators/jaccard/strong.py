@@ -50,7 +50,9 @@ def _pairs_beyond_hubs(sets: DataFrame, threshold: float) -> tuple[DataFrame, Da
     """The strong pairs that share a member other than a hub, and the sets' hub profiles."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    met, profiles = meet(sets, lambda pairs: (pairs["a"] < pairs["b"]) & (index_bounds(pairs)[1] >= threshold))
+    met, profiles = meet(
+        sets, lambda pairs: (pairs["a"] < pairs["b"]) & (index_bounds(pairs)[1] >= threshold), threshold=threshold
+    )
     pairs = met.where((F.col("a") < F.col("b")) & sizes_allow(threshold))
     pairs = pairs.select("a", "b", *jaccard_columns(F.col("matches") + common_hubs(), both_sizes()))
     return pairs.where(F.col("ji") >= threshold), profiles

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from affinity.catalog import queries, recommend, sql
 from affinity.follows.recommend import accounts_by_followed, accounts_by_followers
-from affinity.operators.jaccard import hubs, minhash, nearest, strong
+from affinity.operators.jaccard import hubs, minhash, nearest, prefixes, strong
 from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
 from affinity.operators.jaccard.pairs import full_matrix, neighbours, overlapping_pairs, score_pairs
 from affinity.operators.jaccard.sets import sized_sets
@@ -156,6 +156,25 @@ def test_with_many_hubs_few_pairs_are_candidates_for_a_threshold(many_hubs, monk
     assert measure_join(*joins[0]).pairs < len(shared) ** 2 / 2 / 10
 
 
+@pytest.mark.parametrize(("hub_holders", "threshold"), [(1000, 0.5), (12, 0.25)])
+def test_joining_only_prefixes_loses_no_strong_pair(spark, monkeypatch, hub_holders, threshold):
+    monkeypatch.setattr(hubs, "HUB_HOLDERS", hub_holders)
+    monkeypatch.setattr(prefixes, "FILTER_ABOVE", 0)
+    monkeypatch.setattr(prefixes, "MATCHES_PER_LOOKUP", 0)
+    sets, joins = random_sets(2), watch_calls(monkeypatch, prefixes, "pair_up")
+    expected = [pair for pair in all_overlaps(sets) if pair[0] < pair[1] and pair[4] >= threshold]
+    assert_same_rows(strong_pairs(as_table(spark, sets), threshold), expected)
+    assert joins
+
+
+def test_common_members_that_are_no_hubs_stay_out_of_a_threshold_join(spark, monkeypatch):
+    monkeypatch.setattr(prefixes, "OVERHEAD_ROWS", 0)
+    sets = {entity: {-1, -2, entity // 2, 1_000 + entity} for entity in range(1_000)}
+    joins = watch_calls(monkeypatch, prefixes, "pair_up")
+    assert_same_rows(strong_pairs(as_table(spark, sets), 0.6), [(a, a + 1, 3, 5, 0.6) for a in range(0, 1_000, 2)])
+    assert measure_join(*joins[0]).pairs == 2 * len(sets)
+
+
 def test_with_many_hubs_a_pair_is_scored_once_and_few_are_shuffled(many_hubs, monkeypatch):
     monkeypatch.setattr(hubs, "HUB_HOLDERS", 100)
     (table, shared), k, tiles = many_hubs, 3, 6
