@@ -95,24 +95,23 @@ def long_matrix(records: DataFrame) -> DataFrame:
     return cells.select("hadm_id", "itemid", "feature_value", "imputed", LABEL, CAREGIVER_FLAG)
 
 
-def _listing() -> Column:
-    """A record's items and their finite values, as two aligned arrays."""
-    return F.struct(F.col("features.itemid").alias("items"), F.transform("features.valuenum", finite).alias("values"))
+def _own_values() -> Column:
+    """A map from a record's items to the value of their first entry. Only a list with repeats has to be searched."""
+    listed, values = F.col("features.itemid"), F.col("features.valuenum")
 
+    def mapped(items: Column) -> Column:
+        firsts = F.transform(items, lambda item: F.get(values, (F.array_position(listed, item) - 1).cast("int")))
+        return F.map_from_arrays(items, F.when(F.array_size(items) == F.array_size(listed), values).otherwise(firsts))
 
-def _own_value(listing: Column, item: Column) -> Column:
-    """The value of the item's first entry, or null."""
-    return F.get(listing["values"], (F.array_position(listing["items"], item) - 1).cast("int"))
+    return let(F.array_distinct(F.array_compact(F.coalesce(listed, constant_array([], "string")))), mapped)
 
 
 def feature_values(fill: Mapping[str, float]) -> Column:
     """A record's dense values: one per item of ``fill``, which stands in where it is missing, then the flag."""
-    items, stand_ins = constant_array(fill.keys(), "string"), constant_array(fill.values(), "double")
-
-    def item_values(listing: Column) -> Column:
-        return F.zip_with(items, stand_ins, lambda item, stand_in: F.coalesce(_own_value(listing, item), stand_in))
-
-    return F.concat(let(_listing(), item_values), F.array(F.col(CAREGIVER_FLAG).cast("double")))
+    stand_ins = F.map_from_arrays(constant_array(fill.keys(), "string"), constant_array(fill.values(), "double"))
+    # Maps are zipped through a hash table. The keys of the first come first, in their order.
+    merged = F.map_zip_with(stand_ins, _own_values(), lambda _, stand_in, own: F.coalesce(finite(own), stand_in))
+    return F.concat(F.slice(F.map_values(merged), 1, len(fill)), F.array(F.col(CAREGIVER_FLAG).cast("double")))
 
 
 def by_feature(names: list[str], **arrays: str) -> Column:
