@@ -38,12 +38,17 @@ OPENERS = """
     then there these they this those to was we were what when where which while who whose why will with you your
 """.split()
 
-_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# A look at the first three letters spares most words the comparison with every number word.
+_NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
+_NUMBER_WORD = f"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _NAME_WORD = f"(?={_CAPITALISED})(?!(?i:{'|'.join(NUMBER_WORDS + UNITS + OPENERS)})(?!{_LETTER})){_LETTER}++"
 # A name or a number of several words, such as "Mary Jane", "twenty-five" and "3 million".
 _COMPOUND = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,3}}|(?:{_FIGURES}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,7}}"
-# The gap before a later word of one. Most characters of a text fail this pattern at its first step.
-_COMPOUND_GAP = rf"[ -](?:(?={_CAPITALISED})|(?={_NUMBER_WORD}))(?<=[\p{{L}}\p{{M}}\p{{N}}].)"
+# A gap between two words of one. Most characters of a text fail this pattern at its first step.
+_COMPOUND_GAP = (
+    rf"[ -](?:(?=\p{{Lu}})(?<={_LETTER}.)(?={_NAME_WORD})(?<=\p{{Lu}}{_LETTER}{{1,40}}.)"
+    rf"|(?={_NUMBER_WORD})(?<=(?i:\p{{N}}|(?<!{_LETTER})(?:{'|'.join(NUMBER_WORDS)})).))"
+)
 
 
 def readings_of(text: Column | str) -> Column:
