@@ -49,7 +49,8 @@ def format_conversations(
 
     A result row holds at most ``turns_per_page`` turns, so a huge conversation is never gathered: its ``page`` is
     ``floor(turn / turns_per_page)``, and if numbers repeat a page overflows from ``sheet`` 0 onto further ones. Most
-    conversations are one row; the rows of a longer one, in that order with the null page last, make its whole text.
+    conversations are one row, which ``is_whole``; the rows of a longer one, in that order with the null page last, make
+    its whole text. A filter on ``is_whole`` spares the work on the other rows.
 
     A row has ``n_turns``, the formatted ``text``, the ``loss_spans`` of the learned roles' texts, the ``attachments``
     in order (``kind``, ``uri``, ``offset`` of the placeholder, expanded ``tokens``), and ``n_tokens``: the tokens of
@@ -75,19 +76,40 @@ def format_conversations(
             for run in runs(batch["n_turns"].to_numpy(), TURNS_PER_BLOCK):
                 yield _rows(batch[run], [flatten(page) for page in batch["turns"][run].to_pylist()], encoder)
 
+    def format_sheets(placed: DataFrame, is_whole: bool) -> DataFrame:
+        in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+        sheets = placed.groupBy("key", "sheet").agg(F.count("*").alias("n_turns"), in_order)
+        rows = sheets.select("key.*", "sheet", "n_turns", "turns").mapInArrow(render, from_arrow_schema(_PAGES))
+        return rows.withColumn("is_whole", F.lit(is_whole))
+
     content = F.array(part("text", text=plain_text())) if parts is None else parts
     turn = F.struct("turn", plain_text("role").alias("role"), content.alias("parts"))
     page = F.floor(F.col("turn") / turns_per_page).alias("page")
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"), page)
-    sheets = _on_sheets(turns.select(key.alias("key"), turn.alias("turn")), turns_per_page).groupBy("key", "sheet")
-    gathered = sheets.agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list("turn")).alias("turns"))
-    return gathered.select("key.*", "sheet", "n_turns", "turns").mapInArrow(render, from_arrow_schema(_PAGES))
+    short, long = _by_length(turns.select(key.alias("key"), turn.alias("turn")), turns_per_page)
+    whole = format_sheets(_on_first_sheet(short), is_whole=True)
+    return whole if long is None else whole.union(format_sheets(_on_sheets(long, turns_per_page), is_whole=False))
+
+
+def _by_length(keyed: DataFrame, turns_per_sheet: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations that fit one sheet of one page, and those of the others if there are any."""
+    named = keyed.withColumn("conversation", F.struct("key.conv_id"))
+    page = F.coalesce("key.page", F.lit(2**63 - 1))
+    is_long = (F.count("*") > turns_per_sheet) | (F.min(page) < F.max(page))
+    long = stage(named.groupBy("conversation").agg(is_long.alias("is_long")).where("is_long").drop("is_long"))
+    if long.isEmpty():
+        return keyed, None
+    return sized_join(named, long, "conversation", "left_anti"), sized_join(named, long, "conversation", "left_semi")
+
+
+def _on_first_sheet(keyed: DataFrame) -> DataFrame:
+    return keyed.select("key", "turn", F.lit(0).cast("bigint").alias("sheet"))
 
 
 def _on_sheets(keyed: DataFrame, turns_per_sheet: int) -> DataFrame:
     """Add each turn's ``sheet``. Only the turns of pages that overflow have to be numbered for that."""
     crowded = stage(keyed.groupBy("key").count().where(F.col("count") > turns_per_sheet).select("key"))
-    first_sheet = keyed.withColumn("sheet", F.lit(0).cast("bigint"))
+    first_sheet = _on_first_sheet(keyed)
     if crowded.isEmpty():
         return first_sheet
     numbered = number_rows(sized_join(keyed, crowded, "key", "left_semi"), ["turn"], per=["key"])

@@ -14,7 +14,7 @@ from affinity.llm.chat.parts import Audio, Document, Image, Text, part, read_par
 from affinity.llm.chat.template import ChatTemplate
 from affinity.llm.corpus import SCHEMAS
 from affinity.llm.tokens import read_tokenizer
-from tests.helpers import frame
+from tests.helpers import final_plan, frame
 from tests.llm.samples import prose
 
 TEMPLATE = ChatTemplate()
@@ -85,7 +85,7 @@ def test_odd_turns_and_a_conversation_of_many_pages(spark):
     odd += [(1, None, "user", "late"), (None, 0, "user", ""), (2, -1, "assistant", long_text)]
     many = [(3, turn, "user", str(turn)) for turn in reversed(range(1_000))]
     many += [(4, None, "user", f"{n % 300:03}") for n in range(600)]
-    clashing = dict.fromkeys(["page", "parts", "turns", "n_turns"], F.lit("not this"))
+    clashing = dict.fromkeys(["page", "parts", "turns", "n_turns", "is_whole", "conversation"], F.lit("not this"))
     pages = format_conversations(frame(spark, odd + many, SCHEMAS["conversations"]).withColumns(clashing))
     rows = pages.orderBy(F.col("page").asc_nulls_last(), "sheet").collect()
 
@@ -98,6 +98,8 @@ def test_odd_turns_and_a_conversation_of_many_pages(spark):
     assert read(3) == [("user", str(turn)) for turn in range(1_000)]
     assert read(4) == [("user", f"{n // 2:03}") for n in range(600)]
     assert max(row.n_turns for row in rows) == 128
+    assert all(row.is_whole == (row.conv_id in (None, 2)) for row in rows)
+    assert final_plan(pages.where("is_whole")).count("MapInArrow") == 1
 
 
 def test_no_turns_give_no_rows(spark):
