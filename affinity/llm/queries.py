@@ -10,7 +10,7 @@ from affinity.llm.lm.scoring import score_texts
 from affinity.llm.near_duplicates.groups import near_duplicate_groups
 from affinity.llm.packing.sequences import pack_documents, pieces_of
 from affinity.llm.quality.classifier import classify_quality
-from affinity.llm.secrets.candidates import CERTAIN_KINDS
+from affinity.llm.secrets.candidates import CERTAIN_KINDS, KINDS
 from affinity.llm.secrets.labelling import label_findings
 from affinity.llm.secrets.scanner import fit_scanner, scan_documents
 from affinity.llm.toxicity.classifier import fit_toxicity, score_toxicity
@@ -45,16 +45,22 @@ def quality_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the certain rules find."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the certain rules find.
+
+    A span is a rule's whole match, so an assignment starts at its name. Spans are listed by start and then by rule.
+    """
     docs = read_documents(spark, data_dir)
     scanned = scan_documents(docs, fit_scanner(label_findings(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def placed(found: Column) -> Column:
+        span = F.concat_ws(":", found["kind"], found["match_start"], found["end"])
+        return F.struct(found["match_start"], F.array_position(F.lit(list(KINDS)), found["kind"]), span.alias("span"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     return scanned.select(
         "doc_id",

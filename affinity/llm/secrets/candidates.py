@@ -37,7 +37,10 @@ CERTAIN_KINDS = KINDS[: len(CERTAIN_RULES)]
 
 
 class Candidate(NamedTuple):
-    """A span in code points, without its end, and what stands around it."""
+    """A span in code points, without its end, and what stands around it.
+
+    The rule's whole match begins at ``match_start``, which for an assigned value takes in what it is assigned to.
+    """
 
     kind: str
     start: int
@@ -45,6 +48,7 @@ class Candidate(NamedTuple):
     before: str
     value: str
     after: str
+    match_start: int
 
 
 def find_candidates(texts: pa.Array) -> list[list[Candidate]]:
@@ -55,8 +59,9 @@ def find_candidates(texts: pa.Array) -> list[list[Candidate]]:
         # Arrow's automaton passes over texts without a match far faster, but it reports no positions.
         for row in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
             text = texts[row].as_py()
-            for start, end in (match.span(pattern.groups) for match in pattern.finditer(text)):
+            for match in pattern.finditer(text):
+                start, end = match.span(pattern.groups)
                 if end - start >= rule.min_length:
                     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-                    found[row].append(Candidate(rule.kind, start, end, before, text[start:end], after))
+                    found[row].append(Candidate(rule.kind, start, end, before, text[start:end], after, match.start()))
     return [sorted(candidates, key=lambda candidate: candidate.start) for candidates in found]

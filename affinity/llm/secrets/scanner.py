@@ -28,7 +28,15 @@ MIN_SECRETS_PER_KIND = 50
 SURE_PROBABILITY = 0.95
 """No threshold is higher than this, even where the recall would allow it."""
 
-_FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+_FINDING = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "probability": pa.float64(),
+        "match_start": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,7 @@ class SecretScanner:
             is_new = found.end > covered and probability >= self.thresholds.get(found.kind, math.inf)
             if is_new or found.kind in CERTAIN_KINDS:
                 covered = max(covered, found.end)
-                yield found.kind, found.start, found.end, probability
+                yield found.kind, found.start, found.end, probability, found.match_start
 
 
 def fit_scanner(findings: DataFrame, min_recall: float = MIN_RECALL, max_examples: int = MAX_EXAMPLES) -> SecretScanner:
@@ -129,7 +137,8 @@ def scan_documents(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """``(doc_id, findings)`` for every row: the ``kind``, ``start``, ``end`` and ``probability`` of its secrets.
 
     Spans count code points and exclude their end. They are ordered by start and then by rule. Every match of a certain
-    rule is there; another candidate is there if the network accepts it and no earlier finding covers it.
+    rule is there; another candidate is there if the network accepts it and no earlier finding covers it. A span is
+    the secret value alone; ``match_start`` is where the rule's whole match begins, such as the name of a setting.
 
     A null or empty text has no findings. Repeated rows and null ids come back as they are. Nothing is shuffled.
     """

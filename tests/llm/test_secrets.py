@@ -121,7 +121,15 @@ def test_the_corpus_query_keeps_every_match_of_the_plain_patterns(spark, medium_
     assert any(row.spans for row in rows)
     for row in rows:
         matches = [(kind, match) for kind, (pattern, _) in patterns.items() for match in re.finditer(pattern, row.text)]
-        kept = [(match.span(1), kind) for kind, match in matches if len(match[1]) >= patterns[kind][1]]
+        kept = [(match.span(), kind) for kind, match in matches if len(match[1]) >= patterns[kind][1]]
         spans = ",".join(f"{kind}:{start}:{end}" for (start, end), kind in sorted(kept, key=lambda span: span[0][0]))
         assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
         assert [row[f"n_{kind}"] for kind in patterns] == [spans.count(kind) for kind in patterns]
+
+
+def test_the_corpus_query_lists_whole_matches_by_their_start(spark, tmp_path):
+    texts = [(1, f'🎬 token = "{HEX}"'), (2, f"{HEX}api_key={ACCESS}"), (3, None)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = {1: "assign:2:35,hex:11:35", 2: "hex:0:25,assign:24:52,access:32:52", 3: ""}
+    digests = [(key, hashlib.sha256(listed.encode()).hexdigest()) for key, listed in spans.items()]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256"), digests)
