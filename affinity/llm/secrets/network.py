@@ -98,15 +98,24 @@ def logits(weights: Weights, snippets: Sequence[Snippet]) -> np.ndarray:
     return best
 
 
-def train(snippets: Sequence[Snippet], labels: np.ndarray, seed: int) -> Weights:
-    """Minimise the logistic loss on labels of 0 and 1."""
-    random = np.random.default_rng(seed)
-    weights = first_weights(random)
+def train(
+    start: Weights,
+    snippets: Sequence[Snippet],
+    labels: np.ndarray,
+    emphasis: np.ndarray,
+    steps: int,
+    rate: float,
+    seed: int,
+) -> Weights:
+    """Lower the logistic loss on labels of 0 and 1, weighed by ``emphasis``. No snippet recurs before all have come."""
+    random, weights = np.random.default_rng(seed), {name: layer.copy() for name, layer in start.items()}
+    passes = [random.permutation(len(labels)) for _ in range(0, steps * BATCH_SIZE, len(labels))]
+    batches = iter(np.concatenate(passes)[: steps * BATCH_SIZE].reshape(steps, BATCH_SIZE))
 
     def gradient() -> Weights:
-        batch = random.integers(len(labels), size=BATCH_SIZE)
+        batch = next(batches)
         outputs, backward = forward(weights, [snippets[number] for number in batch])
-        return backward((sigmoid(outputs) - labels[batch].astype(np.float32)) / BATCH_SIZE)
+        return backward(((sigmoid(outputs) - labels[batch]) * emphasis[batch] / BATCH_SIZE).astype(np.float32))
 
-    descend(weights, gradient, STEPS, LEARNING_RATE)
+    descend(weights, gradient, steps, rate)
     return weights

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from affinity.llm.batches import map_texts
-from affinity.llm.corpus import SEED, balanced_sample
 from affinity.llm.learning import Weights, sigmoid
 from affinity.llm.secrets.candidates import CERTAIN_KINDS, CONTEXT_CHARS, KINDS, Candidate, find_candidates
-from affinity.llm.secrets.network import PIECE_CHARS, Snippet, logits, train
+from affinity.llm.secrets.network import Snippet, logits
+from affinity.llm.secrets.training import train_on_all, training_examples
 from affinity.plans.staging import release, stage
 
-MAX_EXAMPLES = 16_000
 MIN_RECALL = 0.97
 REDACTED = "[REDACTED]"
 
@@ -25,6 +24,9 @@ CALIBRATION_ONE_IN = 4
 MIN_SECRETS_PER_KIND = 50
 """A kind of candidate with fewer secrets in the calibration set takes the threshold of all kinds together."""
 
+LOGIT_STEPS = 64
+"""Held-back findings are counted by their logit, rounded down to this many steps a unit."""
+
 SURE_PROBABILITY = 0.95
 """No threshold is higher than this, even where the recall would allow it."""
 
@@ -86,51 +88,69 @@ class SecretScanner:
                 yield found.kind, found.start, found.end, probability, found.match_start
 
 
-def fit_scanner(findings: DataFrame, min_recall: float = MIN_RECALL, max_examples: int = MAX_EXAMPLES) -> SecretScanner:
+def fit_scanner(findings: DataFrame, min_recall: float = MIN_RECALL) -> SecretScanner:
     """Train on labelled findings ``(kind, before, value, after, label)``, where the label 1 marks a secret.
 
-    At most ``max_examples`` distinct findings are used. A quarter of them, chosen by value, is held back. On those the
-    logits are calibrated, and each kind gets the highest threshold that still finds ``min_recall`` of its secrets.
+    Every distinct finding is used. A quarter of them, chosen by value, is held back. On all of those the logits are
+    calibrated, and each kind gets the highest threshold that still finds ``min_recall`` of its secrets.
     Null labels and values are skipped. If either part lacks secrets or harmless findings, only the rules apply.
     """
     if not 0 < min_recall <= 1:
         raise ValueError(f"the recall must be above 0 and at most 1, not {min_recall}")
-    usable = findings.where(F.length("value") <= PIECE_CHARS).fillna("", ["before", "after"])
+    usable = findings.dropna(subset=["label", "value"]).fillna("", ["before", "after"])
     before, after = F.right("before", F.lit(CONTEXT_CHARS)), F.left("after", F.lit(CONTEXT_CHARS))
-    staged = stage(usable.select("label", "kind", before.alias("before"), "value", after.alias("after")))
-    sample = balanced_sample(staged, max_examples)
+    label = (F.col("label") == 1).cast("int").alias("label")
+    staged = stage(usable.select(label, "kind", before.alias("before"), "value", after.alias("after")).distinct())
     held_back = F.pmod(F.xxhash64("value"), CALIBRATION_ONE_IN) == 0
-    rows = sample.withColumn("held_back", held_back).toArrow().to_pandas().sort_values(["place", "label"])
-    release(staged, sample)
-
-    rows["snippet"] = list(zip(rows.before, rows.value, rows.after))
-    training, calibration = rows[~rows.held_back], rows[rows.held_back]
-    if min(training.label.nunique(), calibration.label.nunique()) < 2:
+    training, calibration = training_examples(staged.where(~held_back)), staged.where(held_back)
+    per_label = dict(training.groupBy("label").count().collect())
+    if min(len(per_label), calibration.select("label").distinct().count()) < 2:
+        release(staged)
         return SecretScanner()
-    weights = train(training.snippet.tolist(), training.label.to_numpy(), SEED)
-    outputs, is_secret = logits(weights, calibration.snippet.tolist()), calibration.label.to_numpy() == 1
-    slope, offset = platt_scaling(outputs, is_secret)
-    found, kinds = sigmoid(slope * outputs[is_secret] + offset), calibration.kind.to_numpy()[is_secret]
-    of_kind = {kind: found[kinds == kind] if sum(kinds == kind) >= MIN_SECRETS_PER_KIND else found for kind in KINDS}
-    thresholds = {kind: min(recall_threshold(own, min_recall), SURE_PROBABILITY) for kind, own in of_kind.items()}
+    weights = train_on_all(training, per_label)
+    kinds, is_secret, outputs, counts = (column.to_numpy() for column in _count_logits(calibration, weights).columns)
+    release(staged)
+
+    slope, offset = platt_scaling(outputs, is_secret, counts)
+    found, thresholds = sigmoid(slope * outputs + offset), {}
+    for kind in KINDS:
+        own = is_secret & (kinds == kind)
+        own = own if counts[own].sum() >= MIN_SECRETS_PER_KIND else is_secret
+        thresholds[kind] = min(recall_threshold(found[own], min_recall, counts[own]), SURE_PROBABILITY)
     return SecretScanner(weights, (slope, offset), thresholds)
 
 
-def platt_scaling(outputs: np.ndarray, is_positive: np.ndarray) -> tuple[float, float]:
-    """The slope and offset of a logistic fit to softened labels (Platt, 1999), by Newton's method."""
-    positives, negatives = is_positive.sum(), (~is_positive).sum()
+def _count_logits(findings: DataFrame, weights: Weights) -> pa.Table:
+    """``(kind, is_secret, logit, count)`` over all findings. Its size follows the range of the logits alone."""
+
+    def score(before: pa.Array, value: pa.Array, after: pa.Array) -> pa.Array:
+        return pa.array(logits(weights, list(zip(before.to_pylist(), value.to_pylist(), after.to_pylist()))))
+
+    logit = F.floor(F.arrow_udf(score, "double")("before", "value", "after") * LOGIT_STEPS) / LOGIT_STEPS
+    scored = findings.select("kind", (F.col("label") == 1).alias("is_secret"), logit.alias("logit"))
+    return scored.groupBy(scored.columns).count().toArrow().sort_by([(name, "ascending") for name in scored.columns])
+
+
+def platt_scaling(outputs: np.ndarray, is_positive: np.ndarray, counts: np.ndarray | int = 1) -> tuple[float, float]:
+    """The slope and offset of a logistic fit to softened labels (Platt, 1999), by Newton's method.
+
+    ``counts`` says how often each output occurs.
+    """
+    positives, negatives = (counts * is_positive).sum(), (counts * ~is_positive).sum()
     targets = np.where(is_positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design, fit = np.stack([outputs, np.ones(len(outputs))], axis=1), np.zeros(2)
     for _ in range(50):
         predicted = sigmoid(design @ fit)
-        curvature = design.T * (predicted * (1 - predicted)) @ design + 1e-6 * np.eye(2)
-        fit -= np.linalg.solve(curvature, design.T @ (predicted - targets))
+        curvature = design.T * (counts * predicted * (1 - predicted)) @ design + 1e-6 * np.eye(2)
+        fit -= np.linalg.solve(curvature, design.T @ (counts * (predicted - targets)))
     return float(fit[0]), float(fit[1])
 
 
-def recall_threshold(of_secrets: np.ndarray, min_recall: float) -> float:
-    """The highest threshold that at least ``min_recall`` of these probabilities reach."""
-    return float(np.sort(of_secrets)[-math.ceil(min_recall * len(of_secrets))])
+def recall_threshold(of_secrets: np.ndarray, min_recall: float, counts: np.ndarray | int = 1) -> float:
+    """The highest threshold that at least ``min_recall`` of these probabilities reach, each taken ``counts`` times."""
+    order = np.argsort(-of_secrets)
+    reached = np.cumsum(np.broadcast_to(counts, order.shape)[order])
+    return float(of_secrets[order[np.searchsorted(reached, math.ceil(min_recall * reached[-1]))]])
 
 
 def scan_documents(docs: DataFrame, scanner: SecretScanner) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from affinity.llm import queries
 from affinity.llm.corpus import read_table
 from affinity.llm.learning import sigmoid
-from affinity.llm.secrets import network
+from affinity.llm.secrets import network, training
 from affinity.llm.secrets.labelling import label_findings
 from affinity.llm.secrets.scanner import (
     SecretScanner,
@@ -20,7 +20,7 @@ from affinity.llm.secrets.scanner import (
     redact_documents,
     scan_documents,
 )
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 from tests.llm.gradients import assert_gradient, in_double_precision
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -133,3 +133,29 @@ def test_the_corpus_query_lists_whole_matches_by_their_start(spark, tmp_path):
     spans = {1: "assign:2:35,hex:11:35", 2: "hex:0:25,assign:24:52,access:32:52", 3: ""}
     digests = [(key, hashlib.sha256(listed.encode()).hexdigest()) for key, listed in spans.items()]
     assert_same_rows(queries.secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256"), digests)
+
+
+def test_the_findings_of_every_document_are_labelled(spark):
+    values = [f"{number:024x}" for number in range(4_000)]
+    findings = label_findings(documents(spark, list(enumerate(values))), lines=0)
+    assert_same_rows(findings.select("value", "label"), [(value, 1) for value in values])
+
+
+def test_every_finding_bears_on_the_scanner(spark, monkeypatch):
+    monkeypatch.setattr(training, "STEPS", 20)
+    rows = [("value", "", f"{'xK9#' if n % 2 else 'page'}{n}", "", n % 2) for n in range(24_000)]
+
+    def fitted(findings):
+        return fit_scanner(frame(spark, findings, "kind string, before string, value string, after string, label int"))
+
+    first = fitted(rows)
+    assert list(first.probabilities([row[1:4] for row in rows[:100]]) > 0.5) == [row[4] for row in rows[:100]]
+    assert fitted([*rows, ("value", "", "Z9" * network.PIECE_CHARS, "", 1)]).calibration != first.calibration
+
+
+def test_counted_outputs_calibrate_like_repeated_ones():
+    outputs, is_secret, counts = np.array([-2.0, -1, 0, 1, 3]), np.array([0, 1, 0, 1, 1]) > 0, np.array([9, 1, 4, 2, 7])
+    repeated = np.repeat(outputs, counts)
+    expected = platt_scaling(repeated, np.repeat(is_secret, counts))
+    assert platt_scaling(outputs, is_secret, counts) == pytest.approx(expected)
+    assert all(recall_threshold(outputs, n / 23, counts) == recall_threshold(repeated, n / 23) for n in range(1, 24))
