@@ -1,5 +1,7 @@
 """Recommenders. Each answers for all tags, movies or users at once, or for the one that is named."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +101,9 @@ def related_by_tags(scores: DataFrame, movies: DataFrame, movie_id: int | None =
     index = keep_keys(unit, "target", movies.select("movie_id"))
     profiles = keep_key(unit.toDF("term", "query", "weight"), "query", movie_id)
 
-    # One more is asked for, since a listed movie finds itself.
-    others = leading_matches(index, profiles, k + 1).where(F.col("query") != F.col("target"))
+    # One more is asked for, since a listed movie finds itself. Common tokens leave a movie ever more candidates as the
+    # catalog grows, so copying the profiles always costs less than shuffling those.
+    others = leading_matches(index, profiles, k + 1, max_copies=math.inf).where(F.col("query") != F.col("target"))
     best = rank_matches(others.drop("rank"), k).toDF("movie_id", "related_id", "cosine", "rank")
     titled = skew_join(best, movies.withColumnRenamed("movie_id", "related_id"), "related_id")
     return titled.select("movie_id", "rank", "related_id", "title", "cosine")

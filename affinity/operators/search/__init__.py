@@ -2,5 +2,6 @@
 
 An index has the columns ``(term, target, score)`` and queries have ``(query, term, weight)``. A target's
 score for a query adds ``weight * score`` over the terms that they share. ``matching`` scores every match.
-``pruning`` finds the same leaders while skipping most matches, where there are too many to score.
+``pruning`` finds the same leaders while skipping most matches, where there are too many to score. It does so
+on a ``grid`` of tasks where it can, and ``cells`` is what one of them does.
 """

@@ -7,6 +7,9 @@ data. This follows the threshold algorithms of Fagin et al. (2001) and Cao and W
 2. A query skips the low scores of its longest lists, as long as all that is skipped adds up to less than the
    floor. No target can then reach the floor unseen.
 3. Targets that could reach the floor with the skipped scores added are scored in full.
+
+Where it can, ``grid`` takes these steps inside its tasks. Here they are joins, which shuffle every candidate but hold
+no query or target in one task and copy neither side.
 """
 
 from collections.abc import Mapping
@@ -15,14 +18,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.numeric import SCORE_DECIMALS
 from affinity.operators.product.plan import Side, sparse_product
 from affinity.operators.ranking import top_k
+from affinity.operators.search.cells import SKIPPED_SHARE_OF_FLOOR
+from affinity.operators.search.grid import fits_grid, floors_of, grid_matches
 from affinity.operators.search.matching import add_up, best_matches, rank_matches, term_columns, with_vetoes
 from affinity.plans.joins import measure_join, skew_join, tiled_join
 from affinity.plans.parallel import ship_with_tasks
 from affinity.plans.staging import stage
 
+GRID_ABOVE = 4_000_000
+"""With fewer matches than this, the plain join is as fast."""
+
+MAX_COPIES = 64
+"""About as many packed copies of a row as weigh what the joins shuffle for it, if a query has few candidates."""
+
 PRUNE_ABOVE = 100
 """Pruning pays once the full product has this many matches per row of the index and the queries."""
 
@@ -30,25 +40,26 @@ OVERHEAD_ROWS = 15_000_000
 """The fixed cost of the further stages, counted as rows."""
 
 HEAD_PER_RESULT = 4
-SKIPPED_SHARE_OF_FLOOR = 0.8
-
-_TIE_MARGIN = 3 * 10.0**-SCORE_DECIMALS
 
 ship_with_tasks(__name__)
 
 
-def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
+def leading_matches(
+    index: DataFrame, queries: DataFrame, k: int, excluded: DataFrame | None = None, max_copies: float = MAX_COPIES
+) -> DataFrame:
     """The rows of ``best_matches`` without the ``excluded`` pairs, found by pruning where that pays.
 
-    Scores and weights must be positive.
+    Scores and weights must be positive. The grid is used unless it would copy a row more than ``max_copies`` times.
     """
     full_index, full_queries = with_vetoes(index, queries, excluded)
     size = measure_join(full_queries, full_index, term_columns(full_index))
+    if size.pairs > GRID_ABOVE and fits_grid(index, full_queries, size, max_copies):
+        return grid_matches(index, queries, k, excluded, size)
     if size.pairs <= PRUNE_ABOVE * (size.left_rows + size.right_rows + OVERHEAD_ROWS):
         return best_matches(full_index, full_queries, k, size)
 
     heads = stage(top_k(index, [F.desc("score"), "target"], HEAD_PER_RESULT * k, per=["term"]).drop("rank"))
-    reads = _bands_to_read(index, queries, _floors(best_matches(*with_vetoes(heads, queries, excluded), k), k))
+    reads = _bands_to_read(index, queries, floors_of(best_matches(*with_vetoes(heads, queries, excluded), k), k))
     seen = sparse_product(
         Side(reads, "query", ["floor", "all_skipped"]),
         Side(index.withColumn("band", _band()), "target"),
@@ -58,7 +69,7 @@ def leading_matches(index: DataFrame, queries: DataFrame, k: int, excluded: Data
     )
     hopeful = seen.where(_can_reach_floor(seen)).drop("floor")
     hopeful = stage(hopeful if excluded is None else hopeful.join(excluded, ["query", "target"], "left_anti"))
-    raised = skew_join(hopeful, _floors(rank_matches(hopeful, k), k), "query", "left").fillna({"floor": 0.0})
+    raised = skew_join(hopeful, floors_of(rank_matches(hopeful, k), k), "query", "left").fillna({"floor": 0.0})
     finalists = stage(raised.where(_can_reach_floor(raised)).select("query", "target"))
     return rank_matches(add_up(tiled_join(finalists, queries, "query").join(index, ["term", "target"])), k)
 
@@ -73,11 +84,6 @@ def _band() -> Column:
     return F.floor(F.log2("score"))
 
 
-def _floors(ranked: DataFrame, k: int) -> DataFrame:
-    """Just under each query's ``k``-th best partial score. Queries with fewer targets have no row."""
-    return ranked.where(F.col("rank") == k).select("query", (F.col("score") - _TIE_MARGIN).alias("floor"))
-
-
 def _bands_to_read(index: DataFrame, queries: DataFrame, floors: DataFrame) -> DataFrame:
     """One row per query, term and ``band`` that must be read.
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from affinity.documents import scoring, search
-from affinity.operators.search import pruning
+from affinity.operators.search import cells, grid, pruning
 from affinity.operators.search.matching import all_matches, best_matches
 from affinity.operators.tfidf import tfidf
 from affinity.plans.staging import stage
@@ -98,3 +98,24 @@ def test_best_matches(problem, packed_products, k):
     index, queries, sums = problem
     assert_same_rows(best_matches(index, queries, k), best(sums, k))
     assert_same_rows(best_matches(index, queries.where("query < 9"), k), best([row for row in sums if row[0] < 9], k))
+
+
+@pytest.mark.parametrize(("k", "shards"), [(3, 1), (3, 17), (500, 5)])
+def test_a_large_search_shuffles_neither_matches_nor_candidates(spark, problem, monkeypatch, k, shards):
+    monkeypatch.setattr(pruning, "GRID_ABOVE", 0)
+    monkeypatch.setattr(grid, "_pieces_and_shards", lambda *_: (4, shards))
+    monkeypatch.setattr(cells, "MATCHES_PER_CHUNK", 50)
+    monkeypatch.setattr(pruning, "best_matches", lambda *_: pytest.fail("the lists were joined to the queries"))
+    index, queries, sums = problem
+    excluded = {row[:2] for row in best(sums, 1)} | {row[:2] for row in best(sums, 40) if row[0] % 10 == 0}
+    vetoes = frame(spark, [*excluded, *excluded, (999, 1), (1, 999), (1, None)], "query int, target int")
+    expected = best([row for row in sums if row[:2] not in excluded], k)
+    assert_same_rows(pruning.leading_matches(index, queries, k, vetoes), expected)
+
+
+def test_a_query_too_long_for_a_task_is_answered_by_joins(problem, monkeypatch):
+    monkeypatch.setattr(pruning, "GRID_ABOVE", 0)
+    monkeypatch.setattr(grid, "ROWS_PER_SHARD", 8)
+    monkeypatch.setattr(pruning, "grid_matches", lambda *_: pytest.fail("a task was given too much"))
+    index, queries, sums = problem
+    assert_same_rows(pruning.leading_matches(index, queries, 3, max_copies=math.inf), best(sums, 3))
