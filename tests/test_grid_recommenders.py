@@ -18,3 +18,7 @@ def on_a_grid(monkeypatch):
 
 def test_related_movies(spark, awkward_dir):
     assert_matches_sql(queries.related_movies_by_tags(spark, awkward_dir), awkward_dir, sql.RELATED_MOVIES_BY_TAGS)
+
+
+def test_new_tags(spark, awkward_dir):
+    assert_matches_sql(queries.recommend_tags(spark, awkward_dir), awkward_dir, sql.RECOMMEND_TAGS)
