@@ -11,6 +11,9 @@ from affinity.operators.ranking import top_k
 from affinity.plans.joins import keep_keys, skew_join, tiled_join
 from affinity.plans.staging import stage
 
+MAX_LISTED_MEMBERS = 1_000
+"""Two sets of up to this many members each are compared as lists."""
+
 
 def overlapping_pairs(sets: DataFrame) -> DataFrame:
     """Every pair with ``a < b`` that shares a member.
@@ -55,14 +58,25 @@ def count_shared(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(a, b, a_size, b_size, matches)`` for those of the given distinct pairs that share a member.
 
     The members of the smaller set are looked up in the larger, so a huge set costs no more than its partner.
+    They travel as one list per pair, or as a row each if the larger set is too large for a list.
     """
     sizes = sets.select("entity", "size").distinct()
     sized = skew_join(skew_join(pairs, sizes.toDF("a", "a_size"), "a"), sizes.toDF("b", "b_size"), "b")
     smaller = F.when(F.col("a_size") <= F.col("b_size"), F.col("a")).otherwise(F.col("b"))
     wanted = stage(sized.select("a", "b", "a_size", "b_size", smaller.alias("entity")))
 
-    members = sets.select("entity", "member")
     larger = F.when(F.col("entity") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    probes = tiled_join(wanted, members, "entity").withColumn("entity", larger)
-    shared = probes.join(members, ["entity", "member"], "left_semi")
-    return shared.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("matches"))
+    pair, are_short = ["a", "b", "a_size", "b_size"], F.greatest("a_size", "b_size") <= MAX_LISTED_MEMBERS
+    short = sets.where(F.col("size") <= MAX_LISTED_MEMBERS).repartition("entity")
+    lists = stage(short.groupBy("entity").agg(F.sort_array(F.collect_list("member")).alias("members")))
+    carried = skew_join(wanted.where(are_short), lists.toDF("entity", "sought"), "entity").withColumn("entity", larger)
+    matches = F.array_size(F.array_intersect("members", "sought")).cast("bigint").alias("matches")
+    counted = stage(skew_join(carried, lists, "entity").select(*pair, matches)).where(F.col("matches") > 0)
+
+    with_long = wanted.where(~are_short)
+    if with_long.isEmpty():
+        return counted
+    sought = stage(keep_keys(sets.select("entity", "member"), "entity", stage(with_long.select("entity").distinct())))
+    probes = tiled_join(with_long, sought, "entity").withColumn("entity", larger)
+    shared = probes.join(sets.where(F.col("size") > MAX_LISTED_MEMBERS), ["entity", "member"], "left_semi")
+    return counted.union(shared.groupBy(*pair).agg(F.count("*").alias("matches")))

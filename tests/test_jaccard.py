@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from affinity.catalog import queries, recommend, sql
 from affinity.follows.recommend import accounts_by_followed, accounts_by_followers
 from affinity.operators.jaccard import hubs, minhash, nearest, prefixes, strong
+from affinity.operators.jaccard import pairs as exact_pairs
 from affinity.operators.jaccard.nearest import nearest_sets, nearest_with_news
 from affinity.operators.jaccard.pairs import full_matrix, neighbours, overlapping_pairs, score_pairs
 from affinity.operators.jaccard.sets import sized_sets
@@ -221,3 +222,12 @@ def test_approximately_similar_users(spark, request, folder):
     found = set(map(tuple, queries.similar_users_approx(spark, data_dir).collect()))
     assert found <= wanted
     assert len(found) >= 0.95 * len(wanted)
+
+
+def test_only_given_pairs_with_a_large_set_take_a_row_per_member(spark, monkeypatch):
+    monkeypatch.setattr(exact_pairs, "MAX_LISTED_MEMBERS", 4)
+    sets, joins = random_sets(3, 30), watch_calls(monkeypatch, exact_pairs, "tiled_join")
+    given = list(permutations(sets, 2))
+    assert_same_rows(score_pairs(as_table(spark, sets), frame(spark, given, "a bigint, b bigint")), all_overlaps(sets))
+    with_large = [(a, b) for a, b in given if max(len(sets[a]), len(sets[b])) > 4]
+    assert_same_rows(joins[0][0].select("a", "b"), with_large)
