@@ -22,3 +22,8 @@ def test_related_movies(spark, awkward_dir):
 
 def test_new_tags(spark, awkward_dir):
     assert_matches_sql(queries.recommend_tags(spark, awkward_dir), awkward_dir, sql.RECOMMEND_TAGS)
+
+
+def test_movies_like_the_liked_ones(spark, awkward_dir):
+    found = queries.recommend_from_liked_movies(spark, awkward_dir)
+    assert_matches_sql(found, awkward_dir, sql.RECOMMEND_FROM_LIKED_MOVIES)
