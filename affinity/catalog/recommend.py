@@ -20,6 +20,9 @@ from affinity.plans.staging import stage
 MIN_F_MAX = 10
 """A movie is well tagged if its most used token was put on it this often."""
 
+MAX_LISTED_MOVIES = 1_000
+"""A history of up to this many movies travels as one row."""
+
 
 def by_tag(
     scores: DataFrame, movies: DataFrame, tag: str | None = None, min_f_max: int = MIN_F_MAX, k: int = 10
@@ -81,6 +84,33 @@ def favourite_unseen(pairs: DataFrame, seen: DataFrame) -> DataFrame:
     If ``a`` knows at most ``known`` of the movies of ``b``, the answer is among the best ``known + 1``. Only those are
     looked at, so a neighbour with a huge history costs no more than any other. A pair without an answer is dropped.
     """
+    avid = stage(seen.groupBy("user_id").count().where(F.col("count") > MAX_LISTED_MOVIES).select("user_id"))
+    if avid.isEmpty():
+        return _favourite_by_lists(pairs, seen)
+    pairs = stage(pairs)
+    of_others = skew_join(pairs, avid.toDF("a"), "a", "left_anti")
+    with_avid = stage(keep_keys(pairs, "a", avid).unionByName(keep_keys(of_others, "b", avid)))
+    involved = stage(with_avid.select(F.explode(F.array("a", "b"))).distinct())
+    listed = _favourite_by_lists(pairs, skew_join(seen, avid, "user_id", "left_anti"))
+    return listed.unionByName(_favourite_by_rows(with_avid, stage(keep_keys(seen, "user_id", involved))))
+
+
+def _favourite_by_lists(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row per pair, with a list of movies. Pairs with a user who is not in ``seen`` are left out."""
+    offer = F.when(F.col("rating").isNotNull(), F.struct((-F.col("rating")).alias("negated"), "movie_id"))
+    lists = F.sort_array(F.collect_list(offer)).alias("offers"), F.collect_list("movie_id").alias("history")
+    histories = seen.repartition("user_id").groupBy("user_id").agg(*lists)
+    histories = stage(histories.select("user_id", "history", "offers.movie_id", "offers.negated"))
+    offered = skew_join(pairs, histories.drop("history").withColumnRenamed("user_id", "b"), "b")
+    offered = offered.withColumns({name: F.slice(name, 1, F.col("known") + 1) for name in ("movie_id", "negated")})
+    met = skew_join(offered, histories.select(F.col("user_id").alias("a"), "history"), "a")
+    met = met.withColumn("favourite", F.explode(F.slice(F.array_except("movie_id", "history"), 1, 1)))
+    rating = -F.element_at("negated", F.array_position("movie_id", F.col("favourite")).cast("int"))
+    return met.select(*pairs.drop("known").columns, F.col("favourite").alias("movie_id"), rating.alias("rating"))
+
+
+def _favourite_by_rows(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row per pair and movie, which spreads a history of any length over the cluster."""
     wanted = pairs.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + 1)))
     offers = seen.where(F.col("rating").isNotNull()).select(F.col("user_id").alias("b"), "movie_id", "rating")
     favourites = number_rows(offers, [F.desc("rating"), "movie_id"], per=["b"], name="place")

@@ -83,7 +83,7 @@ def sparse_product(
     layout = choose_layout(size, left.rows.sparkSession.sparkContext.defaultParallelism)
     if min(size.left_rows, size.right_rows) <= ENTRIES_PER_TASK:
         return product.by_lists(size, layout)
-    light, heavy = product.split_off_heavy_keys(by_matches=layout.shards == 1)
+    light, heavy = product.split_off_heavy_keys(layout)
     pairs = light.by_lists(size, layout)
     return pairs if heavy is None else pairs.union(heavy.by_join())
 
@@ -112,7 +112,8 @@ class _Product:
                 _pack(right, self.on, right_columns, "shard", layout.shards),
             )
 
-        if shares <= TILE_SIDE and max(size.widest_left, size.widest_right) <= HEAVY_ENTRIES:
+        shares_of_term = min(layout.blocks, size.widest_left) * min(layout.shards, size.widest_right)
+        if shares_of_term <= TILE_SIDE and max(size.widest_left, size.widest_right) <= HEAVY_ENTRIES:
             # No term is hot, so one shuffle by term serves both the packing and the join.
             left, right = packed(*(side.rows.repartition(shares, *self.on) for side in (self.left, self.right)))
             lists = left.join(right.hint("merge"), self.on)
@@ -128,23 +129,28 @@ class _Product:
         grouped = group_evenly(lists.drop(*self.on), F.col("block") * layout.shards + F.col("shard"), shares)
         return grouped.applyInArrow(multiply_share, schema)
 
-    def split_off_heavy_keys(self, by_matches: bool) -> tuple[Self, Self | None]:
+    def split_off_heavy_keys(self, layout: Layout) -> tuple[Self, Self | None]:
         """The product of the left keys that fit a task, and that of the others if there are any.
 
         A key weighs as much as its own rows or, where no shard bounds the lists that it fetches, as its matches.
+        In that case the keys that fit are also given their ``block``.
         """
         left, right, key = self.left.rows, self.right.rows, self.left.key
-        weighed = left.withColumn("entries", F.lit(1))
-        if by_matches:
+        if layout.shards == 1:
             lengths = stage(right.groupBy(*self.on).agg(F.count("*").alias("entries")))
-            weighed = skew_join(left, lengths, self.on)
-            right = skew_join(right, lengths.where(F.col("entries") > HEAVY_ENTRIES), self.on, "left_anti")
-        weights = weighed.groupBy(key).agg(F.sum("entries").alias("entries"))
+            right = skew_join(right, stage(lengths.where(F.col("entries") > HEAVY_ENTRIES)), self.on, "left_anti")
+            anchor = F.max(F.shiftleft("entries", 32) + F.hash(*self.on)).alias("anchor")
+            weighed = skew_join(left, lengths, self.on).groupBy(key)
+            weights = stage(weighed.agg(F.sum("entries").alias("entries"), anchor))
+            blocks = _blocks_by_anchor(weights.where(F.col("entries") <= HEAVY_ENTRIES), key, layout.blocks)
+            left = skew_join(left, blocks, key, "left").fillna({"block": 0})
+        else:
+            weights = left.groupBy(key).agg(F.count("*").alias("entries"))
         heavy_keys = stage(weights.where(F.col("entries") > HEAVY_ENTRIES).select(key))
         if heavy_keys.isEmpty():
-            return self, None
+            return self._with_rows(left, self.right.rows), None
         light = self._with_rows(skew_join(left, heavy_keys, key, "left_anti"), right)
-        return light, self._with_rows(stage(keep_keys(left, key, heavy_keys)), self.right.rows)
+        return light, self._with_rows(stage(keep_keys(self.left.rows, key, heavy_keys)), self.right.rows)
 
     def _with_rows(self, left: DataFrame, right: DataFrame) -> Self:
         return replace(self, left=replace(self.left, rows=left), right=replace(self.right, rows=right))
@@ -157,8 +163,23 @@ class _Product:
         return matches.groupBy(*self.left.columns, *self.right.columns).agg(F.count("*").alias("matches"), *totals)
 
 
+def _blocks_by_anchor(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """``(key, block)``, such that keys with the same longest list, their ``anchor``, share a block.
+
+    Such keys tend to have other terms in common too, and a block fetches each list only once. The keys of an anchor
+    are divided if together they weigh more than ``HEAVY_ENTRIES``, so the blocks stay even.
+    """
+    crowds = keys.groupBy("anchor").agg(F.ceil(F.sum("entries") / HEAVY_ENTRIES).alias("parts"))
+    home = F.xxhash64("anchor", F.pmod(F.xxhash64(key), "parts"))
+    return skew_join(keys, crowds, "anchor").select(key, F.pmod(home, F.lit(blocks)).alias("block"))
+
+
 def _pack(rows: DataFrame, on: list[str], columns: list[str], part: str, parts: int) -> DataFrame:
-    """One row per term and ``part`` of the keys, with an aligned list for each column. The key comes first."""
-    per_part = rows.groupBy(*on, F.pmod(F.xxhash64(columns[0]), F.lit(parts)).alias(part))
+    """One row per term and ``part`` of the keys, with an aligned list for each column. The key comes first.
+
+    Unless the rows name their part, it follows from the key's hash.
+    """
+    by_hash = F.pmod(F.xxhash64(columns[0]), F.lit(parts)).alias(part)
+    per_part = rows.groupBy(*on, part if part in rows.columns else by_hash)
     entries = per_part.agg(F.collect_list(F.struct(*columns)).alias("entries"))
     return entries.withColumns({column: F.col("entries")[column] for column in columns}).drop("entries")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from affinity.operators.product import kernel, plan
 from affinity.operators.product.plan import Layout, Side, choose_layout, sparse_product
@@ -60,6 +61,18 @@ def test_sums_per_pair(spark, monkeypatch, layout):
     assert_same_rows(found, [(*pair, n, products[pair], plain[pair]) for pair, n in counts.items()])
 
 
+def test_keys_with_the_same_terms_fetch_their_lists_once(spark, monkeypatch):
+    for name, value in {"PACK_ABOVE": 0, "ENTRIES_PER_TASK": 400, "choose_layout": lambda *_: Layout(16, 1)}.items():
+        monkeypatch.setattr(plan, name, value)
+    sent, deal = [], plan.group_evenly
+    monkeypatch.setattr(plan, "group_evenly", lambda lists, *how: sent.append(lists) or deal(lists, *how))
+    rows = [(key, key % 20 * 5 + term) for key in range(200) for term in range(5)]
+    a, b = (Side(frame(spark, rows, f"{key} bigint, term bigint"), key) for key in "ab")
+    found = sparse_product(a, b, ["term"], lambda pairs: pairs["matches"] > 0)
+    assert_same_rows(found, [(a, b, 5) for a in range(200) for b in range(a % 20, 200, 20)])
+    assert sent[0].agg(F.sum(F.size("b"))).first()[0] == len(rows)
+
+
 @given(st.integers(1, 10**12), st.integers(1, 10**12), st.integers(1, 10**4))
 def test_a_layout_bounds_what_a_task_holds(left_rows, right_rows, matches_per_row):
     size = JoinSize(left_rows, right_rows, left_rows * min(matches_per_row, right_rows), 1, 1)
