@@ -4,7 +4,7 @@ Such a table starts with the two entities of a pair, each pair once, and has ``i
 filters the scan of the pairs and writes nothing. The rows are those of the recommenders that start from raw data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.catalog.recommend import favourite_unseen, token_uses
@@ -13,9 +13,12 @@ from affinity.functions.numeric import is_finite
 from affinity.operators.ranking import top_k
 from affinity.operators.search.matching import all_matches, rank_matches
 from affinity.operators.search.pruning import leading_matches
-from affinity.plans.joins import keep_key, skew_join
+from affinity.plans.joins import MAX_BROADCAST_ROWS, keep_key, skew_join
 from affinity.plans.staging import stage
 
+BANDS_PER_DOUBLING = 2
+"""How finely a user's neighbours are counted by their index."""
+
 
 def neighbours(pairs: DataFrame, key: int | str | None = None) -> DataFrame:
     """``(a, b, i, ji)``: the pairs in both directions, or only those in which ``a`` is the key."""
@@ -70,9 +73,11 @@ def _possible_advisers(near: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     ``a`` can know no more of the movies of ``b`` than those that both rated and those that ``a`` only tagged.
     """
     totals = seen.groupBy("user_id").agg(F.count("rating").alias("offers"), F.count_if(~F.col("rated")).alias("extra"))
+    totals = stage(totals)
+    near = _within_reach(near, totals, k)
     near = skew_join(near, totals.select(F.col("user_id").alias("b"), "offers").where(F.col("offers") > 0), "b")
     near = skew_join(near, totals.select(F.col("user_id").alias("a"), "extra"), "a")
-    near = near.withColumn("known", F.least(F.col("i") + F.col("extra"), "offers"))
+    near = stage(near.withColumn("known", F.least(F.col("i") + F.col("extra"), "offers")).drop("i", "extra"))
     is_sure = F.col("known") < F.col("offers")
     sure = stage(_closest(near.where(is_sure), k))
     floors = sure.where(F.col("rank") == k).select("a", F.col("ji").alias("floor"))
@@ -80,5 +85,24 @@ def _possible_advisers(near: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     return sure.select("a", "b", "ji", "known").union(doubtful.select("a", "b", "ji", "known"))
 
 
+def _within_reach(near: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    """Drop, as the pairs are read, those that lie below ``k`` neighbours who surely have an unseen movie.
+
+    A popular movie gives each of its raters all the others as neighbours. So the users with the most neighbours get a
+    floor from a histogram of them, and no pair is shuffled for it. Users without a floor keep all their pairs.
+    """
+    degrees = near.groupBy(F.col("a").alias("user_id")).count().where(F.col("count") > k)
+    crowded = degrees.join(totals, "user_id").orderBy(F.desc("count"), "user_id").limit(MAX_BROADCAST_ROWS)
+    crowded = stage(crowded.drop("count"))
+    askers = F.broadcast(crowded.select(F.col("user_id").alias("a"), "extra"))
+    advisers = F.broadcast(crowded.select(F.col("user_id").alias("b"), "offers"))
+    sure = near.join(askers, "a").join(advisers, "b").where(F.col("i") + F.col("extra") < F.col("offers"))
+    bands = sure.groupBy("a", F.floor(BANDS_PER_DOUBLING * F.log2("ji")))
+    bands = bands.agg(F.count("*").alias("n"), F.min("ji").alias("lowest"))
+    so_far = bands.withColumn("n", F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("lowest"))))
+    floors = stage(so_far.where(F.col("n") >= k).groupBy("a").agg(F.max("lowest").alias("floor")))
+    return near.join(F.broadcast(floors), "a", "left").where(F.col("ji") >= F.coalesce("floor", F.lit(0))).drop("floor")
+
+
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, [F.desc("ji"), "b"], k, per=["a"])

@@ -13,7 +13,7 @@ from affinity.catalog import queries, rating_model, sql, stored, workflow
 from affinity.files import current_export
 from affinity.sources.tables import read_table
 from affinity.streaming.queries import stream_similar_movies
-from tests.helpers import assert_same_rows, final_plan, sql_rows
+from tests.helpers import assert_same_rows, final_plan, frame, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,17 @@ def test_the_rating_model_beats_the_mean_without_seeing_the_eval_ratings(spark,
 def test_the_rating_model_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir):
     assert all(math.isfinite(row.prediction) for row in queries.rating_prediction(spark, awkward_dir).collect())
     assert queries.rating_prediction(spark, empty_dir).collect() == []
+
+
+def test_the_pairs_of_a_popular_movie_are_cut_before_they_are_shuffled(spark, monkeypatch):
+    users = range(1, 101)
+    rated = [(user, 1000 * user + n if n else 0, 3.0) for user in users for n in range(user + 1)]
+    ratings = frame(spark, rated, "user_id bigint, movie_id bigint, rating double")
+    saved = [(a, b, 1, 1 / (a + b + 1)) for a in users for b in users if a < b]
+    joined, join = [], stored.skew_join
+    monkeypatch.setattr(stored, "skew_join", lambda rows, *how: joined.append(rows) or join(rows, *how))
+    pairs = frame(spark, saved, "u1 bigint, u2 bigint, i bigint, ji double")
+    found = stored.by_similar_users(pairs, ratings, ratings.limit(0), k=2)
+    expected = [(a, b, 1000 * b + 1) for a in users for b in [b for b in users if b != a][:2]]
+    assert_same_rows(found.select("user_id", "similar_id", "movie_id"), expected)
+    assert joined[0].count() < len(saved) / 2
