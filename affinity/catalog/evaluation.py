@@ -34,7 +34,7 @@ def hidden_ranks(ratings: DataFrame, tags: DataFrame, movies: DataFrame, k: int
     listings = [
         lambda: recommend.from_liked_movies(ratings, tags, movies, k=k),
         lambda: recommend.by_similar_users(ratings, tags, k=k),
-        lambda: _popular_ranks(held, ratings, tags, movies).where(F.col("rank") <= k),
+        lambda: _popular_ranks(held, ratings, tags, movies, k).where(F.col("rank") <= k),
     ]
     ranks = held
     for name, listing in zip(RANKS, run_together(held.sparkSession, listings), strict=True):
@@ -42,12 +42,17 @@ def hidden_ranks(ratings: DataFrame, tags: DataFrame, movies: DataFrame, k: int
     return stage(ranks.withColumnRenamed("movie_id", "held_id"))
 
 
-def _popular_ranks(held: DataFrame, ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
-    """A hidden movie's rank among the unseen is its overall place, less the seen movies ahead of it."""
+def _popular_ranks(held: DataFrame, ratings: DataFrame, tags: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """A hidden movie's rank among the unseen is its overall place, less the seen movies ahead of it.
+
+    Users with too few rows to bring their hidden movie up to rank ``k`` are left out.
+    """
     likers = keep_keys(likes(ratings).distinct().groupBy("movie_id").count(), "movie_id", movies.select("movie_id"))
     places = number_rows(likers, [F.desc("count"), "movie_id"], name="place").drop("count")
-    hidden = skew_join(held, places, "movie_id")
-    seen = skew_join(ratings.select(*_PAIR).union(tags.select(*_PAIR)).distinct(), places, "movie_id")
+    rows = ratings.select(*_PAIR).union(tags.select(*_PAIR))
+    hidden = skew_join(held, places, "movie_id").join(rows.groupBy("user_id").count(), "user_id")
+    hidden = stage(hidden.where(F.col("place") - F.col("count") <= k).drop("count"))
+    seen = skew_join(keep_keys(rows, "user_id", hidden.select("user_id")).distinct(), places, "movie_id")
     rivals = skew_join(seen.select("user_id", F.col("place").alias("seen_place")), hidden, "user_id")
     ahead = rivals.where(F.col("seen_place") < F.col("place")).groupBy("user_id").count()
     rank = F.col("place") - F.coalesce("count", F.lit(0))
