@@ -4,8 +4,8 @@ A query reads its lists from the highest score down, and only so deep that all i
 floor (Fagin et al., 2001). Targets that could still reach the floor have their skipped scores looked up.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,17 +27,29 @@ ship_with_tasks(__name__)
 
 
 class Shard:
-    """The lists of an index whose rows are grouped by term, each from its highest score down."""
-
-    def __init__(self, index: pa.Table) -> None:
-        self.terms, self.targets = pc.unique(index["term"]), pc.unique(index["target"]).sort()
-        self.target, self.score = _numbers(index["target"], self.targets), index["score"].to_numpy()
-        term = _numbers(index["term"], self.terms)
-        self.lengths = np.bincount(term)
+    """The lists of an index whose rows are grouped by term, each from its highest score down.
+
+    The index comes in parts that share no term. They are numbered and sorted one at a time, so a row takes about
+    24 bytes however long its names are.
+    """
+
+    def __init__(self, parts: Iterable[pa.Table]) -> None:
+        lists, targets, scores = zip(*map(_encoded, parts), strict=True)
+        self.terms, lengths = pa.concat_arrays(lists).flatten()
+        self.targets = pc.unique(pa.chunked_array([part.dictionary for part in targets])).sort()
+        self.target = np.concatenate([_numbers(part.dictionary, self.targets)[part.indices] for part in targets])
+        self.lengths, self.score = lengths.to_numpy(), np.concatenate(scores)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self._cells = self.cell(term, self.target)
-        self._places = np.argsort(self._cells).astype(np.int32)
-        self._cells.sort()
+        bounds = [0, *accumulate(map(len, scores))]
+        del targets, scores
+        pa.default_memory_pool().release_unused()
+
+        self._cells = np.repeat(np.arange(len(self.terms)), self.lengths)
+        self._places = np.empty(len(self.target), np.int32)
+        for start, end in pairwise(bounds):
+            cells = self.cell(self._cells[start:end], self.target[start:end])
+            order = np.argsort(cells)
+            self._cells[start:end], self._places[start:end] = cells[order], start + order
 
     def cell(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """One number for each pair of a term, or a query, and a target."""
@@ -79,6 +91,24 @@ class Search:
             query, target = _numbers(excluded["query"], self._queries), _numbers(excluded["target"], shard.targets)
             self._excluded = np.sort(np.append(shard.cell(query, target)[(query >= 0) & (target >= 0)], -1))
 
+    @property
+    def most_leaders(self) -> int:
+        """How many rows the answer has at most."""
+        return self._k * len(self._queries)
+
+    def floors(self) -> pa.Table:
+        """``(query, floor)`` as raised so far, for the search of another shard."""
+        return pa.table({"query": self._queries, "floor": self._floor})
+
+    def merge(self, found: pa.Table) -> pa.Table:
+        """Each query's ``k`` best among the leaders of several shards. The floors rise to the last of them."""
+        targets = pc.unique(found["target"]).sort()
+        query, score = _numbers(found["query"], self._queries), found["score"].to_numpy()
+        order = np.argsort(query.astype(np.int64) * len(targets) + _numbers(found["target"], targets))
+        best = order[self._best(query[order], score[order])]
+        self._raise_floors(query[best], score[best])
+        return found.take(best)
+
     def leaders(self) -> Iterator[pa.RecordBatch]:
         """``(query, target, score)`` for those of each query's ``k`` best targets that reach its floor."""
         shard, entries, depth, next_probe = self._shard, self._entries, 0, self._k
@@ -105,9 +135,7 @@ class Search:
 
         first = possible_leaders(query, score, score, self._k)
         score[first] += self._skipped_scores(entries, query[first], target[first], depth)
-        asking, starts, counts = np.unique(query[first], return_index=True, return_counts=True)
-        reached = np.where(counts == self._k, np.minimum.reduceat(score[first], starts) - TIE_MARGIN, 0)
-        self._floor[asking] = np.maximum(self._floor[asking], reached)
+        self._raise_floors(query[first], score[first])
 
         floor = self._floor[query]
         is_done = all_skipped[query] <= floor
@@ -115,11 +143,21 @@ class Search:
         is_open[first] = False
         score[is_open] += self._skipped_scores(entries, query[is_open], target[is_open], depth)
         final = np.flatnonzero(is_done & (score >= floor))
-        keys = np.floor(score[final] * 10.0**SCORE_DECIMALS + 0.5)
-        best = final[possible_leaders(query[final], keys, keys, self._k)]
+        best = final[self._best(query[final], score[final])]
         names = {"query": self._queries.take(query[best]), "target": self._shard.targets.take(target[best])}
         return pa.record_batch(names | {"score": score[best]})
 
+    def _best(self, query: np.ndarray, score: np.ndarray) -> np.ndarray:
+        """The positions of each query's ``k`` best scores, among pairs ordered by query and target."""
+        keys = np.floor(score * 10.0**SCORE_DECIMALS + 0.5)
+        return possible_leaders(query, keys, keys, self._k)
+
+    def _raise_floors(self, query: np.ndarray, score: np.ndarray) -> None:
+        """Given up to ``k`` scores per query, ordered by query: a query with all ``k`` reaches their lowest."""
+        asking, starts, counts = np.unique(query, return_index=True, return_counts=True)
+        reached = np.where(counts == self._k, np.minimum.reduceat(score, starts) - TIE_MARGIN, 0)
+        self._floor[asking] = np.maximum(self._floor[asking], reached)
+
     def _read(self, entries: _Entries, depth: int) -> tuple[np.ndarray, ...]:
         """The queries and targets that meet above ``depth``, their scores so far, and the skipped that is ruled out."""
         shard = self._shard
@@ -140,7 +178,13 @@ class Search:
         return sums
 
 
-def _numbers(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+def _encoded(part: pa.Table) -> tuple[pa.StructArray, pa.DictionaryArray, np.ndarray]:
+    """A part of an index without repeated names: its terms with their lengths, its targets and its scores."""
+    targets = part["target"].combine_chunks().dictionary_encode(null_encoding="encode")
+    return pc.value_counts(part["term"]), targets, part["score"].to_numpy()
+
+
+def _numbers(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """Each value's position among the known ones, or -1."""
     return pc.index_in(values, known).fill_null(-1).to_numpy()
 

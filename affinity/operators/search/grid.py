@@ -1,8 +1,9 @@
 """Searching on a grid of tasks, so that neither matches nor candidates are shuffled.
 
-A task holds one shard of the targets with all their scores, and answers a block of queries piece by piece. Both sides
-are packed once into compressed parcels, of which every task gets its copies. Shards are searched in waves: the leaders
-so far give each query a floor, and later shards return only what reaches it.
+Both sides are packed once into compressed parcels. A task gets those of a block of queries and of a stack of shards of
+the targets. It unpacks one shard at a time, answers the queries piece by piece and keeps their leaders, so queries and
+leaders travel once per stack. Stacks are searched in waves: the leaders so far give each query a floor, and later
+stacks return only what reaches it.
 """
 
 import math
@@ -22,9 +23,21 @@ from affinity.plans.joins import JoinSize
 from affinity.plans.parallel import group_evenly, ship_with_tasks
 from affinity.plans.staging import stage
 
-ROWS_PER_SHARD = 2_000_000
+ROWS_PER_SHARD = 8_000_000
 ROWS_PER_PIECE = 250_000
-PIECES_PER_SHARD = 8
+PIECES_PER_SHARD = 16
+
+ROWS_PER_KEY = 2_000_000
+"""The longest query or target that a task takes. Unlike a shard, a query is unpacked whole."""
+
+SHARDS_PER_STACK = 4
+"""The most shards that a task holds. They stay packed until it is their turn."""
+
+MIN_STACKS = 2
+"""A second stack halves the copies of the index that keep all cores busy, which outweighs its leaders."""
+
+LEADERS_PER_PIECE = 1_000_000
+"""A piece of queries that may have more leaders than this returns them shard by shard, for Spark to merge."""
 
 PIECES_PER_BLOCK = 32
 """The most pieces of queries that a task holds. They stay packed until it is their turn."""
@@ -33,16 +46,20 @@ WAVE_GROWTH = 4
 
 _ALL_SHARDS = -1
 
+_Piece = dict[tuple[str, int], bytes]
+"""The parcels of a piece of queries, by name and shard."""
+
 ship_with_tasks(__name__)
 
 
 def fits_grid(index: DataFrame, queries: DataFrame, size: JoinSize, max_copies: float) -> bool:
     """Whether a row is copied at most ``max_copies`` times on average, and each query and target fits a task."""
     pieces, shards = _pieces_and_shards(size, 1)
-    copies = size.left_rows * shards + size.right_rows * math.ceil(pieces / PIECES_PER_BLOCK)
+    copies = size.left_rows * _stacks(shards) + size.right_rows * math.ceil(pieces / PIECES_PER_BLOCK)
     sides = (queries, "query", size.left_rows), (index, "target", size.right_rows)
+    longest = min(ROWS_PER_KEY, ROWS_PER_SHARD)
     return copies <= max_copies * (size.left_rows + size.right_rows) and all(
-        rows <= ROWS_PER_SHARD or side.groupBy(key).count().where(F.col("count") > ROWS_PER_SHARD).isEmpty()
+        rows <= longest or side.groupBy(key).count().where(F.col("count") > longest).isEmpty()
         for side, key, rows in sides
     )
 
@@ -66,12 +83,14 @@ def grid_matches(index: DataFrame, queries: DataFrame, k: int, excluded: DataFra
         tables.append(_parcels("excluded", typed(excluded), piece, shard, ["query"], pieces))
     parcels = stage(reduce(DataFrame.union, tables))
 
-    first, *later = _waves(shards)
-    best = rank_matches(_search(parcels, first, pieces, k, schema), k)
+    stacks = _stacks(shards)
+    first, *later = _waves(stacks)
+    best = rank_matches(_search(parcels, first, stacks, pieces, k, schema), k)
     for wave in later:
         so_far = stage(best)
         floors = _parcels("floors", floors_of(so_far, k), piece, everywhere, ["query"], pieces)
-        best = rank_matches(so_far.drop("rank").union(_search(parcels.union(floors), wave, pieces, k, schema)), k)
+        found = _search(parcels.union(floors), wave, stacks, pieces, k, schema)
+        best = rank_matches(so_far.drop("rank").union(found), k)
     return best
 
 
@@ -81,17 +100,24 @@ def floors_of(ranked: DataFrame, k: int) -> DataFrame:
 
 
 def _pieces_and_shards(size: JoinSize, cores: int) -> tuple[int, int]:
-    return max(cores, math.ceil(size.left_rows / ROWS_PER_PIECE)), math.ceil(size.right_rows / ROWS_PER_SHARD)
+    """The shards are so many that every stack has the same number."""
+    stacks = _stacks(math.ceil(size.right_rows / ROWS_PER_SHARD))
+    shards = stacks * math.ceil(size.right_rows / (stacks * ROWS_PER_SHARD))
+    return max(cores, math.ceil(size.left_rows / ROWS_PER_PIECE)), shards
+
+
+def _stacks(shards: int) -> int:
+    return max(min(shards, MIN_STACKS), math.ceil(shards / SHARDS_PER_STACK))
 
 
 def _part(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
-def _waves(shards: int) -> list[range]:
-    """The shards in runs, of which each makes the part that has been searched ``WAVE_GROWTH`` times as large."""
-    earlier = math.ceil(shards / WAVE_GROWTH)
-    return [range(shards)] if shards <= WAVE_GROWTH else [*_waves(earlier), range(earlier, shards)]
+def _waves(stacks: int) -> list[range]:
+    """The stacks in runs, of which each makes the part that has been searched ``WAVE_GROWTH`` times as large."""
+    earlier = math.ceil(stacks / WAVE_GROWTH)
+    return [range(stacks)] if stacks <= WAVE_GROWTH else [*_waves(earlier), range(earlier, stacks)]
 
 
 def _parcels(
@@ -106,9 +132,9 @@ def _parcels(
     def pack(share: pa.Table) -> pa.Table:
         packed = []
         for number in pc.unique(share["shard"]).to_pylist():
-            own, sink = share.filter(pc.equal(share["shard"], number)).select(columns), pa.BufferOutputStream()
-            pq.write_table(own.sort_by([(column, "descending") for column in order]), sink, compression="zstd")
-            packed.append({"piece": share["piece"][0].as_py(), "shard": number, "parcel": sink.getvalue().to_pybytes()})
+            own = share.filter(pc.equal(share["shard"], number)).select(columns)
+            parcel = _pack(own.sort_by([(column, "descending") for column in order]))
+            packed.append({"piece": share["piece"][0].as_py(), "shard": number, "parcel": parcel})
         return pa.Table.from_pylist(packed)
 
     placed = rows.withColumns({"piece": piece, "shard": shard})
@@ -116,35 +142,59 @@ def _parcels(
     return shares.applyInArrow(pack, "piece bigint, shard bigint, parcel binary").withColumn("name", F.lit(name))
 
 
-def _search(parcels: DataFrame, wave: range, pieces: int, k: int, schema: str) -> DataFrame:
-    """Each query's leaders within each shard of the wave."""
+def _search(parcels: DataFrame, wave: range, stacks: int, pieces: int, k: int, schema: str) -> DataFrame:
+    """Each query's leaders within each stack of the wave."""
     cores = parcels.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(pieces / PIECES_PER_BLOCK, cores / len(wave)))
-    is_common = F.col("shard") == _ALL_SHARDS
+    is_common, stack = F.col("shard") == _ALL_SHARDS, F.col("shard") % stacks
     to_blocks = F.when(F.col("name") == "index", F.sequence(F.lit(0), F.lit(blocks - 1)))
-    to_shards = F.when(is_common, F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
+    to_stacks = F.when(is_common, F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
     copies = (
-        parcels.where(is_common | F.col("shard").between(wave[0], wave[-1]))
+        parcels.where(is_common | stack.between(wave[0], wave[-1]))
         .withColumn("block", F.explode(to_blocks.otherwise(F.array(F.col("piece") % blocks))))
-        .withColumn("shard", F.explode(to_shards.otherwise(F.array("shard"))))
+        .withColumn("stack", F.explode(to_stacks.otherwise(F.array(stack))))
     )
 
     def search_cell(cell: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, asked = [], defaultdict(dict)
+        index, asked = defaultdict(list), defaultdict(dict)
         for row in (row for batch in cell for row in batch.to_pylist()):
             if row["name"] == "index":
-                index.append(row["parcel"])
+                index[row["shard"]].append(row["parcel"])
             else:
-                asked[row["piece"]][row["name"]] = row["parcel"]
-        if index:
-            shard = Shard(pa.concat_tables(map(_unpack, index)))
-            for tables in (tables for tables in asked.values() if "queries" in tables):
-                pa.default_memory_pool().release_unused()
-                yield from Search(shard, k, **{name: _unpack(parcel) for name, parcel in tables.items()}).leaders()
-
-    cells = group_evenly(copies, (F.col("shard") - wave[0]) * blocks + F.col("block"), blocks * len(wave))
+                asked[row["piece"]][row["name"], row["shard"]] = row["parcel"]
+        block = [piece for piece in asked.values() if ("queries", _ALL_SHARDS) in piece]
+        kept: dict[int, bytes] = {}
+        for number in sorted(index):
+            yield from _search_shard(Shard(map(_unpack, index.pop(number))), number, block, kept, k, is_last=not index)
+        for leaders in kept.values():
+            yield from _unpack(leaders).to_batches()
+
+    cells = group_evenly(copies, (F.col("stack") - wave[0]) * blocks + F.col("block"), blocks * len(wave))
     return cells.applyInArrow(search_cell, schema)
 
 
+def _search_shard(
+    shard: Shard, number: int, block: list[_Piece], kept: dict[int, bytes], k: int, is_last: bool
+) -> Iterator[pa.RecordBatch]:
+    """Merge a shard's leaders into those ``kept`` for each piece and raise its floors. Yields those not kept."""
+    for at, piece in enumerate(block):
+        pa.default_memory_pool().release_unused()
+        tables = {name: _unpack(parcel) for (name, meant), parcel in piece.items() if meant in (number, _ALL_SHARDS)}
+        search = Search(shard, k, **tables)
+        if search.most_leaders > LEADERS_PER_PIECE or (is_last and at not in kept):
+            yield from search.leaders()
+        elif found := [batch for batch in search.leaders() if len(batch)]:
+            earlier = _unpack(kept[at]).to_batches() if at in kept else []
+            kept[at] = _pack(search.merge(pa.Table.from_batches(earlier + found)))
+        if not is_last:
+            piece["floors", _ALL_SHARDS] = _pack(search.floors())
+
+
+def _pack(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(rows, sink, compression="zstd")
+    return sink.getvalue().to_pybytes()
+
+
 def _unpack(parcel: bytes) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)

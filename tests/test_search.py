@@ -113,6 +113,21 @@ def test_a_large_search_shuffles_neither_matches_nor_candidates(spark, problem,
     assert_same_rows(pruning.leading_matches(index, queries, k, vetoes), expected)
 
 
+@pytest.mark.parametrize(("room", "returned_per_result"), [(1_000, 2), (0, 8)])
+def test_leaders_travel_once_per_stack_if_a_task_has_room(spark, problem, monkeypatch, room, returned_per_result):
+    monkeypatch.setattr(pruning, "GRID_ABOVE", 0)
+    monkeypatch.setattr(grid, "_pieces_and_shards", lambda *_: (4, 8))
+    monkeypatch.setattr(grid, "LEADERS_PER_PIECE", room, raising=False)
+    returned, rank = [], grid.rank_matches
+    monkeypatch.setattr(grid, "rank_matches", lambda rows, k: returned.append(stage(rows)) or rank(returned[-1], k))
+    index, queries, sums = problem
+    excluded = {row[:2] for row in best(sums, 2)}
+    expected = best([row for row in sums if row[:2] not in excluded], 3)
+    vetoes = frame(spark, excluded, "query bigint, target bigint")
+    assert_same_rows(pruning.leading_matches(index, queries, 3, vetoes), expected)
+    assert sum(rows.count() for rows in returned) <= returned_per_result * len(expected)
+
+
 def test_a_query_too_long_for_a_task_is_answered_by_joins(problem, monkeypatch):
     monkeypatch.setattr(pruning, "GRID_ABOVE", 0)
     monkeypatch.setattr(grid, "ROWS_PER_SHARD", 8)
