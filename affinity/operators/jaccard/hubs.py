@@ -5,6 +5,7 @@ work. :func:`meet` therefore pairs sets by their other members only, and gives e
 hubs to complete the count. Sets that share nothing but hubs can then be compared by class, not one by one.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,12 @@ HUB_HOLDERS = 4_000
 MAX_HUBS = 1_000
 """Bounds the broadcast list of hubs and every set's own list. Further members are joined as usual."""
 
+MAX_OUTLIERS = 16
+"""An outlier makes more than one in this many of all matches by itself, so there are at most this many."""
+
+OUTLIER_HOLDERS = 500
+"""The pairs of a member with no more sets than this cost less than setting it aside."""
+
 ship_with_tasks(__name__)
 
 
@@ -49,6 +56,7 @@ def meet(
     sums: Sums | None = None,
     hub_lists: Mapping[str, Column] | None = None,
     threshold: float | None = None,
+    outliers: bool = False,
 ) -> Meetings:
     """Pair the sets of ``sources`` (as ``a``) with those of ``targets`` (as ``b``), by default all with all.
 
@@ -58,6 +66,9 @@ def meet(
 
     A ``threshold`` is for pairing all with all by their ``matches`` alone. Pairs that cannot reach it, and those with
     ``a >= b``, may then be missing.
+
+    With ``outliers``, the few members that make a large share of all matches are hubs even below ``HUB_HOLDERS``.
+    That pays if the shortlist keeps nearly every pair.
     """
     hub_lists = hub_lists or {"hubs": F.lit(True)}
 
@@ -70,12 +81,15 @@ def meet(
         return shared_within_reach(members, shortlist, [*traits, "n_hubs"], size, threshold)
 
     size = measure_join(*sides(sets), "member")
-    if min(size.widest_left, size.widest_right) <= HUB_HOLDERS:
+    holders = HUB_HOLDERS
+    if outliers:
+        holders = min(holders, max(OUTLIER_HOLDERS, math.isqrt(int(size.pairs) // MAX_OUTLIERS)))
+    if min(size.widest_left, size.widest_right) <= holders:
         pairs = pair(sets.withColumn("n_hubs", F.lit(0)), size)
         no_lists = {f"{side}_{name}": F.lit(None).cast("array<int>") for side in "ab" for name in hub_lists}
         return Meetings(pairs.withColumns(no_lists), None)
 
-    ordinary, profiles = _set_hubs_aside(sets, traits, hub_lists)
+    ordinary, profiles = _set_hubs_aside(sets, traits, hub_lists, holders)
     pairs = pair(ordinary)
     for side in "ab":
         pairs = skew_join(pairs, as_side(profiles.select("entity", *hub_lists), side), side, "left")
@@ -83,11 +97,13 @@ def meet(
 
 
 def _set_hubs_aside(
-    sets: DataFrame, traits: Sequence[str], hub_lists: Mapping[str, Column]
+    sets: DataFrame, traits: Sequence[str], hub_lists: Mapping[str, Column], holders: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the ordinary members with their set's ``n_hubs``, and the profiles of the sets with hubs."""
-    crowded = sets.groupBy("member").count().where(F.col("count") > HUB_HOLDERS)
-    hubs = top_k(crowded, [F.desc("count"), "member"], MAX_HUBS).select("member", F.col("rank").alias("hub"))
+    crowded = sets.groupBy("member").count().where(F.col("count") > holders)
+    ranked = top_k(crowded, [F.desc("count"), "member"], MAX_HUBS)
+    is_hub = (F.col("count") > HUB_HOLDERS) | (F.col("rank") <= MAX_OUTLIERS)
+    hubs = ranked.where(is_hub).select("member", F.col("rank").alias("hub"))
     marked = sets.join(F.broadcast(stage(hubs)), "member", "left")
     lists = (
         F.sort_array(F.collect_list(F.when(listed, F.col("hub"))), asc=False).alias(name)

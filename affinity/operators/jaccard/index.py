@@ -22,7 +22,7 @@ def similarity_index(
     A target that is none of a query's terms scores the weighted sum of its indices with them. One-column tables
     ``sources`` and ``targets`` restrict the terms and the targets that are indexed.
     """
-    met, profiles = meet(sets, lambda pairs: pairs["a"] != pairs["b"], sources, targets)
+    met, profiles = meet(sets, lambda pairs: pairs["a"] != pairs["b"], sources, targets, outliers=True)
     beyond_hubs = _index(F.col("matches") + common_hubs()) - _index(common_hubs())
     by_set = met.where(F.col("a") != F.col("b")).select("a", "b", beyond_hubs).toDF("term", "target", "score")
     if profiles is None:

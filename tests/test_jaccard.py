@@ -206,6 +206,20 @@ def test_a_huge_movie_and_a_huge_user_do_not_put_all_pairs_into_the_index(spark,
     assert [index.count() < 600 * 15 for index, *_ in searches] == [True, True]
 
 
+def test_a_user_who_makes_most_pairs_is_indexed_by_class_below_the_usual_hub_size(spark, tmp_path, monkeypatch):
+    """User 0 likes 600 movies, which would make 359,400 pairs. All others like two or three."""
+    likers = {movie: [0, *range(5 * movie + 1, 5 * movie + 10 + movie % 3)] for movie in range(600)}
+    tables = {
+        "movies": [(movie, "title") for movie in likers],
+        "movie_ratings": [(user, movie, 5.0) for movie, users in likers.items() for user in users],
+    }
+    data_dir = awkward_data.write_folder(tmp_path, tables)
+    searches = watch_calls(monkeypatch, recommend, "leading_matches")
+    assert_matches_sql(queries.recommend_from_liked_movies(spark, data_dir), data_dir, sql.RECOMMEND_FROM_LIKED_MOVIES)
+    assert len(likers) < hubs.HUB_HOLDERS
+    assert searches[0][0].count() < 600 * 15
+
+
 @pytest.mark.parametrize("crowded", [500, 5])
 def test_minhash_finds_nearly_all_strong_pairs_and_no_others(spark, crowded):
     sets = random_sets(6, 200)
